@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from cadence.config import MICROS_PER_DAY, ScoringConfig
 from cadence.functions import clamp as cl
-from cadence.functions.timecols import covering_observation_days, mondays_of_year, to_day_number
-from cadence.operators.deltas import scored_event_frame
+from cadence.functions.timecols import covering_observation_days, micros, mondays_of_year, to_day_number
+from cadence.operators.deltas import scored_event_frame, with_deltas
 
 
 @dataclass(frozen=True)
@@ -185,3 +185,38 @@ def scores_for_dates(chunks: DataFrame, requests: DataFrame, cfg: ScoringConfig)
     )
     scored = fold_windows(joined, ["cluid", "observation_date"], cfg)
     return scored.select("cluid", "observation_date", "n_events", "score")
+
+
+def steps_from_feature_table(features: DataFrame, tiers: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Scoring steps from a stored feature table (the columns of the feature table only).
+
+    Repeated deliveries of one event share (tst, event_id); the copy carrying the real gap
+    (NULL or positive) sorts before the copies with gap 0, as in the original order.
+    """
+    bucket_us = cfg.bucket_micros
+    t = micros(F.col("tst"))
+    gap = F.col("days_since_last_event")
+    feats = (
+        features.where(F.col("cluid").isNotNull() & F.col("tst").isNotNull())
+        .withColumn("t", t)
+        .withColumn("k", F.col("cluid"))
+        .withColumn("knull", F.lit(False))
+        .withColumn("bucket", ((F.col("t") - F.pmod(F.col("t"), F.lit(bucket_us))) / F.lit(bucket_us)).cast("bigint"))
+        .withColumn("day", ((F.col("t") - F.pmod(F.col("t"), F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint"))
+        .withColumn("copy", F.when(gap.isNull() | (gap > 0), F.lit(1)).otherwise(F.lit(2)).cast("bigint"))
+    )
+    steps = with_deltas(feats, tiers, cfg)
+    midnight = F.col("t") == F.col("day") * F.lit(MICROS_PER_DAY)
+    return steps.withColumn("part", F.when(midnight, F.lit(0)).otherwise(F.lit(1)))
+
+
+def scores_from_feature_table(
+    features: DataFrame, tiers: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar = MONDAYS_2024
+) -> DataFrame:
+    chunks = chunk_frame(steps_from_feature_table(features, tiers, cfg), cfg)
+    scored = fold_windows(weekly_chunk_fanout(chunks, cfg, calendar), ["cluid", "obs_day"], cfg)
+    return scored.select(
+        "cluid",
+        F.date_from_unix_date(F.col("obs_day").cast("int")).alias("observation_date"),
+        "score",
+    )
