@@ -96,24 +96,24 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
         F.lit(KIND_EVENT).alias("kind"),
         F.lit(0).cast("bigint").alias("w"),
     )
-    sessions = timed.where(is_session & F.col("cluid").isNotNull())
-    shifted = [
-        sessions.select(
+    shifts = F.array(
+        *[F.struct(F.lit(shift).cast("bigint").alias("dt"), F.lit(w).cast("bigint").alias("w")) for shift, w in _session_shifts(cfg)]
+    )
+    shifted = (
+        timed.where(is_session & F.col("cluid").isNotNull())
+        .select("cluid", "t", F.explode(shifts).alias("p"))
+        .select(
             "cluid",
-            (F.col("t") + F.lit(shift)).alias("t"),
+            (F.col("t") + F.col("p.dt")).alias("t"),
             F.lit(None).cast("bigint").alias("event_id"),
             F.lit(None).cast("timestamp").alias("tst"),
             F.lit(None).cast("string").alias("event_type"),
             F.lit(None).cast("string").alias("se_action"),
             F.lit(KIND_SHIFT).alias("kind"),
-            F.lit(weight).cast("bigint").alias("w"),
+            F.col("p.w").alias("w"),
         )
-        for shift, weight in _session_shifts(cfg)
-    ]
-    stream = rows
-    for part in shifted:
-        stream = stream.unionByName(part)
-    stream = _keyed(stream).withColumn("bucket", _floor_div(F.col("t"), bucket_us))
+    )
+    stream = _keyed(rows.unionByName(shifted)).withColumn("bucket", _floor_div(F.col("t"), bucket_us))
 
     grouped = (
         stream.repartition("k", "knull", "bucket")

@@ -7,11 +7,17 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cadence") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no UI."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cadence", driver_memory: str = "12g"
+) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, adaptive execution, no UI.
+
+    driver_memory only applies when this call starts the JVM, as on a local master.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -8,7 +8,7 @@ from cadence.config import DEFAULT, ScoringConfig
 from cadence.operators.features import event_features
 from cadence.operators.scoring import activity_scores
 from cadence.sources.tables import landed_events, signal_tiers
-from conftest import assert_same_rows, table_root
+from compare import assert_same_rows, table_root
 
 
 def _inputs(spark, name="odd"):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT
 from cadence.plans import jobs
-from conftest import duck, table_root
+from compare import duck, table_root
 
 
 def _levenshtein(a: str, b: str) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cadence.plans import stored
 from cadence.sources.store import TableStore
-from conftest import assert_same_rows, table_root
+from compare import assert_same_rows, table_root
 
 
 def _store(spark):
