@@ -5,6 +5,8 @@ customer alone would put a whole account in one task, and one automated account
 large share of the log. So the time line is cut into fixed slices (``bucket_seconds``):
 
 1. Every window function runs partitioned by (customer, slice) and ordered by time.
+   Slices are one day by default and finer for the few customers with a very large volume
+   (``cadence.operators.slicing``), so no slice grows with the size of the log.
 2. A per-(customer, slice) summary table carries what earlier and later slices know (latest
    event, latest and next session start, net session count). It has one row per non-empty
    slice, and its windows run per customer over those rows only.
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cadence.config import MICROS_PER_DAY, MICROS_PER_SECOND, ScoringConfig
 from cadence.functions.timecols import days_between, micros
+from cadence.operators.slicing import refined_widths, with_slices
 
 KIND_EVENT = 0
 KIND_SHIFT = 1
@@ -79,7 +82,6 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     before), next_s_after (earliest session strictly later).
     """
     marker = cfg.session_marker
-    bucket_us = cfg.bucket_micros
     timed = (
         events.select("event_id", "cluid", "tst", "event_type", "se_action")
         .withColumn("t", micros(F.col("tst")))
@@ -113,7 +115,9 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
             F.col("p.w").alias("w"),
         )
     )
-    stream = _keyed(rows.unionByName(shifted)).withColumn("bucket", _floor_div(F.col("t"), bucket_us))
+    keyed_rows = _keyed(rows)
+    widths = refined_widths(keyed_rows.select("k", "knull", "t"), cfg) if cfg.adaptive_slices else None
+    stream = with_slices(keyed_rows.unionByName(_keyed(shifted)), cfg, widths)
 
     grouped = (
         stream.repartition("k", "knull", "bucket")

@@ -29,6 +29,7 @@ from cadence.config import MICROS_PER_DAY, ScoringConfig
 from cadence.functions import clamp as cl
 from cadence.functions.timecols import covering_observation_days, micros, mondays_of_year, to_day_number
 from cadence.operators.deltas import scored_event_frame, with_deltas
+from cadence.operators.slicing import with_slices
 
 
 @dataclass(frozen=True)
@@ -193,7 +194,6 @@ def steps_from_feature_table(features: DataFrame, tiers: DataFrame, cfg: Scoring
     Repeated deliveries of one event share (tst, event_id); the copy carrying the real gap
     (NULL or positive) sorts before the copies with gap 0, as in the original order.
     """
-    bucket_us = cfg.bucket_micros
     t = micros(F.col("tst"))
     gap = F.col("days_since_last_event")
     feats = (
@@ -201,10 +201,10 @@ def steps_from_feature_table(features: DataFrame, tiers: DataFrame, cfg: Scoring
         .withColumn("t", t)
         .withColumn("k", F.col("cluid"))
         .withColumn("knull", F.lit(False))
-        .withColumn("bucket", ((F.col("t") - F.pmod(F.col("t"), F.lit(bucket_us))) / F.lit(bucket_us)).cast("bigint"))
         .withColumn("day", ((F.col("t") - F.pmod(F.col("t"), F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint"))
         .withColumn("copy", F.when(gap.isNull() | (gap > 0), F.lit(1)).otherwise(F.lit(2)).cast("bigint"))
     )
+    feats = with_slices(feats, cfg)
     steps = with_deltas(feats, tiers, cfg)
     midnight = F.col("t") == F.col("day") * F.lit(MICROS_PER_DAY)
     return steps.withColumn("part", F.when(midnight, F.lit(0)).otherwise(F.lit(1)))
