@@ -243,6 +243,11 @@ def event_features(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     return timed.unionByName(_untimed_rows(events))
 
 
+def session_events(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Session starts as (cluid, tst), repeats included."""
+    return events.where(F.col("se_action") == F.lit(cfg.session_marker)).select("cluid", "tst")
+
+
 def session_lag(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     """Each session start with the same customer's previous session start.
 

@@ -1,4 +1,4 @@
-"""Design probabilities of the app's vocabulary and repeatable weighted draws from them.
+"""Design probabilities of the app's vocabulary, repeatable weighted draws, and generators.
 
 Names are skewed by frequency rank: rank r of n gets a weight exp(exp((n + 2 - r) / scale)),
 normalised per kind. The scale is 60 for actions and 10 for event types.
@@ -6,11 +6,15 @@ normalised per kind. The scale is 60 for actions and 10 for event types.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.hashing import uniform
 from cadence.functions.sizing import broadcast_bounded
+from cadence.functions.timecols import to_day_number
 
 # Softmax scale per vocabulary kind.
 RANK_SCALES = {"se_action": 60.0, "event_type": 10.0}
@@ -72,3 +76,52 @@ def weighted_category_assign(
         .where((F.col("u") >= F.col("lo")) & (F.col("u") < F.col("hi")))
         .select("event_id", F.col("name").alias("drawn_action"))
     )
+
+
+def customer_rates(spark: SparkSession, n: int = 1000, seed: int = 42) -> DataFrame:
+    """n customers with zero-padded 8-digit ids and a lognormal(1, 1) daily event rate.
+
+    The normal draw is Box-Muller on two hashed uniforms of (seed, customer), so the table is
+    the same under any partitioning. Rows are sorted by rate, lowest first.
+    """
+    ids = spark.range(n)
+    u1 = uniform(F.lit(seed), F.col("id"), F.lit(1))
+    u2 = uniform(F.lit(seed), F.col("id"), F.lit(2))
+    z = F.sqrt(F.lit(-2.0) * F.log(F.lit(1.0) - u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+    return ids.select(
+        F.format_string("%08d", F.col("id")).alias("cluid"), F.exp(F.lit(1.0) + z).alias("rate")
+    ).orderBy("rate")
+
+
+def event_arrivals(rates: DataFrame, start: dt.date, end: dt.date, seed: int = 42) -> DataFrame:
+    """Events of each customer: a Poisson(rate) count per day of [start, end), at uniform times.
+
+    Work is spread over (customer, day) rows; each row draws its count by inverting the
+    Poisson distribution function on a hashed uniform, with the terms kept as logarithms so
+    large rates do not underflow, and then emits that many events with uniform times of day.
+    """
+    first, last = to_day_number(start), to_day_number(end) - 1
+    days = rates.select("cluid", "rate", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    u = uniform(F.lit(seed), F.col("cluid"), F.col("day"), F.lit(0))
+    k_max = F.ceil(F.col("rate") + F.lit(10.0) * F.sqrt(F.col("rate")) + F.lit(20.0)).cast("int")
+    ks = F.sequence(F.lit(0), k_max)
+    log_rate = F.log(F.col("rate"))
+
+    def step(acc, k):
+        lp = F.when(k == 0, -F.col("rate")).otherwise(acc["lp"] + log_rate - F.log(k.cast("double")))
+        c = acc["c"] + F.exp(lp)
+        return F.struct(
+            lp.alias("lp"), c.alias("c"), (acc["n"] + F.when(c <= u, F.lit(1)).otherwise(F.lit(0))).alias("n")
+        )
+
+    init = F.struct(F.lit(0.0).alias("lp"), F.lit(0.0).alias("c"), F.lit(0).alias("n"))
+    cdf = F.aggregate(ks, init, step)
+    counted = days.withColumn("n_events", cdf["n"])
+    events = counted.where(F.col("n_events") > 0).select(
+        "cluid", "day", F.explode(F.sequence(F.lit(1), F.col("n_events"))).alias("ordinal")
+    )
+    offset = F.floor(uniform(F.lit(seed), F.col("cluid"), F.col("day"), F.col("ordinal")) * F.lit(86_400_000_000.0))
+    return events.select(
+        "cluid",
+        F.timestamp_micros(F.col("day") * F.lit(86_400_000_000) + offset.cast("bigint")).alias("tst"),
+    )

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.session import shared_dir
+from cadence.sources.tables import EVENT_SCHEMA
 
 
 class TableStore:
@@ -92,6 +93,16 @@ class TableStore:
     def append(self, df: DataFrame, table: str) -> None:
         df.write.insertInto(self.name(table), overwrite=False)
 
+    def create_event_table(self, table: str = "events") -> DataFrame:
+        """Creates or replaces the empty typed event table."""
+        return self.replace(self.spark.createDataFrame([], EVENT_SCHEMA), table)
+
+    def drop_tables(self, tables: list[str], if_exists: bool = False) -> None:
+        """Drops stored tables; a missing table is an error unless if_exists is set."""
+        clause = "IF EXISTS " if if_exists else ""
+        for table in tables:
+            self.spark.sql(f"DROP TABLE {clause}{self.name(table)}")
+
     def staged(self, df: DataFrame) -> DataFrame:
         """Materialises df in the shared checkpoint folder, cutting its lineage.
 
