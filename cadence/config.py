@@ -76,8 +76,7 @@ class ScoringConfig:
     lookback_days: int = 90
     bucket_seconds: int = 86_400
     exact_steps_per_chunk: int = 64
-    slice_target_events: int = 200_000
-    max_refined_customers: int = 10_000
+    slice_target_events: int = 50_000
     adaptive_slices: bool = True
 
     def __post_init__(self) -> None:

@@ -5,7 +5,7 @@ customer alone would put a whole account in one task, and one automated account
 large share of the log. So the time line is cut into fixed slices (``bucket_seconds``):
 
 1. Every window function runs partitioned by (customer, slice) and ordered by time.
-   Slices are one day by default and finer for the few customers with a very large volume
+   Slices are one day by default and finer on customer-days with a very large volume
    (``cadence.operators.slicing``), so no slice grows with the size of the log.
 2. A per-(customer, slice) summary table carries what earlier and later slices know (latest
    event, latest and next session start, net session count). It has one row per non-empty
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from cadence.config import MICROS_PER_DAY, MICROS_PER_SECOND, ScoringConfig
 from cadence.functions.timecols import days_between, micros
-from cadence.operators.slicing import refined_widths, with_slices
+from cadence.operators.slicing import refined_days, with_slices
 
 KIND_EVENT = 0
 KIND_SHIFT = 1
@@ -48,7 +48,6 @@ FEATURE_COLUMNS = (
 )
 
 _UNB_PREC = Window.unboundedPreceding
-_UNB_FOLL = Window.unboundedFollowing
 
 
 def _floor_div(x: Column, d: int) -> Column:
@@ -116,8 +115,8 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
         )
     )
     keyed_rows = _keyed(rows)
-    widths = refined_widths(keyed_rows.select("k", "knull", "t"), cfg) if cfg.adaptive_slices else None
-    stream = with_slices(keyed_rows.unionByName(_keyed(shifted)), cfg, widths)
+    refined = refined_days(keyed_rows.select("k", "knull", "t"), cfg) if cfg.adaptive_slices else None
+    stream = with_slices(keyed_rows.unionByName(_keyed(shifted)), cfg, refined)
 
     grouped = (
         stream.repartition("k", "knull", "bucket")
@@ -129,6 +128,7 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     t_ev = F.when(ev, F.col("t"))
     s_ev = F.when(ev & is_session, F.col("t"))
     w_local = Window.partitionBy("k", "knull", "bucket").orderBy("t")
+    w_local_desc = Window.partitionBy("k", "knull", "bucket").orderBy(F.desc("t"))
     local = grouped.select(
         "*",
         F.max(t_ev).over(w_local.rangeBetween(_UNB_PREC, -1)).alias("prev_t_l"),
@@ -140,7 +140,9 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
         F.sum("w").over(w_local.rangeBetween(_UNB_PREC, 0)).alias("w_l"),
         F.max(s_ev).over(w_local.rangeBetween(_UNB_PREC, -1)).alias("last_s_before_l"),
         F.max(s_ev).over(w_local.rangeBetween(_UNB_PREC, 0)).alias("last_s_upto_l"),
-        F.min(s_ev).over(w_local.rangeBetween(1, _UNB_FOLL)).alias("next_s_after_l"),
+        # "Next" values use a descending order with a running frame: an unbounded-following
+        # frame would be re-aggregated for every row, quadratic in the slice size.
+        F.min(s_ev).over(w_local_desc.rangeBetween(_UNB_PREC, -1)).alias("next_s_after_l"),
     ).where(ev)
 
     slices = grouped.groupBy("k", "knull", "bucket").agg(
@@ -150,6 +152,7 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
         F.sum("w").alias("b_w"),
     )
     w_slices = Window.partitionBy("k", "knull").orderBy("bucket")
+    w_slices_desc = Window.partitionBy("k", "knull").orderBy(F.desc("bucket"))
     before = w_slices.rowsBetween(_UNB_PREC, -1)
     carries = slices.select(
         "k",
@@ -157,7 +160,7 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
         "bucket",
         F.max("b_max_t").over(before).alias("c_prev_t"),
         F.max("b_max_s").over(before).alias("c_last_s"),
-        F.min("b_min_s").over(w_slices.rowsBetween(1, _UNB_FOLL)).alias("c_next_s"),
+        F.min("b_min_s").over(w_slices_desc.rowsBetween(_UNB_PREC, -1)).alias("c_next_s"),
         F.sum("b_w").over(before).alias("c_w"),
     )
 

@@ -93,23 +93,60 @@ def _chunk_starts(fanned: DataFrame, cfg: ScoringConfig) -> DataFrame:
     )
 
 
+TRACE_BLOCK = 64
+
+
+def _block_starts(blocks: DataFrame, starts: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Score and step count before each block of each (window, slice), from the slice's start."""
+    lo, hi = cfg.lower, cfg.upper
+    g = blocks.join(starts, ["cluid", "bucket", "part"]).groupBy("cluid", "obs_day", "bucket", "part", "x0", "n0").agg(
+        F.array_sort(F.collect_list(F.struct("block", "deltas", "n"))).alias("blocks")
+    )
+    init = F.struct(
+        F.col("x0").alias("x"),
+        F.col("n0").alias("n"),
+        F.array().cast("array<struct<block:bigint,bx0:double,bn0:bigint>>").alias("starts"),
+    )
+
+    def step(acc, b):
+        start = F.struct(b["block"].alias("block"), acc["x"].alias("bx0"), acc["n"].alias("bn0"))
+        return F.struct(
+            cl.fold_steps(acc["x"], b["deltas"], lo, hi).alias("x"),
+            (acc["n"] + b["n"]).alias("n"),
+            F.array_append(acc["starts"], start).alias("starts"),
+        )
+
+    folded = g.select("cluid", "obs_day", "bucket", "part", F.aggregate("blocks", init, step)["starts"].alias("s"))
+    return folded.select("cluid", "obs_day", "bucket", "part", F.explode("s").alias("b")).select(
+        "cluid", "obs_day", "bucket", "part", "b.block", "b.bx0", "b.bn0"
+    )
+
+
 def score_trace(
     events: DataFrame, tiers: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar = MONDAYS_2024
 ) -> DataFrame:
     """The running score after every event of every observation window.
 
-    The score before each chunk comes from the window fold; each (window, chunk) then folds
-    its own events from that score. A task holds one window's chunk list or one chunk's
-    events, never a whole window of events.
+    Starting scores are passed down three levels: the window fold gives the score before each
+    slice, each slice's blocks of at most 64 events give the score before each block, and each
+    block folds its own events. No task folds more than one block of events, and no list grows
+    beyond one window's slices or one slice's blocks.
     """
     lo, hi = cfg.lower, cfg.upper
     steps = step_frame(events, tiers, cfg)
     chunks = chunk_frame(steps, cfg)
     starts = _chunk_starts(weekly_chunk_fanout(chunks, cfg, calendar), cfg)
-    joined = steps.select(
-        "cluid", "bucket", "part", "t", "event_id", "copy", "tst", "delta", "decay", "session_points", "signal_points"
-    ).join(starts, ["cluid", "bucket", "part"])
-    g = joined.groupBy("cluid", "obs_day", "bucket", "part", "x0", "n0").agg(
+    in_slice = Window.partitionBy("k", "knull", "bucket", "part").orderBy("t", "event_id", "copy")
+    positioned = steps.withColumn("block", ((F.row_number().over(in_slice) - 1) / TRACE_BLOCK).cast("bigint"))
+    ordered = F.array_sort(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
+    blocks = positioned.groupBy("cluid", "bucket", "part", "block").agg(
+        F.transform(ordered, lambda e: e["delta"]).alias("deltas"), F.count(F.lit(1)).alias("n")
+    )
+    block_starts = _block_starts(blocks, starts, cfg)
+    joined = positioned.select(
+        "cluid", "bucket", "part", "block", "t", "event_id", "copy", "tst", "delta", "decay", "session_points", "signal_points"
+    ).join(block_starts, ["cluid", "bucket", "part", "block"])
+    g = joined.groupBy("cluid", "obs_day", "bucket", "part", "block", "bx0", "bn0").agg(
         F.array_sort(
             F.collect_list(
                 F.struct("t", "event_id", "copy", "tst", "delta", "decay", "session_points", "signal_points")
@@ -117,7 +154,7 @@ def score_trace(
         ).alias("evs")
     )
     init = F.struct(
-        F.col("x0").alias("x"),
+        F.col("bx0").alias("x"),
         F.array()
         .cast(
             "array<struct<event_id:bigint,tst:timestamp,delta:double,decay:double,session_points:double,"
@@ -140,12 +177,12 @@ def score_trace(
         )
         return F.struct(new_x.alias("x"), F.array_append(acc["rows"], row).alias("rows"))
 
-    folded = g.select("cluid", "obs_day", "n0", F.aggregate("evs", init, step)["rows"].alias("rows"))
-    exploded = folded.select("cluid", "obs_day", "n0", F.posexplode("rows").alias("pos", "r"))
+    folded = g.select("cluid", "obs_day", "bn0", F.aggregate("evs", init, step)["rows"].alias("rows"))
+    exploded = folded.select("cluid", "obs_day", "bn0", F.posexplode("rows").alias("pos", "r"))
     return exploded.select(
         "cluid",
         F.date_from_unix_date(F.col("obs_day").cast("int")).alias("observation_date"),
-        (F.col("n0") + F.col("pos") + F.lit(1)).cast("bigint").alias("step"),
+        (F.col("bn0") + F.col("pos") + F.lit(1)).cast("bigint").alias("step"),
         "r.event_id",
         "r.tst",
         "r.delta",

@@ -1,9 +1,13 @@
-"""Per-customer time slices: one day by default, finer for customers with a very large volume.
+"""Per-customer time slices: one per day by default, finer on days with a very large volume.
 
-Ordered per-customer work (windows, folds) runs in (customer, slice) groups. A fixed daily slice
-would leave one task with a whole day of an automated account, which grows with the data. Here
-the few customers above a volume threshold get a slice width from a fixed list of divisors of a
-day, chosen so that a slice holds about ``slice_target_events`` events at their daily rate.
+Ordered per-customer work (windows, folds) runs in (customer, slice) groups. A fixed daily
+slice would leave one task with a whole day of an automated account, which grows with the data.
+Here every (customer, day) holding more than ``slice_target_events`` events is cut into equal
+sub-slices, their width taken from a fixed list of divisors of a day so that a sub-slice holds
+about that many events at the day's average rate.
+
+Slice ids are ``day * 2^20 + sub-slice``: ordered in time within a customer whatever width each
+day uses, so every consumer can sort slices by id.
 """
 
 from __future__ import annotations
@@ -16,43 +20,53 @@ from cadence.functions.sizing import broadcast_bounded
 
 # Slice widths in seconds, each dividing a day, coarsest first.
 SLICE_WIDTHS = (86_400, 3_600, 600, 60, 10, 1)
+SUB_SLICE_BITS = 20
+# Refined (customer, day) pairs are broadcast up to this many; beyond, they are shuffle-joined.
+MAX_BROADCAST_REFINED = 100_000
 
 
 def _floor_div(x: Column, d: Column) -> Column:
     return ((x - F.pmod(x, d)) / d).cast("bigint")
 
 
-def refined_widths(timed: DataFrame, cfg: ScoringConfig) -> DataFrame | None:
-    """(k, knull, width_us) for customers that need slices finer than the default, or None.
+def _day(t: Column) -> Column:
+    return _floor_div(t, F.lit(MICROS_PER_DAY))
+
 
-    ``timed`` has k, knull and t (microseconds, non-NULL). The volume threshold is relative to
-    the total, so at most ``max_refined_customers`` rows come back.
+def refined_days(timed: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """(k, knull, day, width_us) for customer-days needing slices finer than the default.
+
+    ``timed`` has k, knull and t (microseconds, non-NULL). The count per (customer, day) is a
+    pre-aggregated shuffle of one row per customer-day and task.
     """
-    per_customer = timed.groupBy("k", "knull").agg(
-        F.count(F.lit(1)).alias("n"), F.min("t").alias("t0"), F.max("t").alias("t1")
-    )
-    total = per_customer.agg(F.sum("n")).first()[0] or 0
-    threshold = max(cfg.slice_target_events, total // cfg.max_refined_customers)
-    span_days = F.greatest(F.lit(1.0), (F.col("t1") - F.col("t0")) / F.lit(float(MICROS_PER_DAY)))
-    daily = F.col("n") / span_days
+    per_day = timed.groupBy("k", "knull", _day(F.col("t")).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    per_second = F.col("n") / F.lit(86_400.0)
     width = F.lit(SLICE_WIDTHS[-1])
     for w in reversed(SLICE_WIDTHS[:-1]):
-        width = F.when(daily * F.lit(w / 86_400) <= F.lit(cfg.slice_target_events), F.lit(w)).otherwise(width)
-    hot = (
-        per_customer.where(F.col("n") > F.lit(threshold))
-        .select("k", "knull", (width.cast("bigint") * F.lit(MICROS_PER_SECOND)).alias("width_us"))
+        width = F.when(per_second * F.lit(float(w)) <= F.lit(float(cfg.slice_target_events)), F.lit(w)).otherwise(width)
+    return (
+        per_day.where(F.col("n") > F.lit(cfg.slice_target_events))
+        .select("k", "knull", "day", (width.cast("bigint") * F.lit(MICROS_PER_SECOND)).alias("width_us"))
         .where(F.col("width_us") < F.lit(cfg.bucket_micros))
     )
-    return broadcast_bounded(hot, cfg.max_refined_customers)
 
 
-def with_slices(timed: DataFrame, cfg: ScoringConfig, widths: DataFrame | None = None) -> DataFrame:
-    """Adds ``bucket``: the slice number of t for its customer (monotone in t per customer)."""
+def with_slices(timed: DataFrame, cfg: ScoringConfig, refined: DataFrame | None = None) -> DataFrame:
+    """Adds ``bucket``, the slice id of t for its customer; ``refined`` defaults to refined_days."""
+    day = _day(F.col("t"))
     default = F.lit(cfg.bucket_micros).cast("bigint")
     if not cfg.adaptive_slices:
-        return timed.withColumn("bucket", _floor_div(F.col("t"), default))
-    if widths is None:
-        widths = refined_widths(timed.select("k", "knull", "t"), cfg)
-    joined = timed.join(widths, ["k", "knull"], "left")
-    width = F.coalesce(F.col("width_us"), default)
-    return joined.withColumn("bucket", _floor_div(F.col("t"), width)).drop("width_us")
+        width = default
+        out = timed
+    else:
+        if refined is None:
+            refined = refined_days(timed.select("k", "knull", "t"), cfg)
+        refined = broadcast_bounded(refined, MAX_BROADCAST_REFINED)
+        out = timed.withColumn("day_", day).join(
+            refined.withColumnRenamed("day", "day_"), ["k", "knull", "day_"], "left"
+        ).drop("day_")
+        width = F.coalesce(F.col("width_us"), default)
+    sub = _floor_div(F.col("t") - day * F.lit(MICROS_PER_DAY), width)
+    bucket = day * F.lit(1 << SUB_SLICE_BITS) + sub
+    out = out.withColumn("bucket", bucket)
+    return out.drop("width_us") if cfg.adaptive_slices else out

@@ -35,23 +35,23 @@ def test_independent_of_partitioning_and_slicing(spark):
     base = activity_scores(events, tiers, DEFAULT).collect()
     shuffled = events.repartition(13, "event_id")
     hourly = ScoringConfig(bucket_seconds=3600, exact_steps_per_chunk=0)
-    refined = ScoringConfig(slice_target_events=2, max_refined_customers=20, exact_steps_per_chunk=4)
+    refined = ScoringConfig(slice_target_events=2, exact_steps_per_chunk=4)
     assert_same_rows(activity_scores(shuffled, tiers, DEFAULT).collect(), base)
     assert_same_rows(activity_scores(shuffled, tiers, hourly).collect(), base)
     assert_same_rows(activity_scores(shuffled, tiers, refined).collect(), base)
 
 
-def test_busy_customers_get_finer_slices(spark):
+def test_busy_days_get_finer_slices(spark):
     from cadence.operators.features import _keyed
-    from cadence.operators.slicing import refined_widths
+    from cadence.operators.slicing import refined_days
 
     events, _ = _inputs(spark, "sf0.01")
     timed = _keyed(events).withColumn("t", F.unix_micros("tst")).where(F.col("t").isNotNull())
-    cfg = ScoringConfig(slice_target_events=2, max_refined_customers=20)
-    widths = {r.k: r.width_us for r in refined_widths(timed, cfg).collect()}
-    assert "00700007" in widths and widths["00700007"] < cfg.bucket_micros
-    assert len(widths) <= 20
-    assert refined_widths(timed, DEFAULT).count() == 0
+    cfg = ScoringConfig(slice_target_events=10)
+    rows = refined_days(timed, cfg).collect()
+    assert rows and all(r.width_us < cfg.bucket_micros for r in rows)
+    assert "00700007" in {r.k for r in rows}
+    assert refined_days(timed, DEFAULT).count() == 0
 
 
 def test_later_events_do_not_change_earlier_scores(spark):

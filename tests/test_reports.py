@@ -20,8 +20,7 @@ def _levenshtein(a: str, b: str) -> int:
     return prev[-1]
 
 
-def test_score_trace_chains_to_scores(spark):
-    root = table_root("odd")
+def _check_trace_chains(spark, root):
     trace = jobs.score_trace(spark, root).collect()
     scores = {(r.cluid, r.observation_date): r.score for r in jobs.activity_scores(spark, root).collect()}
     by_obs = defaultdict(list)
@@ -39,6 +38,17 @@ def test_score_trace_chains_to_scores(spark):
         assert math.isclose(rows[-1].score, scores[key], rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_score_trace_chains_to_scores(spark):
+    _check_trace_chains(spark, table_root("odd"))
+
+
+def test_score_trace_with_small_blocks(spark, monkeypatch):
+    from cadence.operators import reports
+
+    monkeypatch.setattr(reports, "TRACE_BLOCK", 2)
+    _check_trace_chains(spark, table_root("sf0.001"))
+
+
 def test_score_attribution_matches_trace(spark):
     root = table_root("sf0.01")
     trace = jobs.score_trace(spark, root).collect()
