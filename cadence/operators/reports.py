@@ -303,10 +303,9 @@ def observations_without_events(
     )
     non_empty = days.select("cluid", F.explode(covering).alias("obs_day")).distinct()
     cal = F.array(*[F.lit(d).cast("bigint") for d in range(calendar.first_day, calendar.last_day + 1, 7)])
+    customers = events.select("cluid").where(F.col("cluid").isNotNull()).distinct()
     empty = (
-        days.select("cluid")
-        .distinct()
-        .select("cluid", F.explode(cal).alias("obs_day"))
+        customers.select("cluid", F.explode(cal).alias("obs_day"))
         .join(non_empty, ["cluid", "obs_day"], "left_anti")
     )
     start_us = (F.col("obs_day") - F.lit(cfg.lookback_days)) * F.lit(MICROS_PER_DAY)

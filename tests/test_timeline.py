@@ -64,3 +64,20 @@ def test_null_keys(spark, literal):
     assert all(got[i].days_since_last_session is None for i in (1, 2, 3, 4))
     scores = activity_scores(events, tiers_df(spark), cfg).where(F.col("observation_date") == "2024-01-08").collect()
     assert [(r.cluid, r.score) for r in scores] == [("E", None if literal else 20.0)]
+
+
+def test_customer_without_times_has_only_empty_windows(spark):
+    from cadence.operators.reports import observations_without_events
+
+    rows = NULL_KEYS + [(5, "F", None, "other")]
+    got = observations_without_events(events_df(spark, rows), DEFAULT).collect()
+    by = {}
+    for r in got:
+        by.setdefault(r.cluid, []).append(r)
+    assert len(by["F"]) == 53 and all(r.last_event_tst is None for r in by["F"])
+    assert None not in by
+    e_rows = {r.observation_date.isoformat(): r.last_event_tst for r in by["E"]}
+    assert e_rows["2024-01-01"] is None
+    assert "2024-01-08" not in e_rows and "2024-04-01" not in e_rows
+    assert e_rows["2024-04-08"].isoformat().startswith("2024-01-02T00:00:00")
+    assert len(e_rows) == 53 - 13
