@@ -147,7 +147,7 @@ def activity_scores(
     within [lower, upper]; in the literal reading a window holding an event without a gap to
     its predecessor scores NULL.
     """
-    chunks = chunk_frame(step_frame(events, tiers, cfg), cfg)
+    chunks = chunk_frame(step_frame(relevant_events(events, cfg, calendar), tiers, cfg), cfg)
     scored = fold_windows(weekly_chunk_fanout(chunks, cfg, calendar), ["cluid", "obs_day"], cfg)
     return scored.select(
         "cluid",
@@ -156,6 +156,19 @@ def activity_scores(
     )
 
 
+def relevant_events(events: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
+    """Events that can affect scores up to the calendar's last day.
+
+    In the corrected reading an event's features depend only on events at or before it, so
+    events after the last observation day's 00:00 are dropped; the filter reaches the Parquet
+    scan. The literal reading looks ahead (to the next session start), so it keeps every event.
+    """
+    if cfg.literal:
+        return events
+    last = dt.datetime.combine(calendar.last, dt.time(0), tzinfo=dt.timezone.utc)
+    return events.where(F.col("tst") <= F.lit(last))
+
+
 def window_summaries(
     events: DataFrame,
     tiers: DataFrame,
