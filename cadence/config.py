@@ -75,7 +75,7 @@ class ScoringConfig:
     session_window_days: int = 30
     lookback_days: int = 90
     bucket_seconds: int = 86_400
-    exact_steps_per_chunk: int = 64
+    exact_steps_per_chunk: int = 1024
     slice_target_events: int = 50_000
     adaptive_slices: bool = True
 

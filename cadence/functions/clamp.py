@@ -40,6 +40,15 @@ def compose_step(acc: Column, d: Column, lower: float, upper: float) -> Column:
     )
 
 
+def compose_summary(acc: Column, c: Column) -> Column:
+    """acc followed by a composed function c = (s, L, H)."""
+    return F.struct(
+        (acc["s"] + c["s"]).alias("s"),
+        clamp(acc["L"] + c["s"], c["L"], c["H"]).alias("L"),
+        clamp(acc["H"] + c["s"], c["L"], c["H"]).alias("H"),
+    )
+
+
 def fold_summary(deltas: Column, lower: float, upper: float) -> Column:
     """The composed function of an ordered array of deltas, as a struct (s, L, H)."""
     return F.aggregate(deltas, identity_summary(), lambda acc, d: compose_step(acc, d, lower, upper))

@@ -120,7 +120,7 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
 
     grouped = (
         stream.repartition("k", "knull", "bucket")
-        .groupBy("k", "knull", "bucket", "kind", "t", "cluid", "event_id", "tst", "event_type", "se_action")
+        .groupBy("k", "knull", "bucket", "refined", "kind", "t", "cluid", "event_id", "tst", "event_type", "se_action")
         .agg(F.count(F.lit(1)).alias("cnt"), F.sum("w").alias("w"))
     )
 
@@ -170,6 +170,7 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
         "knull",
         "cluid",
         "bucket",
+        "refined",
         _floor_div(F.col("t"), MICROS_PER_DAY).alias("day"),
         "t",
         "event_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadence.config import MICROS_PER_DAY, ScoringConfig
 from cadence.functions import clamp as cl
 from cadence.functions.timecols import covering_observation_days, day_number_long, micros
+from cadence.operators.slicing import SUB_SLICE_BITS
 from cadence.operators.scoring import (
     MONDAYS_2024,
     WeeklyCalendar,
@@ -67,30 +68,53 @@ def observation_events(features: DataFrame, cfg: ScoringConfig, calendar: Weekly
     )
 
 
-def _chunk_starts(fanned: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Score and step count before each chunk of each window, by an ordered fold per window."""
+def _fold_starts(g: DataFrame, keys: list[str], items: str, x0: F.Column, n0: F.Column, item_key: str, cfg: ScoringConfig) -> DataFrame:
+    """For each group, the score and step count before each of its ordered items."""
     lo, hi = cfg.lower, cfg.upper
-    g = fanned.groupBy("cluid", "obs_day").agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "part", "steps", "s", "L", "H", "n_events"))).alias("chunks")
-    )
     init = F.struct(
-        F.lit(0.0).alias("x"),
-        F.lit(0).cast("bigint").alias("n"),
-        F.array().cast("array<struct<bucket:bigint,part:int,x0:double,n0:bigint>>").alias("starts"),
+        x0.alias("x"),
+        n0.alias("n"),
+        F.array().cast(f"array<struct<{item_key}:bigint,part:int,refined:boolean,x0:double,n0:bigint>>").alias("starts"),
     )
 
     def step(acc, c):
-        start = F.struct(c["bucket"].alias("bucket"), c["part"].alias("part"), acc["x"].alias("x0"), acc["n"].alias("n0"))
+        start = F.struct(
+            c[item_key].alias(item_key), c["part"].alias("part"), c["refined"].alias("refined"),
+            acc["x"].alias("x0"), acc["n"].alias("n0"),
+        )
         return F.struct(
             cl.apply_chunk(acc["x"], c, lo, hi).alias("x"),
             (acc["n"] + c["n_events"]).alias("n"),
             F.array_append(acc["starts"], start).alias("starts"),
         )
 
-    folded = g.select("cluid", "obs_day", F.aggregate("chunks", init, step)["starts"].alias("starts"))
-    return folded.select("cluid", "obs_day", F.explode("starts").alias("c")).select(
-        "cluid", "obs_day", "c.bucket", "c.part", "c.x0", "c.n0"
+    folded = g.select(*keys, F.aggregate(items, init, step)["starts"].alias("starts"))
+    return folded.select(*keys, F.explode("starts").alias("c")).select(
+        *keys, f"c.{item_key}", "c.part", "c.refined", "c.x0", "c.n0"
+    )
+
+
+def _chunk_starts(fanned: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Score and step count before each day chunk of each window, by an ordered fold per window."""
+    g = fanned.groupBy("cluid", "obs_day").agg(
+        F.array_sort(
+            F.collect_list(F.struct("bucket", "part", "refined", "day", "steps", "s", "L", "H", "n_events"))
+        ).alias("chunks")
+    )
+    starts = _fold_starts(g, ["cluid", "obs_day"], "chunks", F.lit(0.0), F.lit(0).cast("bigint"), "bucket", cfg)
+    return starts.withColumn("day", (F.col("bucket") / F.lit(1 << SUB_SLICE_BITS)).cast("bigint"))
+
+
+def _slice_starts(chunks: DataFrame, day_starts: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Slice-level starts: refined days are opened up into their sub-slices, others kept."""
+    plain = day_starts.where(~F.col("refined")).select("cluid", "obs_day", "bucket", "part", "x0", "n0")
+    refined = day_starts.where(F.col("refined")).select("cluid", "obs_day", "day", "part", "x0", "n0")
+    slices = chunks.where(F.col("refined")).select("cluid", "day", "part", "bucket", "refined", "steps", "s", "L", "H", "n_events")
+    g = slices.join(refined, ["cluid", "day", "part"]).groupBy("cluid", "obs_day", "day", "x0", "n0").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "part", "refined", "steps", "s", "L", "H", "n_events"))).alias("sl")
     )
+    opened = _fold_starts(g, ["cluid", "obs_day"], "sl", F.col("x0"), F.col("n0"), "bucket", cfg)
+    return plain.unionByName(opened.select("cluid", "obs_day", "bucket", "part", "x0", "n0"))
 
 
 TRACE_BLOCK = 64
@@ -127,15 +151,15 @@ def score_trace(
 ) -> DataFrame:
     """The running score after every event of every observation window.
 
-    Starting scores are passed down three levels: the window fold gives the score before each
-    slice, each slice's blocks of at most 64 events give the score before each block, and each
+    Starting scores are passed down: the window fold gives the score before each day, a day cut
+    into sub-slices gives the score before each sub-slice, each slice's blocks of at most 64 events give the score before each block, and each
     block folds its own events. No task folds more than one block of events, and no list grows
     beyond one window's slices or one slice's blocks.
     """
     lo, hi = cfg.lower, cfg.upper
     steps = step_frame(events, tiers, cfg)
     chunks = chunk_frame(steps, cfg)
-    starts = _chunk_starts(weekly_chunk_fanout(chunks, cfg, calendar), cfg)
+    starts = _slice_starts(chunks, _chunk_starts(weekly_chunk_fanout(chunks, cfg, calendar), cfg), cfg)
     in_slice = Window.partitionBy("k", "knull", "bucket", "part").orderBy("t", "event_id", "copy")
     positioned = steps.withColumn("block", ((F.row_number().over(in_slice) - 1) / TRACE_BLOCK).cast("bigint"))
     ordered = F.array_sort(F.collect_list(F.struct("t", "event_id", "copy", "delta")))

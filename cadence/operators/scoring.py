@@ -29,7 +29,7 @@ from cadence.config import MICROS_PER_DAY, ScoringConfig
 from cadence.functions import clamp as cl
 from cadence.functions.timecols import covering_observation_days, micros, mondays_of_year, to_day_number
 from cadence.operators.deltas import scored_event_frame, with_deltas
-from cadence.operators.slicing import with_slices
+from cadence.operators.slicing import day_bucket, with_slices
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig) -> DataFrame:
     holding a missing delta (literal reading only).
     """
     ordered = F.array_sort(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
-    grouped = steps.groupBy("k", "knull", "cluid", "bucket", "day", "part").agg(
+    grouped = steps.groupBy("k", "knull", "cluid", "bucket", "refined", "day", "part").agg(
         ordered.alias("evs"),
         F.count(F.lit(1)).alias("n_events"),
         F.sum("decay").alias("sum_decay"),
@@ -91,6 +91,7 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig) -> DataFrame:
     return grouped.select(
         "cluid",
         "bucket",
+        "refined",
         "day",
         "part",
         "n_events",
@@ -106,8 +107,48 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig) -> DataFrame:
     )
 
 
+def day_chunks(chunks: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Chunks of whole (customer, day, part): refined days' sub-slice chunks composed into one.
+
+    Days cut into sub-slices are folded once more, in slice order, so that a window never holds
+    more than one chunk per day and part. Chunks of other days pass through unchanged.
+    """
+    plain = chunks.where(~F.col("refined"))
+    split = chunks.where(F.col("refined"))
+    g = split.groupBy("cluid", "day", "part").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "steps", "s", "L", "H"))).alias("sl"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("sum_decay").alias("sum_decay"),
+        F.sum("sum_session").alias("sum_session"),
+        F.sum("sum_signal").alias("sum_signal"),
+        F.sum("sum_delta").alias("sum_delta"),
+        F.max(F.col("void").cast("int")).alias("void"),
+    )
+    all_steps = F.forall("sl", lambda c: c["steps"].isNotNull()) & (F.col("n_events") <= F.lit(cfg.exact_steps_per_chunk))
+    composed = F.aggregate("sl", cl.identity_summary(), lambda acc, c: cl.compose_summary(acc, c))
+    merged = g.select(
+        "cluid",
+        day_bucket(F.col("day")).alias("bucket"),
+        F.lit(True).alias("refined"),
+        "day",
+        "part",
+        "n_events",
+        "sum_decay",
+        "sum_session",
+        "sum_signal",
+        "sum_delta",
+        F.when(all_steps, F.flatten(F.transform("sl", lambda c: c["steps"]))).alias("steps"),
+        composed["s"].alias("s"),
+        composed["L"].alias("L"),
+        composed["H"].alias("H"),
+        (F.col("void") == 1).alias("void"),
+    )
+    return plain.unionByName(merged)
+
+
 def weekly_chunk_fanout(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
-    """Each chunk once per observation day whose window holds it (at most 13 times)."""
+    """Each day chunk once per observation day whose window holds it (at most 13 times)."""
+    chunks = day_chunks(chunks, cfg)
     days = covering_observation_days(
         F.col("day"), F.col("part") == 0, calendar.first_day, calendar.last_day, cfg.lookback_days
     )
@@ -194,7 +235,7 @@ def scores_for_dates(chunks: DataFrame, requests: DataFrame, cfg: ScoringConfig)
     keyed = requests.withColumn("obs_day", F.unix_date("observation_date").cast("bigint")).withColumn(
         "day", F.explode(F.sequence(F.col("obs_day") - F.lit(lb), F.col("obs_day")))
     )
-    joined = keyed.join(chunks, ["cluid", "day"], "inner").where(
+    joined = keyed.join(day_chunks(chunks, cfg), ["cluid", "day"], "inner").where(
         (F.col("day") < F.col("obs_day")) | (F.col("part") == 0)
     )
     scored = fold_windows(joined, ["cluid", "observation_date"], cfg)

@@ -68,5 +68,11 @@ def with_slices(timed: DataFrame, cfg: ScoringConfig, refined: DataFrame | None
         width = F.coalesce(F.col("width_us"), default)
     sub = _floor_div(F.col("t") - day * F.lit(MICROS_PER_DAY), width)
     bucket = day * F.lit(1 << SUB_SLICE_BITS) + sub
-    out = out.withColumn("bucket", bucket)
+    refined_flag = F.col("width_us").isNotNull() if cfg.adaptive_slices else F.lit(False)
+    out = out.withColumn("bucket", bucket).withColumn("refined", refined_flag)
     return out.drop("width_us") if cfg.adaptive_slices else out
+
+
+def day_bucket(day: Column) -> Column:
+    """The slice id of a whole day (its first sub-slice)."""
+    return day * F.lit(1 << SUB_SLICE_BITS)

@@ -20,9 +20,16 @@ def _levenshtein(a: str, b: str) -> int:
     return prev[-1]
 
 
-def _check_trace_chains(spark, root):
-    trace = jobs.score_trace(spark, root).collect()
-    scores = {(r.cluid, r.observation_date): r.score for r in jobs.activity_scores(spark, root).collect()}
+def _check_trace_chains(spark, root, cfg=None, exact=True):
+    from cadence.config import DEFAULT
+    from cadence.operators.reports import score_trace
+    from cadence.operators.scoring import activity_scores
+    from cadence.sources.tables import landed_events, signal_tiers
+
+    cfg = cfg or DEFAULT
+    events, tiers = landed_events(spark, root), signal_tiers(spark, root)
+    trace = score_trace(events, tiers, cfg).collect()
+    scores = {(r.cluid, r.observation_date): r.score for r in activity_scores(events, tiers, cfg).collect()}
     by_obs = defaultdict(list)
     for r in trace:
         by_obs[(r.cluid, r.observation_date)].append(r)
@@ -32,7 +39,10 @@ def _check_trace_chains(spark, root):
         assert [r.step for r in rows] == list(range(1, len(rows) + 1))
         assert rows[0].prior_score == 0.0
         for prev, cur in zip(rows, rows[1:]):
-            assert cur.prior_score == prev.score
+            if exact:
+                assert cur.prior_score == prev.score
+            else:
+                assert math.isclose(cur.prior_score, prev.score, rel_tol=1e-12, abs_tol=1e-12)
         for r in rows:
             assert r.score == min(50.0, max(-50.0, r.prior_score + r.delta))
         assert math.isclose(rows[-1].score, scores[key], rel_tol=1e-9, abs_tol=1e-9)
@@ -45,8 +55,11 @@ def test_score_trace_chains_to_scores(spark):
 def test_score_trace_with_small_blocks(spark, monkeypatch):
     from cadence.operators import reports
 
+    from cadence.config import ScoringConfig
+
     monkeypatch.setattr(reports, "TRACE_BLOCK", 2)
     _check_trace_chains(spark, table_root("sf0.001"))
+    _check_trace_chains(spark, table_root("sf0.001"), ScoringConfig(slice_target_events=3, exact_steps_per_chunk=4), exact=False)
 
 
 def test_score_attribution_matches_trace(spark):
