@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.config import MICROS_PER_DAY, MICROS_PER_SECOND, ScoringConfig
-from cadence.functions.sizing import broadcast_bounded
 
 # Slice widths in seconds, each dividing a day, coarsest first.
 SLICE_WIDTHS = (86_400, 3_600, 600, 60, 10, 1)
@@ -55,22 +54,27 @@ def with_slices(timed: DataFrame, cfg: ScoringConfig, refined: DataFrame | None
     """Adds ``bucket``, the slice id of t for its customer; ``refined`` defaults to refined_days."""
     day = _day(F.col("t"))
     default = F.lit(cfg.bucket_micros).cast("bigint")
-    if not cfg.adaptive_slices:
-        width = default
-        out = timed
-    else:
+    refined_rows = None
+    if cfg.adaptive_slices:
         if refined is None:
             refined = refined_days(timed.select("k", "knull", "t"), cfg)
-        refined = broadcast_bounded(refined, MAX_BROADCAST_REFINED)
+        refined_rows = refined.limit(MAX_BROADCAST_REFINED + 1).collect()
+    if not refined_rows:
+        out, width, flag = timed, default, F.lit(False)
+    else:
+        if len(refined_rows) <= MAX_BROADCAST_REFINED:
+            # A bounded list: broadcast the collected rows instead of recomputing them.
+            side = F.broadcast(timed.sparkSession.createDataFrame(refined_rows, refined.schema))
+        else:
+            side = refined
         out = timed.withColumn("day_", day).join(
-            refined.withColumnRenamed("day", "day_"), ["k", "knull", "day_"], "left"
+            side.withColumnRenamed("day", "day_"), ["k", "knull", "day_"], "left"
         ).drop("day_")
-        width = F.coalesce(F.col("width_us"), default)
+        width, flag = F.coalesce(F.col("width_us"), default), F.col("width_us").isNotNull()
     sub = _floor_div(F.col("t") - day * F.lit(MICROS_PER_DAY), width)
     bucket = day * F.lit(1 << SUB_SLICE_BITS) + sub
-    refined_flag = F.col("width_us").isNotNull() if cfg.adaptive_slices else F.lit(False)
-    out = out.withColumn("bucket", bucket).withColumn("refined", refined_flag)
-    return out.drop("width_us") if cfg.adaptive_slices else out
+    out = out.withColumn("bucket", bucket).withColumn("refined", flag)
+    return out.drop("width_us") if "width_us" in out.columns else out
 
 
 def day_bucket(day: Column) -> Column:
