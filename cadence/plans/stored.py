@@ -118,7 +118,7 @@ def late_event_rescore(spark: SparkSession, root: str, store: TableStore | None
     store.replace(events, log)
     store.replace(_by_date(scoring.activity_scores(events, tiers, DEFAULT)), scores_table, partition_by=["observation_date"])
     merge_late_batch(store, log, tables.landed_events(spark, root, "late_app_events"))
-    new = scoring.activity_scores(store.read(log), tiers, DEFAULT)
+    new = store.staged(scoring.activity_scores(store.read(log), tiers, DEFAULT))
     old = store.read(scores_table).withColumnRenamed("score", "old_score")
     joined = new.withColumnRenamed("score", "new_score").join(old, ["cluid", "observation_date"], "left")
     changed = store.staged(
