@@ -160,13 +160,19 @@ def score_trace(
     steps = step_frame(events, tiers, cfg)
     chunks = chunk_frame(steps, cfg)
     starts = _slice_starts(chunks, _chunk_starts(weekly_chunk_fanout(chunks, cfg, calendar), cfg), cfg)
-    in_slice = Window.partitionBy("k", "knull", "bucket", "part").orderBy("t", "event_id", "copy")
-    positioned = steps.withColumn("block", ((F.row_number().over(in_slice) - 1) / TRACE_BLOCK).cast("bigint"))
+    in_slice = Window.partitionBy("k", "knull", "bucket", "part")
+    positioned = steps.withColumn(
+        "block", ((F.row_number().over(in_slice.orderBy("t", "event_id", "copy")) - 1) / TRACE_BLOCK).cast("bigint")
+    ).withColumn("slice_n", F.count(F.lit(1)).over(in_slice))
+    # A slice of one block starts where the slice starts; only larger slices need block starts.
+    small = starts.join(
+        chunks.where(F.col("n_events") <= TRACE_BLOCK).select("cluid", "bucket", "part"), ["cluid", "bucket", "part"], "left_semi"
+    ).select("cluid", "obs_day", "bucket", "part", F.lit(0).cast("bigint").alias("block"), F.col("x0").alias("bx0"), F.col("n0").alias("bn0"))
     ordered = F.array_sort(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
-    blocks = positioned.groupBy("cluid", "bucket", "part", "block").agg(
+    blocks = positioned.where(F.col("slice_n") > TRACE_BLOCK).groupBy("cluid", "bucket", "part", "block").agg(
         F.transform(ordered, lambda e: e["delta"]).alias("deltas"), F.count(F.lit(1)).alias("n")
     )
-    block_starts = _block_starts(blocks, starts, cfg)
+    block_starts = small.unionByName(_block_starts(blocks, starts, cfg))
     joined = positioned.select(
         "cluid", "bucket", "part", "block", "t", "event_id", "copy", "tst", "delta", "decay", "session_points", "signal_points"
     ).join(block_starts, ["cluid", "bucket", "part", "block"])
