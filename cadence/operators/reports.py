@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -356,3 +358,38 @@ def observations_without_events(
         F.date_from_unix_date(F.col("obs_day").cast("int")).alias("observation_date"),
         F.timestamp_micros("last_t").alias("last_event_tst"),
     )
+
+
+# Score bands for week-to-week movement: (name, lower edge inclusive), checked from the top.
+SCORE_BANDS = (("high", 25.0), ("mid", -25.0), ("low", float("-inf")))
+NO_SCORE = "none"
+
+
+def score_band(score: F.Column) -> F.Column:
+    expr = None
+    for name, edge in SCORE_BANDS:
+        cond = score > F.lit(edge) if name == "high" else score >= F.lit(edge)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return F.when(score.isNull(), F.lit(NO_SCORE)).otherwise(expr)
+
+
+def score_band_transitions(scores: DataFrame, calendar: WeeklyCalendar = MONDAYS_2024) -> DataFrame:
+    """Customers per (Monday, band a week earlier, band now), for customers scored on either day.
+
+    Bands: high above 25, mid from -25 to 25, low below -25, none without a score. Each score
+    row is placed on its own Monday and, shifted by a week, as the previous band of the next
+    Monday; an outer equi-join on (customer, Monday) pairs them.
+    """
+    now = scores.select("cluid", "observation_date", score_band(F.col("score")).alias("to_band"))
+    before = scores.select(
+        "cluid", F.date_add("observation_date", 7).alias("observation_date"), score_band(F.col("score")).alias("from_band")
+    )
+    first, last = calendar.first + dt.timedelta(days=7), calendar.last
+    pairs = now.join(before, ["cluid", "observation_date"], "full").where(
+        F.col("observation_date").between(F.lit(first), F.lit(last))
+    )
+    return pairs.groupBy(
+        "observation_date",
+        F.coalesce("from_band", F.lit(NO_SCORE)).alias("from_band"),
+        F.coalesce("to_band", F.lit(NO_SCORE)).alias("to_band"),
+    ).agg(F.count(F.lit(1)).alias("n_customers"))

@@ -176,6 +176,11 @@ def score_week_over_week(spark: SparkSession, root: str) -> DataFrame:
     return reports.score_week_over_week(_scores(spark, root))
 
 
+def score_band_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Customers moving between score bands (high, mid, low, none) from one Monday to the next."""
+    return reports.score_band_transitions(_scores(spark, root), MONDAYS_2024)
+
+
 def score_weekly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per Monday: score count, bound hits, mean, range and customers without a score."""
     events = _events(spark, root)

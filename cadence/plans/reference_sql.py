@@ -492,3 +492,20 @@ SELECT cluid, count(*) AS n_events, min(tst) AS first_tst, max(tst) AS last_tst,
        max(CASE WHEN se_action = 'session_started' THEN tst END) AS last_session_tst, max(loaded_at) AS last_loaded_at
 FROM app_events WHERE cluid IS NOT NULL GROUP BY cluid
 """
+
+_BAND_SQL = "CASE WHEN {x} IS NULL THEN 'none' WHEN {x} > 25e0 THEN 'high' WHEN {x} >= -25e0 THEN 'mid' ELSE 'low' END"
+SCORE_BAND_TRANSITIONS_SQL = f"""
+WITH sc AS ({ACTIVITY_SCORES_SQL}), {MONDAYS_CTE},
+c AS (SELECT DISTINCT cluid FROM sc),
+g AS (SELECT c.cluid, m.observation_date FROM c CROSS JOIN m WHERE m.observation_date >= DATE '2024-01-08'),
+p AS (
+  SELECT g.observation_date, a.score AS prev, b.score AS cur
+  FROM g
+  LEFT JOIN sc a ON a.cluid = g.cluid AND a.observation_date = g.observation_date - INTERVAL 7 DAY
+  LEFT JOIN sc b ON b.cluid = g.cluid AND b.observation_date = g.observation_date
+  WHERE a.score IS NOT NULL OR b.score IS NOT NULL
+)
+SELECT observation_date, {_BAND_SQL.format(x="prev")} AS from_band, {_BAND_SQL.format(x="cur")} AS to_band,
+       count(*) AS n_customers
+FROM p GROUP BY 1, 2, 3
+"""
