@@ -23,6 +23,8 @@ from cadence.sources.ingest import event_ingest as ingest_events
 from cadence.sources.store import TableStore
 
 LITERAL_CFG = DEFAULT.with_mode(LITERAL)
+# Requested customers are broadcast to filter the log when there are at most this many.
+MAX_BROADCAST_REQUESTED = 100_000
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +210,11 @@ def observation_limit(spark: SparkSession, root: str, n: int = 1000) -> DataFram
 
 
 def requested_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Scores for ad-hoc (customer, date) requests, one row per request id."""
+    """Scores for ad-hoc (customer, date) requests, one row per request id.
+
+    Only the requested customers' events up to the latest requested date are scored: their
+    features depend on nothing later, and other customers do not affect them.
+    """
     events = _events(spark, root)
     requests = tables.score_requests(spark, root).dropDuplicates(["request_id"])
     pairs = (
@@ -216,6 +222,13 @@ def requested_scores(spark: SparkSession, root: str) -> DataFrame:
         .select("cluid", "observation_date")
         .distinct()
     )
+    asked = pairs.select("cluid").distinct()
+    if asked.limit(MAX_BROADCAST_REQUESTED + 1).count() <= MAX_BROADCAST_REQUESTED:
+        # Few customers asked about: score only their events.
+        events = events.join(F.broadcast(asked), "cluid", "left_semi")
+    latest = pairs.agg(F.max("observation_date")).first()[0]
+    if latest is not None:
+        events = scoring.relevant_events(events, DEFAULT, scoring.WeeklyCalendar(latest, latest))
     chunks = scoring.chunk_frame(scoring.step_frame(events, _tiers(spark, root), DEFAULT), DEFAULT)
     answered = scoring.scores_for_dates(chunks, pairs, DEFAULT)
     return requests.join(answered, ["cluid", "observation_date"], "left").select(
