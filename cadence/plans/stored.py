@@ -21,6 +21,8 @@ from cadence.sources import tables
 from cadence.sources.store import TableStore
 
 SCORE_SCHEMA_DDL = "cluid string, score double, observation_date date"
+# Customers touched by a late batch are broadcast when there are at most this many.
+MAX_BROADCAST_AFFECTED = 100_000
 
 
 def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
@@ -108,8 +110,10 @@ def late_batch_merge(spark: SparkSession, root: str, store: TableStore | None =
 def late_event_rescore(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Scores that the late delivery changed or created; the stored score table is updated.
 
-    The stored scores start from the on-time log. After the merge, every observation is
-    rescored, compared with the stored score, and only the dates with a change are rewritten.
+    The stored scores start from the on-time log. A customer's scores depend only on that
+    customer's events, so after the merge only the customers with new rows are rescored;
+    their new scores are compared with the stored ones, and only dates with a change are
+    rewritten, keeping every other customer's stored row of those dates.
     """
     store = _store(spark, store)
     tiers = _tiers(spark, root)
@@ -117,17 +121,25 @@ def late_event_rescore(spark: SparkSession, root: str, store: TableStore | None
     events = _events(spark, root)
     store.replace(events, log)
     store.replace(_by_date(scoring.activity_scores(events, tiers, DEFAULT)), scores_table, partition_by=["observation_date"])
-    merge_late_batch(store, log, tables.landed_events(spark, root, "late_app_events"))
-    new = store.staged(scoring.activity_scores(store.read(log), tiers, DEFAULT))
-    old = store.read(scores_table).withColumnRenamed("score", "old_score")
-    joined = new.withColumnRenamed("score", "new_score").join(old, ["cluid", "observation_date"], "left")
+    added = merge_late_batch(store, log, tables.landed_events(spark, root, "late_app_events"))
+    affected = added.select("cluid").where(F.col("cluid").isNotNull()).distinct()
+    if affected.limit(MAX_BROADCAST_AFFECTED + 1).count() <= MAX_BROADCAST_AFFECTED:
+        affected = F.broadcast(affected)
+    history = store.read(log).join(affected, "cluid", "left_semi")
+    new = store.staged(scoring.activity_scores(history, tiers, DEFAULT))
+    old = store.read(scores_table)
+    joined = new.withColumnRenamed("score", "new_score").join(
+        old.withColumnRenamed("score", "old_score"), ["cluid", "observation_date"], "left"
+    )
     changed = store.staged(
         joined.where(F.col("old_score").isNull() | reports.differs(F.col("old_score"), F.col("new_score"))).select(
             "cluid", "observation_date", "old_score", "new_score"
         )
     )
     dates = changed.select("observation_date").distinct()
-    replacement = store.staged(_by_date(new.join(dates, "observation_date", "left_semi")))
+    kept = old.join(dates, "observation_date", "left_semi").join(affected, "cluid", "left_anti")
+    fresh = new.join(dates, "observation_date", "left_semi")
+    replacement = store.staged(_by_date(kept).unionByName(_by_date(fresh)))
     store.overwrite_partitions(replacement, scores_table)
     return changed
 

@@ -55,3 +55,18 @@ def test_weekly_run_twice_same_rows(spark):
     stored.weekly_score_run(spark, root, store=store)
     table = store.read("weekly_activity_scores").where(F.col("observation_date") == dt.date(2024, 12, 30))
     assert_same_rows([(r.cluid, r.observation_date, r.score) for r in table.collect()], once)
+
+
+def test_rescore_leaves_stored_table_equal_to_full_rescoring(spark):
+    from cadence.config import DEFAULT
+    from cadence.operators.dedup import late_batch_merge
+    from cadence.operators.scoring import activity_scores
+    from cadence.sources.tables import landed_events, signal_tiers
+
+    store = _store(spark)
+    root = table_root("sf0.01")
+    stored.late_event_rescore(spark, root, store)
+    merged = late_batch_merge(landed_events(spark, root), landed_events(spark, root, "late_app_events"))
+    want = activity_scores(merged, signal_tiers(spark, root), DEFAULT).collect()
+    got = store.read("rescored_activity_scores").select("cluid", "observation_date", "score").collect()
+    assert_same_rows(got, want)
