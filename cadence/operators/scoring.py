@@ -198,16 +198,44 @@ def activity_scores(
 
 
 def relevant_events(events: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
-    """Events that can affect scores up to the calendar's last day.
+    """The events needed to score the calendar's days, with older history reduced to two rows.
 
     In the corrected reading an event's features depend only on events at or before it, so
-    events after the last observation day's 00:00 are dropped; the filter reaches the Parquet
-    scan. The literal reading looks ahead (to the next session start), so it keeps every event.
+    events after the last observation day's 00:00 are dropped. Windows start at most
+    ``lookback_days`` before the first observation day and their session counts look back
+    ``session_window_days`` further; before that point only each customer's last event (for the
+    gap to the previous event) and last session start (for the gap to the previous session)
+    matter. They are kept as one boundary row each, with negative ids, and no window ever
+    reaches them. Both filters reach the Parquet scan. The literal reading looks ahead, so it
+    keeps every event.
     """
     if cfg.literal:
         return events
     last = dt.datetime.combine(calendar.last, dt.time(0), tzinfo=dt.timezone.utc)
-    return events.where(F.col("tst") <= F.lit(last))
+    start_day = calendar.first - dt.timedelta(days=cfg.lookback_days + cfg.session_window_days)
+    start = dt.datetime.combine(start_day, dt.time(0), tzinfo=dt.timezone.utc)
+    cols = ["event_id", "cluid", "tst", "event_type", "se_action"]
+    recent = events.where((F.col("tst") >= F.lit(start)) & (F.col("tst") <= F.lit(last))).select(*cols)
+    older = events.where(F.col("cluid").isNotNull() & (F.col("tst") < F.lit(start)))
+    is_session = F.col("se_action") == F.lit(cfg.session_marker)
+    edges = older.groupBy("cluid").agg(
+        F.max("tst").alias("last_event"), F.max(F.when(is_session, F.col("tst"))).alias("last_session")
+    )
+    last_events = edges.select(
+        F.lit(-1).cast("bigint").alias("event_id"),
+        "cluid",
+        F.col("last_event").alias("tst"),
+        F.lit(None).cast("string").alias("event_type"),
+        F.lit(None).cast("string").alias("se_action"),
+    )
+    last_sessions = edges.where(F.col("last_session").isNotNull()).select(
+        F.lit(-2).cast("bigint").alias("event_id"),
+        "cluid",
+        F.col("last_session").alias("tst"),
+        F.lit(None).cast("string").alias("event_type"),
+        F.lit(cfg.session_marker).alias("se_action"),
+    )
+    return recent.unionByName(last_events).unionByName(last_sessions)
 
 
 def window_summaries(

@@ -212,8 +212,9 @@ def observation_limit(spark: SparkSession, root: str, n: int = 1000) -> DataFram
 def requested_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores for ad-hoc (customer, date) requests, one row per request id.
 
-    Only the requested customers' events up to the latest requested date are scored: their
-    features depend on nothing later, and other customers do not affect them.
+    Only the requested customers' events between the earliest window start and the latest
+    requested date are scored, older history reduced to each customer's last event and session:
+    their features depend on nothing later, and other customers do not affect them.
     """
     events = _events(spark, root)
     requests = tables.score_requests(spark, root).dropDuplicates(["request_id"])
@@ -226,9 +227,9 @@ def requested_scores(spark: SparkSession, root: str) -> DataFrame:
     if asked.limit(MAX_BROADCAST_REQUESTED + 1).count() <= MAX_BROADCAST_REQUESTED:
         # Few customers asked about: score only their events.
         events = events.join(F.broadcast(asked), "cluid", "left_semi")
-    latest = pairs.agg(F.max("observation_date")).first()[0]
-    if latest is not None:
-        events = scoring.relevant_events(events, DEFAULT, scoring.WeeklyCalendar(latest, latest))
+    span = pairs.agg(F.min("observation_date").alias("lo"), F.max("observation_date").alias("hi")).first()
+    if span.lo is not None:
+        events = scoring.relevant_events(events, DEFAULT, scoring.WeeklyCalendar(span.lo, span.hi))
     chunks = scoring.chunk_frame(scoring.step_frame(events, _tiers(spark, root), DEFAULT), DEFAULT)
     answered = scoring.scores_for_dates(chunks, pairs, DEFAULT)
     return requests.join(answered, ["cluid", "observation_date"], "left").select(

@@ -80,3 +80,14 @@ def test_flagship_plan_stays_in_the_jvm(spark):
         assert node not in plan
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("loaded_at" not in line for line in scans)
+
+
+def test_single_monday_equals_full_year(spark):
+    from cadence.operators.scoring import WeeklyCalendar
+
+    events, tiers = _inputs(spark, "odd")
+    full = activity_scores(events, tiers, DEFAULT)
+    for day in (dt.date(2024, 7, 1), dt.date(2024, 12, 30), dt.date(2024, 1, 1)):
+        want = full.where(F.col("observation_date") == F.lit(day)).collect()
+        got = activity_scores(events, tiers, DEFAULT, WeeklyCalendar(day, day)).collect()
+        assert_same_rows(got, want)
