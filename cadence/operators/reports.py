@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.config import MICROS_PER_DAY, ScoringConfig
 from cadence.functions import clamp as cl
-from cadence.functions.timecols import covering_observation_days, day_number_long, micros
+from cadence.functions.timecols import covering_observation_days, day_number_long, micros, week_start_monday
 from cadence.operators.slicing import SUB_SLICE_BITS
 from cadence.operators.scoring import (
     MONDAYS_2024,
@@ -393,3 +393,26 @@ def score_band_transitions(scores: DataFrame, calendar: WeeklyCalendar = MONDAYS
         F.coalesce("from_band", F.lit(NO_SCORE)).alias("from_band"),
         F.coalesce("to_band", F.lit(NO_SCORE)).alias("to_band"),
     ).agg(F.count(F.lit(1)).alias("n_customers"))
+
+
+# Gap classes (upper edge in days, inclusive, label) for the session-gap histogram.
+SESSION_GAP_CLASSES = ((0.0, "same time"), (1.0, "up to 1 day"), (2.0, "1-2 days"), (4.0, "2-4 days"),
+                       (7.0, "4-7 days"), (14.0, "7-14 days"), (30.0, "14-30 days"))
+SESSION_GAP_OVER = "over 30 days"
+SESSION_GAP_FIRST = "first session"
+
+
+def session_gap_histogram(delays: DataFrame) -> DataFrame:
+    """Session starts per week (Monday on or before the UTC date) and class of gap since the
+    previous session start, from the session-delay rows; the first session has its own class."""
+    gap = F.col("days_since_last_session")
+    cls = None
+    for edge, label in SESSION_GAP_CLASSES:
+        cond = gap <= F.lit(edge)
+        cls = F.when(cond, F.lit(label)) if cls is None else cls.when(cond, F.lit(label))
+    cls = F.when(gap.isNull(), F.lit(SESSION_GAP_FIRST)).otherwise(cls.otherwise(F.lit(SESSION_GAP_OVER)))
+    day = day_number_long(micros(F.col("tst")))
+    week = F.date_from_unix_date(week_start_monday(day).cast("int"))
+    return delays.groupBy(week.alias("week_start"), cls.alias("gap_class")).agg(
+        F.count(F.lit(1)).alias("n_sessions"), F.avg("delay").alias("mean_delay")
+    )

@@ -106,6 +106,11 @@ def session_delay_band_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def session_gap_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Session starts per week and class of gap since the customer's previous session start."""
+    return reports.session_gap_histogram(deltas_op.session_delay(_events(spark, root), DEFAULT))
+
+
 def signal_weights(spark: SparkSession, root: str) -> DataFrame:
     """The merged action weights under both readings of the tier list."""
     use_utc(spark)

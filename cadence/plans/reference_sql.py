@@ -509,3 +509,23 @@ SELECT observation_date, {_BAND_SQL.format(x="prev")} AS from_band, {_BAND_SQL.f
        count(*) AS n_customers
 FROM p GROUP BY 1, 2, 3
 """
+
+SESSION_GAP_HISTOGRAM_SQL = f"""
+WITH s AS ({SESSION_DELAY_SQL}),
+w AS (
+  SELECT CAST(timezone('UTC', tst) AS DATE) AS d, delay,
+    CASE WHEN days_since_last_session IS NULL THEN 'first session'
+         WHEN days_since_last_session <= 0e0 THEN 'same time'
+         WHEN days_since_last_session <= 1e0 THEN 'up to 1 day'
+         WHEN days_since_last_session <= 2e0 THEN '1-2 days'
+         WHEN days_since_last_session <= 4e0 THEN '2-4 days'
+         WHEN days_since_last_session <= 7e0 THEN '4-7 days'
+         WHEN days_since_last_session <= 14e0 THEN '7-14 days'
+         WHEN days_since_last_session <= 30e0 THEN '14-30 days'
+         ELSE 'over 30 days' END AS gap_class
+  FROM s
+)
+SELECT CAST(d - (isodow(d) - 1) * INTERVAL 1 DAY AS DATE) AS week_start, gap_class,
+       count(*) AS n_sessions, avg(delay) AS mean_delay
+FROM w GROUP BY 1, 2
+"""
