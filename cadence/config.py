@@ -5,7 +5,7 @@ The score of one observation starts at 0 and takes one step per event in time or
     score = clamp(score + ((decay + session_points) + signal_points), lower, upper)
 
 Two readings of the scoring rules are supported. ``corrected`` is the intended model.
-``literal`` reproduces the behaviour of the original implementation, quirks included, so
+``literal`` reproduces the behaviour of the first version of the scorer, quirks included, so
 that its published numbers can be matched:
 
 * a missing gap to the previous event voids the whole observation (the score is NULL);
@@ -14,7 +14,7 @@ that its published numbers can be matched:
 * tied timestamps multiply the trailing session count, and that count's 30-day window is
   open and almost one second wider at both ends;
 * the minor weight tier overrides the main tier, and four minor names never match because
-  the original list fused them into two names.
+  that version's list fused them into two names.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ SESSION_DELAY_BANDS = (
     (float("inf"), -10.0),
 )
 
-# In the literal reading, these minor-tier names weigh nothing: the original weight list
+# In the literal reading, these minor-tier names weigh nothing: the first version's weight list
 # lost two commas and fused each pair into the single name on the left, which weighs 2.
 FUSED_MINOR_NAMES = {
     "insight_openlocal_use_case_selected": ("insight_open", "local_use_case_selected"),

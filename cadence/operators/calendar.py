@@ -21,7 +21,7 @@ def calendar_dimension(spine: DataFrame) -> DataFrame:
     """Adds year (calendar year), week (ISO week number) and dow (Sunday = 1 ... Saturday = 7).
 
     The year is the calendar year while the week is the ISO week, so 2024-12-31 is year 2024,
-    week 1, as in the original calendar table.
+    week 1.
     """
     d = F.col("date_valid")
     return spine.select("date_valid", F.year(d).alias("year"), F.weekofyear(d).alias("week"), F.dayofweek(d).alias("dow"))

@@ -23,7 +23,7 @@ def signal_weights(tiers: DataFrame) -> DataFrame:
 
     weight_corrected: the main-tier weight when the action has one, else the minor-tier weight.
     weight_literal: the minor tier wins when both list the action, and the four names that
-    the original list fused into two weigh 0.
+    the first version's list fused into two weigh 0.
     """
     fused_parts = [name for parts in FUSED_MINOR_NAMES.values() for name in parts]
     main_first = F.when(F.col("tier") == "main", F.lit(1)).otherwise(F.lit(0))

@@ -274,7 +274,7 @@ def steps_from_feature_table(features: DataFrame, tiers: DataFrame, cfg: Scoring
     """Scoring steps from a stored feature table (the columns of the feature table only).
 
     Repeated deliveries of one event share (tst, event_id); the copy carrying the real gap
-    (NULL or positive) sorts before the copies with gap 0, as in the original order.
+    (NULL or positive) sorts before the copies with gap 0, as in the event order.
     """
     t = micros(F.col("tst"))
     gap = F.col("days_since_last_event")

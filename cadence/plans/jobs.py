@@ -60,7 +60,7 @@ def event_features_build(spark: SparkSession, root: str, store: TableStore | Non
 
 
 def event_features_literal(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    """Stores the per-event feature table as the original code computed it, for parity checks."""
+    """Stores the per-event feature table as the first version of the scorer computed it, for parity checks."""
     feats = features_op.event_features(_events(spark, root), LITERAL_CFG)
     return _store(spark, store).replace(feats, "event_features_literal")
 
@@ -132,7 +132,7 @@ def activity_scores(spark: SparkSession, root: str, store: TableStore | None = N
 
 
 def activity_scores_literal(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
-    """Scores as the original code computed them, stored and read back."""
+    """Scores as the first version of the scorer computed them, stored and read back."""
     scores = scoring.activity_scores(_events(spark, root), _tiers(spark, root), LITERAL_CFG)
     return _store(spark, store).replace(scores, "activity_scores_literal")
 
