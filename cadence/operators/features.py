@@ -2,10 +2,10 @@
 
 All three are "as of" quantities along one customer's time line. A window partitioned by
 customer alone would put a whole account in one task, and one automated account can hold a
-large share of the log. So the time line is cut into fixed slices (``bucket_seconds``):
+large share of the log. So the time line is cut into slices:
 
 1. Every window function runs partitioned by (customer, slice) and ordered by time.
-   Slices are one day by default and finer on customer-days with a very large volume
+   Slices are ``bucket_seconds`` long (one day by default) and finer on customer-days with a very large volume
    (``cadence.operators.slicing``), so no slice grows with the size of the log.
 2. A per-(customer, slice) summary table carries what earlier and later slices know (latest
    event, latest and next session start, net session count). It has one row per non-empty
