@@ -81,3 +81,30 @@ def test_customer_without_times_has_only_empty_windows(spark):
     assert "2024-01-08" not in e_rows and "2024-04-01" not in e_rows
     assert e_rows["2024-04-08"].isoformat().startswith("2024-01-02T00:00:00")
     assert len(e_rows) == 53 - 13
+
+
+def test_requests_on_any_day_match_a_brute_force_fold(spark):
+    import datetime as dt
+
+    from cadence.operators.deltas import event_deltas
+    from cadence.operators.scoring import chunk_frame, scores_for_dates, step_frame
+
+    events, tiers = events_df(spark, TIMELINE), tiers_df(spark)
+    days = [dt.date(2024, 3, 1) + dt.timedelta(days=i) for i in range(61)]
+    customers = sorted({r[1] for r in TIMELINE})
+    pairs = spark.createDataFrame([(c, d) for c in customers for d in days], "cluid string, observation_date date")
+    chunks = chunk_frame(step_frame(events, tiers, DEFAULT), DEFAULT)
+    got = {(r.cluid, r.observation_date): (r.n_events, r.score) for r in scores_for_dates(chunks, pairs, DEFAULT).collect()}
+    steps = sorted(event_deltas(events, tiers, DEFAULT).collect(), key=lambda r: (r.cluid, r.tst, r.event_id))
+    for c in customers:
+        for d in days:
+            end = dt.datetime.combine(d, dt.time(0))
+            start = end - dt.timedelta(days=90)
+            window = [r for r in steps if r.cluid == c and start <= r.tst.replace(tzinfo=None) <= end]
+            if not window:
+                assert (c, d) not in got
+                continue
+            x = 0.0
+            for r in window:
+                x = min(50.0, max(-50.0, x + r.delta))
+            assert got[(c, d)] == (len(window), x), (c, d)
