@@ -13,6 +13,8 @@ COLLECT_ALLOWED = {"operators/slicing.py", "streaming/jobs.py"}
 
 def _sources():
     for path in sorted(LIB.rglob("*.py")):
+        if path.relative_to(LIB).parts[0] == "llm":  # text models run in Python and have tests of their own
+            continue
         yield path.relative_to(LIB).as_posix(), path.read_text()
 
 
