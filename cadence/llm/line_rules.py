@@ -10,9 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The characters that separate words: blank, tab, line feed, vertical tab, form feed, return.
-SPACES = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+#: What separates words: blank, tab, line feed, vertical tab, form feed, return.
+SPACE = r"[\x20\x09-\x0D]"
+WORD_CHAR = r"[^\x20\x09-\x0D]"
+SYMBOL = r"[#*$%&|<>]"
 
 MIN_WORDS = 50
 #: Percentage of words in repeated three-word windows above which a text fails.
@@ -42,24 +43,20 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def chars_of(text: Column, chars: str) -> Column:
-    """How many characters of the text are among `chars`."""
-    return (F.length(text) - F.length(F.translate(text, chars, ""))).cast("long")
+def count_of(text: Column, pattern: str) -> Column:
+    """How often a pattern occurs."""
+    return F.regexp_count(text, F.lit(pattern)).cast("long")
 
 
 def words(text: Column) -> Column:
-    """The words between SPACES, in order."""
-    return F.filter(F.split(F.translate(text, SPACES, " " * len(SPACES)), " "), lambda w: w != "")
+    """The words of a text, in order."""
+    return F.filter(F.split(text, SPACE + "+"), lambda w: w != "")
 
 
-def _has_word(line: Column) -> Column:
-    return F.translate(line, SPACES, "") != ""
-
-
-def duplicate_lines(text: Column) -> Column:
+def duplicate_lines(lines: Column) -> Column:
     """Lines with a word that equal an earlier line."""
-    lines = F.filter(F.split(text, "\n"), _has_word)
-    return let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
+    filled = F.filter(lines, lambda line: line.rlike(WORD_CHAR))
+    return let(filled, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
 
 def repeated_words(word_list: Column) -> Column:
@@ -72,14 +69,17 @@ def repeated_words(word_list: Column) -> Column:
 
     def covered(places: Column) -> Column:
         last = F.size(places) - 1
-        steps = F.transform(places, lambda p, k: F.when(k == last, 3).otherwise(F.least(F.lit(3), F.get(places, k + 1) - p)))
-        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, n: total + n)
+
+        def new_words(place: Column, k: Column) -> Column:
+            return F.when(k == last, 3).otherwise(F.least(F.lit(3), F.get(places, k + 1) - place))
+
+        return F.aggregate(F.transform(places, new_words), F.lit(0).cast("long"), lambda total, n: total + n)
 
     def repeated(windows: Column) -> Column:
-        def same(k: Column) -> Column:
-            return F.get(windows, k)["hash"]
+        def same(window: Column, k: Column) -> Column:
+            return window["hash"].eqNullSafe(F.get(windows, k)["hash"])
 
-        twice = F.filter(windows, lambda w, k: w["hash"].eqNullSafe(same(k - 1)) | w["hash"].eqNullSafe(same(k + 1)))
+        twice = F.filter(windows, lambda w, k: same(w, k - 1) | same(w, k + 1))
         return let(F.sort_array(F.transform(twice, lambda w: w["at"])), covered)
 
     def of(hashes: Column) -> Column:
@@ -97,20 +97,21 @@ def repeated_words(word_list: Column) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line reads like prose: none of the punctuation, navigation and boilerplate rules hits.
 
-    * punctuation: over a tenth of the characters are SYMBOLS, or exclamation marks follow more than
-      every fifth word;
+    * punctuation: over a tenth of the characters are symbols, or more than every fifth word is followed
+      by an exclamation mark;
     * navigation: more than every fifth word is a separator, or a line of under four words ends without
       punctuation;
     * boilerplate: a short line holds one of BOILERPLATE.
     """
     n_chars = F.length(line)
-    n_words = chars_of(F.trim(line), " ") + 1
-    symbols = chars_of(line, SYMBOLS) * 10 > n_chars
-    shouts = chars_of(line, "!") * 5 > n_words
-    separators = chars_of(line, "|»›•") * 5 > n_words
-    stub = (n_words < 4) & ~line.rlike(r"[.!?:;,\"'”»)…]\s*$")
+    n_words = count_of(line, r"\S ") + 1
+    symbols = count_of(line, SYMBOL) * 10 > n_chars
+    marks = line.rlike("[!|»›•]") & (
+        (count_of(line, "!") * 5 > n_words) | (count_of(line, "[|»›•]") * 5 > n_words)
+    )
+    stub = (n_chars < 100) & (n_words < 4) & ~line.rlike(r"[.!?:;,\"'”»)…]\s*$")
     furniture = (n_chars <= BOILERPLATE_MAX_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))
-    return ~(symbols | shouts | separators | stub | furniture)
+    return ~(symbols | marks | stub | furniture)
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:
@@ -122,19 +123,29 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     characters in words were removed). A null text counts as empty: all measures are 0 and it fails.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: ~_has_word(line) | line_passes(line))
-    measured = docs.withColumns(
-        {
-            "n_words": F.size(words(text)).cast("long"),
-            "word_chars": (F.length(text) - chars_of(text, SPACES)).cast("long"),
-            "n_symbols": chars_of(text, SYMBOLS),
-            "n_dup_lines": duplicate_lines(text),
-            "n_repeat_words": repeated_words(words(text)),
-            "clean_text": F.array_join(lines, "\n"),
-        }
+    by_word = let(
+        words(text),
+        lambda w: F.struct(
+            F.size(w).cast("long").alias("n_words"),
+            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+            repeated_words(w).alias("n_repeat_words"),
+        ),
+    )
+    by_line = let(
+        F.split(text, "\n"),
+        lambda lines: F.struct(
+            duplicate_lines(lines).alias("n_dup_lines"),
+            F.array_join(F.filter(lines, lambda x: ~x.rlike(WORD_CHAR) | line_passes(x)), "\n").alias("clean_text"),
+        ),
+    )
+    measured = (
+        docs.withColumns({"_words": by_word, "_lines": by_line, "n_symbols": count_of(text, SYMBOL)})
+        .withColumns({c: F.col(f"_words.{c}") for c in ("n_words", "word_chars", "n_repeat_words")})
+        .withColumns({c: F.col(f"_lines.{c}") for c in ("n_dup_lines", "clean_text")})
+        .drop("_words", "_lines")
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    left = F.length("clean_text") - chars_of(F.col("clean_text"), SPACES)
+    left = F.length(F.regexp_replace("clean_text", SPACE + "+", ""))
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (left >= (1 - MAX_LOST) * F.col("word_chars"))
     )
