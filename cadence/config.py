@@ -5,8 +5,7 @@ The score of one observation starts at 0 and takes one step per event in time or
     score = clamp(score + ((decay + session_points) + signal_points), lower, upper)
 
 Two readings of the scoring rules are supported. ``corrected`` is the intended model.
-``literal`` reproduces the behaviour of the first version of the scorer, quirks included, so
-that its published numbers can be matched:
+``literal`` reproduces the behaviour of the first version of the scorer, quirks included:
 
 * a missing gap to the previous event voids the whole observation (the score is NULL);
 * a session start is measured from the session interval it opens (its gap is 0), and events
@@ -61,10 +60,8 @@ class ScoringConfig:
     of one customer is the largest unit a single task ever holds, so a very active account
     is spread over many tasks. It must divide a day.
 
-    ``exact_steps_per_chunk``: a (customer, slice) chunk with at most this many events keeps
-    its individual steps and is folded event by event, which reproduces sequential rounding
-    exactly. Larger chunks are folded once into a composed clamp function, which is exact in
-    real arithmetic and bounded in size whatever the account's volume.
+    ``count_repeats``: whether a repeated delivery of an event counts again. If not, rows that
+    share an event_id count once.
     """
 
     mode: str = CORRECTED
@@ -75,7 +72,7 @@ class ScoringConfig:
     session_window_days: int = 30
     lookback_days: int = 90
     bucket_seconds: int = 86_400
-    exact_steps_per_chunk: int = 1024
+    count_repeats: bool = True
     slice_target_events: int = 50_000
     adaptive_slices: bool = True
 
@@ -100,4 +97,3 @@ class ScoringConfig:
 
 
 DEFAULT = ScoringConfig()
-LITERAL_CONFIG = ScoringConfig(mode=LITERAL)

@@ -19,7 +19,8 @@ POS_INF = float("inf")
 
 
 def clamp(x: Column, lo: Column, hi: Column) -> Column:
-    return F.least(F.greatest(x, lo), hi)
+    """x held within [lo, hi]; NULL stays NULL."""
+    return F.when(x.isNotNull(), F.least(F.greatest(x, lo), hi))
 
 
 def clamp_step(x: Column, d: Column, lower: float, upper: float) -> Column:
@@ -58,18 +59,11 @@ def apply_summary(x: Column, s: Column, lo: Column, hi: Column) -> Column:
     return clamp(x + s, lo, hi)
 
 
-def fold_steps(x0: Column, deltas: Column, lower: float, upper: float) -> Column:
-    """Sequential fold of an ordered array of deltas from x0."""
-    return F.aggregate(deltas, x0, lambda x, d: clamp_step(x, d, lower, upper))
+def apply_chunk(x: Column, chunk: Column) -> Column:
+    """Advances a score over one chunk's composed function."""
+    return apply_summary(x, chunk["s"], chunk["L"], chunk["H"])
 
 
-def apply_chunk(x: Column, chunk: Column, lower: float, upper: float) -> Column:
-    """Advances a score over one chunk: event by event when its steps are kept, else composed."""
-    return F.when(chunk["steps"].isNotNull(), fold_steps(x, chunk["steps"], lower, upper)).otherwise(
-        apply_summary(x, chunk["s"], chunk["L"], chunk["H"])
-    )
-
-
-def fold_chunks(chunks: Column, lower: float, upper: float) -> Column:
+def fold_chunks(chunks: Column) -> Column:
     """Score after an ordered array of chunks, starting from 0."""
-    return F.aggregate(chunks, F.lit(0.0), lambda x, c: apply_chunk(x, c, lower, upper))
+    return F.aggregate(chunks, F.lit(0.0), apply_chunk)

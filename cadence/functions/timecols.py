@@ -87,14 +87,14 @@ def mondays_of_year(year: int) -> list[dt.date]:
 def covering_observation_days(
     day: Column, midnight: Column, first_day: int, last_day: int, lookback_days: int
 ) -> Column:
-    """Monday day numbers in [first_day, last_day] whose lookback window holds an instant.
+    """Every 7th day from first_day to last_day whose lookback window holds an instant.
 
     The window of observation day d is [d - lookback, d], both ends at 00:00 UTC and both
     included. An instant on day D lies in it for d in [D + 1, D + lookback], or also d = D when
     the instant is exactly 00:00. Returns at most ceil((lookback + 1) / 7) days.
     """
     lo = day + F.when(midnight, F.lit(0)).otherwise(F.lit(1))
-    start = F.greatest(first_monday_on_or_after(lo), F.lit(first_day))
+    start = F.greatest(lo + F.pmod(F.lit(first_day) - lo, F.lit(7)), F.lit(first_day))
     end = F.least(day + F.lit(lookback_days), F.lit(last_day))
     return F.when(start <= end, F.sequence(start, end, F.lit(7))).otherwise(
         F.array().cast("array<bigint>")

@@ -37,8 +37,12 @@ def event_batches_union(*batches: DataFrame) -> DataFrame:
 
 
 def new_events(log: DataFrame, batch: DataFrame) -> DataFrame:
-    """One row for each event id of the batch that the log does not hold yet."""
-    known = log.select("event_id")
+    """One row for each event id of the batch that the log does not hold yet.
+
+    The log is first cut down to the batch's ids, for which Spark can broadcast a small batch, so the
+    log's own ids need not be shuffled.
+    """
+    known = log.select("event_id").join(batch.select("event_id"), "event_id", "left_semi").distinct()
     return batch.dropDuplicates(["event_id"]).join(known, "event_id", "left_anti").select(*log.columns)
 
 

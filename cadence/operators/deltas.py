@@ -12,7 +12,7 @@ from cadence.config import (
     ScoringConfig,
 )
 from cadence.functions.sizing import broadcast_bounded
-from cadence.operators.features import feature_frame
+from cadence.operators.features import feature_frame, session_starts
 
 # The weight table is a fixed reference list; a larger one is joined by shuffle instead.
 MAX_BROADCAST_WEIGHTS = 100_000
@@ -109,8 +109,12 @@ def event_deltas(events: DataFrame, tiers: DataFrame, cfg: ScoringConfig) -> Dat
 
 
 def session_delay(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Session starts with their expected gap, relative delay and band points."""
-    feats = feature_frame(events, cfg).where(
+    """Session starts with their expected gap, relative delay and band points.
+
+    In the corrected reading no column depends on other events, so only session starts are read. In
+    the literal one, events at the same time multiply the session count.
+    """
+    feats = feature_frame(events if cfg.literal else session_starts(events, cfg), cfg).where(
         F.col("cluid").isNotNull() & (F.col("se_action") == F.lit(cfg.session_marker))
     )
     n = F.col("n_sessions_30d")

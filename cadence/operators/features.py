@@ -102,11 +102,11 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     )
     shifted = (
         timed.where(is_session & F.col("cluid").isNotNull())
-        .select("cluid", "t", F.explode(shifts).alias("p"))
+        .select("cluid", "t", "event_id", F.explode(shifts).alias("p"))
         .select(
             "cluid",
             (F.col("t") + F.col("p.dt")).alias("t"),
-            F.lit(None).cast("bigint").alias("event_id"),
+            (F.lit(None) if cfg.count_repeats else F.col("event_id")).cast("bigint").alias("event_id"),
             F.lit(None).cast("timestamp").alias("tst"),
             F.lit(None).cast("string").alias("event_type"),
             F.lit(None).cast("string").alias("se_action"),
@@ -118,10 +118,12 @@ def asof_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     refined = refined_days(keyed_rows.select("k", "knull", "t"), cfg) if cfg.adaptive_slices else None
     stream = with_slices(keyed_rows.unionByName(_keyed(shifted)), cfg, refined)
 
+    # Copies share every grouping column, so they fold here; their number and weight count or not.
+    copies, weight = (F.count(F.lit(1)), F.sum("w")) if cfg.count_repeats else (F.max(F.lit(1).cast("bigint")), F.max("w"))
     grouped = (
         stream.repartition("k", "knull", "bucket")
         .groupBy("k", "knull", "bucket", "refined", "kind", "t", "cluid", "event_id", "tst", "event_type", "se_action")
-        .agg(F.count(F.lit(1)).alias("cnt"), F.sum("w").alias("w"))
+        .agg(copies.alias("cnt"), weight.alias("w"))
     )
 
     ev = F.col("kind") == F.lit(KIND_EVENT)
@@ -247,9 +249,9 @@ def event_features(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     return timed.unionByName(_untimed_rows(events))
 
 
-def session_events(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Session starts as (cluid, tst), repeats included."""
-    return events.where(F.col("se_action") == F.lit(cfg.session_marker)).select("cluid", "tst")
+def session_starts(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """The rows that start a session, repeats included; the filter reaches the scan."""
+    return events.where(F.col("se_action") == F.lit(cfg.session_marker))
 
 
 def session_lag(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
@@ -258,8 +260,8 @@ def session_lag(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     Order is by time with NULL first, then event_id; rows of the NULL customer form one group.
     A tied or repeated session start follows a start at its own time.
     """
-    a = asof_frame(events, cfg).where(F.col("se_action") == F.lit(cfg.session_marker))
-    a = _expand_copies(a)
+    events = session_starts(events, cfg)
+    a = _expand_copies(asof_frame(events, cfg))
     after_peer = (F.col("copy") > 1) | (F.col("event_id") != F.col("first_session_at_t"))
     timed = a.select(
         "cluid",
@@ -269,9 +271,7 @@ def session_lag(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
         .otherwise(F.timestamp_micros(F.col("last_s_before")))
         .alias("tst_last_session"),
     )
-    untimed = events.where(
-        F.col("tst").isNull() & (F.col("se_action") == F.lit(cfg.session_marker))
-    ).select(
+    untimed = events.where(F.col("tst").isNull()).select(
         "cluid",
         "event_id",
         F.col("tst").alias("tst_session"),

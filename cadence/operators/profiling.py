@@ -42,13 +42,10 @@ def events_by(events: DataFrame, column: str) -> DataFrame:
 
 
 def customer_event_rate(events: DataFrame, days: int = 365, cap: float = 20.0) -> DataFrame:
-    """Rows per customer divided by a fixed number of days, capped; largest first."""
+    """Rows per customer divided by a fixed number of days, capped."""
     n = F.count(F.lit(1))
-    return (
-        events.groupBy("cluid")
-        .agg(F.least(n / F.lit(float(days)), F.lit(float(cap))).alias("avg_events_per_day"))
-        .orderBy(F.desc("avg_events_per_day"))
-    )
+    rate = F.least(n / F.lit(float(days)), F.lit(float(cap)))
+    return events.groupBy("cluid").agg(rate.alias("avg_events_per_day"))
 
 
 def rate_summary(rates: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def event_quality_report(events: DataFrame, year: int = 2024) -> DataFrame:
         _n(F.col("se_action").isNull()).alias("null_se_action"),
         _n(F.length("cluid") > DECLARED_LENGTHS["cluid"]).alias("cluid_too_long"),
         _n(too_long_text).alias("text_too_long"),
-        _n(F.col("cluid").isNotNull() & ~F.col("cluid").rlike("^[0-9]{8}$")).alias("cluid_not_8_digits"),
+        _n(F.col("cluid").isNotNull() & ~F.col("cluid").rlike(r"^[0-9]{8}\z")).alias("cluid_not_8_digits"),
         _n(t.isNotNull() & ((t < F.lit(lo)) | (t >= F.lit(hi)))).alias("tst_outside_2024"),
         _n((micros(F.col("loaded_at")) - t) > F.lit(MICROS_PER_DAY)).alias("loaded_over_1_day_late"),
     )

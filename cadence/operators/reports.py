@@ -15,6 +15,7 @@ from cadence.operators.scoring import (
     MONDAYS_2024,
     WeeklyCalendar,
     chunk_frame,
+    fold_windows,
     step_frame,
     weekly_chunk_fanout,
 )
@@ -70,9 +71,8 @@ def observation_events(features: DataFrame, cfg: ScoringConfig, calendar: Weekly
     )
 
 
-def _fold_starts(g: DataFrame, keys: list[str], items: str, x0: F.Column, n0: F.Column, item_key: str, cfg: ScoringConfig) -> DataFrame:
+def _fold_starts(g: DataFrame, keys: list[str], items: str, x0: F.Column, n0: F.Column, item_key: str) -> DataFrame:
     """For each group, the score and step count before each of its ordered items."""
-    lo, hi = cfg.lower, cfg.upper
     init = F.struct(
         x0.alias("x"),
         n0.alias("n"),
@@ -85,7 +85,7 @@ def _fold_starts(g: DataFrame, keys: list[str], items: str, x0: F.Column, n0: F.
             acc["x"].alias("x0"), acc["n"].alias("n0"),
         )
         return F.struct(
-            cl.apply_chunk(acc["x"], c, lo, hi).alias("x"),
+            cl.apply_chunk(acc["x"], c).alias("x"),
             (acc["n"] + c["n_events"]).alias("n"),
             F.array_append(acc["starts"], start).alias("starts"),
         )
@@ -96,37 +96,37 @@ def _fold_starts(g: DataFrame, keys: list[str], items: str, x0: F.Column, n0: F.
     )
 
 
-def _chunk_starts(fanned: DataFrame, cfg: ScoringConfig) -> DataFrame:
+def _chunk_starts(fanned: DataFrame) -> DataFrame:
     """Score and step count before each day chunk of each window, by an ordered fold per window."""
     g = fanned.groupBy("cluid", "obs_day").agg(
         F.array_sort(
-            F.collect_list(F.struct("bucket", "part", "refined", "day", "steps", "s", "L", "H", "n_events"))
+            F.collect_list(F.struct("bucket", "part", "refined", "day", "s", "L", "H", "n_events"))
         ).alias("chunks")
     )
-    starts = _fold_starts(g, ["cluid", "obs_day"], "chunks", F.lit(0.0), F.lit(0).cast("bigint"), "bucket", cfg)
+    starts = _fold_starts(g, ["cluid", "obs_day"], "chunks", F.lit(0.0), F.lit(0).cast("bigint"), "bucket")
     return starts.withColumn("day", (F.col("bucket") / F.lit(1 << SUB_SLICE_BITS)).cast("bigint"))
 
 
-def _slice_starts(chunks: DataFrame, day_starts: DataFrame, cfg: ScoringConfig) -> DataFrame:
+def _slice_starts(chunks: DataFrame, day_starts: DataFrame) -> DataFrame:
     """Slice-level starts: refined days are opened up into their sub-slices, others kept."""
     plain = day_starts.where(~F.col("refined")).select("cluid", "obs_day", "bucket", "part", "x0", "n0")
     refined = day_starts.where(F.col("refined")).select("cluid", "obs_day", "day", "part", "x0", "n0")
-    slices = chunks.where(F.col("refined")).select("cluid", "day", "part", "bucket", "refined", "steps", "s", "L", "H", "n_events")
+    slices = chunks.where(F.col("refined")).select("cluid", "day", "part", "bucket", "refined", "s", "L", "H", "n_events")
     g = slices.join(refined, ["cluid", "day", "part"]).groupBy("cluid", "obs_day", "day", "x0", "n0").agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "part", "refined", "steps", "s", "L", "H", "n_events"))).alias("sl")
+        F.array_sort(F.collect_list(F.struct("bucket", "part", "refined", "s", "L", "H", "n_events"))).alias("sl")
     )
-    opened = _fold_starts(g, ["cluid", "obs_day"], "sl", F.col("x0"), F.col("n0"), "bucket", cfg)
+    opened = _fold_starts(g, ["cluid", "obs_day"], "sl", F.col("x0"), F.col("n0"), "bucket")
     return plain.unionByName(opened.select("cluid", "obs_day", "bucket", "part", "x0", "n0"))
 
 
+#: Events that one task folds one by one.
 TRACE_BLOCK = 64
 
 
-def _block_starts(blocks: DataFrame, starts: DataFrame, cfg: ScoringConfig) -> DataFrame:
+def _block_starts(blocks: DataFrame, starts: DataFrame) -> DataFrame:
     """Score and step count before each block of each (window, slice), from the slice's start."""
-    lo, hi = cfg.lower, cfg.upper
     g = blocks.join(starts, ["cluid", "bucket", "part"]).groupBy("cluid", "obs_day", "bucket", "part", "x0", "n0").agg(
-        F.array_sort(F.collect_list(F.struct("block", "deltas", "n"))).alias("blocks")
+        F.array_sort(F.collect_list(F.struct("block", "s", "L", "H", "n"))).alias("blocks")
     )
     init = F.struct(
         F.col("x0").alias("x"),
@@ -137,7 +137,7 @@ def _block_starts(blocks: DataFrame, starts: DataFrame, cfg: ScoringConfig) -> D
     def step(acc, b):
         start = F.struct(b["block"].alias("block"), acc["x"].alias("bx0"), acc["n"].alias("bn0"))
         return F.struct(
-            cl.fold_steps(acc["x"], b["deltas"], lo, hi).alias("x"),
+            cl.apply_chunk(acc["x"], b).alias("x"),
             (acc["n"] + b["n"]).alias("n"),
             F.array_append(acc["starts"], start).alias("starts"),
         )
@@ -148,43 +148,38 @@ def _block_starts(blocks: DataFrame, starts: DataFrame, cfg: ScoringConfig) -> D
     )
 
 
+def _traced_blocks(steps: DataFrame, chunks: DataFrame, fanned: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Each window's blocks of at most TRACE_BLOCK events, with the score and step count before them.
+
+    Starting scores are passed down: the window fold gives the score before each day, a day cut into
+    sub-slices gives the score before each sub-slice, and each slice's blocks give the score before
+    each block. No list grows beyond one window's slices or one slice's blocks.
+    """
+    in_slice = Window.partitionBy("k", "knull", "bucket", "part").orderBy("t", "event_id", "copy")
+    block = F.floor((F.row_number().over(in_slice) - 1) / TRACE_BLOCK)
+    fields = ("t", "event_id", "copy", "tst", "delta", "decay", "session_points", "signal_points")
+    blocks = (
+        steps.withColumn("block", block)
+        .groupBy("cluid", "bucket", "part", "block")
+        .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("evs"), F.count(F.lit(1)).alias("n"))
+    )
+    summary = cl.fold_summary(F.transform("evs", lambda e: e["delta"]), cfg.lower, cfg.upper)
+    composed = blocks.withColumn("f", summary).select("cluid", "bucket", "part", "block", "n", "f.*")
+    starts = _block_starts(composed, _slice_starts(chunks, _chunk_starts(fanned)))
+    return blocks.join(starts, ["cluid", "bucket", "part", "block"])
+
+
 def score_trace(
     events: DataFrame, tiers: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar = MONDAYS_2024
 ) -> DataFrame:
     """The running score after every event of every observation window.
 
-    Starting scores are passed down: the window fold gives the score before each day, a day cut
-    into sub-slices gives the score before each sub-slice, each slice's blocks of at most 64 events give the score before each block, and each
-    block folds its own events. No task folds more than one block of events, and no list grows
-    beyond one window's slices or one slice's blocks.
+    Each block of events is folded by itself, from the score before it.
     """
     lo, hi = cfg.lower, cfg.upper
     steps = step_frame(events, tiers, cfg)
     chunks = chunk_frame(steps, cfg)
-    starts = _slice_starts(chunks, _chunk_starts(weekly_chunk_fanout(chunks, cfg, calendar), cfg), cfg)
-    in_slice = Window.partitionBy("k", "knull", "bucket", "part")
-    positioned = steps.withColumn(
-        "block", ((F.row_number().over(in_slice.orderBy("t", "event_id", "copy")) - 1) / TRACE_BLOCK).cast("bigint")
-    ).withColumn("slice_n", F.count(F.lit(1)).over(in_slice))
-    # A slice of one block starts where the slice starts; only larger slices need block starts.
-    small = starts.join(
-        chunks.where(F.col("n_events") <= TRACE_BLOCK).select("cluid", "bucket", "part"), ["cluid", "bucket", "part"], "left_semi"
-    ).select("cluid", "obs_day", "bucket", "part", F.lit(0).cast("bigint").alias("block"), F.col("x0").alias("bx0"), F.col("n0").alias("bn0"))
-    ordered = F.array_sort(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
-    blocks = positioned.where(F.col("slice_n") > TRACE_BLOCK).groupBy("cluid", "bucket", "part", "block").agg(
-        F.transform(ordered, lambda e: e["delta"]).alias("deltas"), F.count(F.lit(1)).alias("n")
-    )
-    block_starts = small.unionByName(_block_starts(blocks, starts, cfg))
-    joined = positioned.select(
-        "cluid", "bucket", "part", "block", "t", "event_id", "copy", "tst", "delta", "decay", "session_points", "signal_points"
-    ).join(block_starts, ["cluid", "bucket", "part", "block"])
-    g = joined.groupBy("cluid", "obs_day", "bucket", "part", "block", "bx0", "bn0").agg(
-        F.array_sort(
-            F.collect_list(
-                F.struct("t", "event_id", "copy", "tst", "delta", "decay", "session_points", "signal_points")
-            )
-        ).alias("evs")
-    )
+    g = _traced_blocks(steps, chunks, weekly_chunk_fanout(chunks, cfg, calendar), cfg)
     init = F.struct(
         F.col("bx0").alias("x"),
         F.array()
@@ -229,17 +224,40 @@ def score_trace(
 def score_attribution(
     events: DataFrame, tiers: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar = MONDAYS_2024
 ) -> DataFrame:
-    """Each window's decay, session and action totals, unclamped sum and clamped steps."""
-    trace = score_trace(events, tiers, cfg, calendar)
-    raw = F.col("prior_score") + F.col("delta")
-    return trace.groupBy("cluid", "observation_date").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.sum("decay").alias("total_decay"),
-        F.sum("session_points").alias("total_session_points"),
-        F.sum("signal_points").alias("total_signal_points"),
-        F.sum("delta").alias("unclamped_total"),
-        F.count(F.when((raw < F.lit(cfg.lower)) | (raw > F.lit(cfg.upper)), 1)).alias("n_clamped_steps"),
-        F.max_by("score", "step").alias("score"),
+    """Each window's decay, session and action totals, unclamped sum and clamped steps.
+
+    Totals and scores come from the window fold; only the number of clamped steps needs the events,
+    and is counted inside their blocks.
+    """
+    steps = step_frame(events, tiers, cfg)
+    chunks = chunk_frame(steps, cfg)
+    fanned = weekly_chunk_fanout(chunks, cfg, calendar)
+
+    def step(acc, e):
+        raw = acc["x"] + e["delta"]
+        cut = (raw < F.lit(cfg.lower)) | (raw > F.lit(cfg.upper))
+        return F.struct(
+            cl.clamp_step(acc["x"], e["delta"], cfg.lower, cfg.upper).alias("x"),
+            (acc["n"] + F.when(cut, 1).otherwise(0)).alias("n"),
+        )
+
+    init = F.struct(F.col("bx0").alias("x"), F.lit(0).alias("n"))
+    cuts = (
+        _traced_blocks(steps, chunks, fanned, cfg)
+        .select("cluid", "obs_day", F.aggregate("evs", init, step)["n"].alias("n"))
+        .groupBy("cluid", "obs_day")
+        .agg(F.sum("n").alias("n_clamped_steps"))
+    )
+    return fold_windows(fanned, ["cluid", "obs_day"], cfg).join(cuts, ["cluid", "obs_day"]).select(
+        "cluid",
+        F.date_from_unix_date(F.col("obs_day").cast("int")).alias("observation_date"),
+        "n_events",
+        "total_decay",
+        "total_session_points",
+        "total_signal_points",
+        "unclamped_total",
+        "n_clamped_steps",
+        "score",
     )
 
 

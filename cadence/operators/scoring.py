@@ -7,9 +7,7 @@ in one task. Instead the fold is cut into chunks:
 
 1. Chunk: the events of one customer in one time slice, split at the 00:00 instant so that a
    window's closing midnight can be taken alone. Each chunk is folded once, in the
-   partitioning the features already have, into either its list of deltas (small chunks,
-   folded event by event later for exact sequential rounding) or one composed clamp function
-   (large chunks, bounded size).
+   partitioning the features already have, into one composed clamp function of three numbers.
 2. Window: every chunk goes to the at most 13 Mondays whose window holds it, and each
    (customer, Monday) folds its at most 92 days of chunks in time order, starting at 0.
 
@@ -73,9 +71,8 @@ def step_frame(events: DataFrame, tiers: DataFrame, cfg: ScoringConfig) -> DataF
 def chunk_frame(steps: DataFrame, cfg: ScoringConfig) -> DataFrame:
     """One row per (customer, slice, part) with its folded steps.
 
-    ``steps`` keeps the ordered deltas when the chunk has at most ``exact_steps_per_chunk``
-    events; ``s``, ``L``, ``H`` is the composed function either way. ``void`` marks a chunk
-    holding a missing delta (literal reading only).
+    ``s``, ``L``, ``H`` is the composed function of the chunk's events, in order. ``void`` marks a
+    chunk holding a missing delta (literal reading only).
     """
     ordered = F.array_sort(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
     grouped = steps.groupBy("k", "knull", "cluid", "bucket", "refined", "day", "part").agg(
@@ -99,7 +96,6 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig) -> DataFrame:
         "sum_session",
         "sum_signal",
         "sum_delta",
-        F.when(F.col("n_events") <= F.lit(cfg.exact_steps_per_chunk), deltas).alias("steps"),
         summary["s"].alias("s"),
         summary["L"].alias("L"),
         summary["H"].alias("H"),
@@ -107,7 +103,7 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig) -> DataFrame:
     )
 
 
-def day_chunks(chunks: DataFrame, cfg: ScoringConfig) -> DataFrame:
+def day_chunks(chunks: DataFrame) -> DataFrame:
     """Chunks of whole (customer, day, part): refined days' sub-slice chunks composed into one.
 
     Days cut into sub-slices are folded once more, in slice order, so that a window never holds
@@ -116,7 +112,7 @@ def day_chunks(chunks: DataFrame, cfg: ScoringConfig) -> DataFrame:
     plain = chunks.where(~F.col("refined"))
     split = chunks.where(F.col("refined"))
     g = split.groupBy("cluid", "day", "part").agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "steps", "s", "L", "H"))).alias("sl"),
+        F.array_sort(F.collect_list(F.struct("bucket", "s", "L", "H"))).alias("sl"),
         F.sum("n_events").alias("n_events"),
         F.sum("sum_decay").alias("sum_decay"),
         F.sum("sum_session").alias("sum_session"),
@@ -124,7 +120,6 @@ def day_chunks(chunks: DataFrame, cfg: ScoringConfig) -> DataFrame:
         F.sum("sum_delta").alias("sum_delta"),
         F.max(F.col("void").cast("int")).alias("void"),
     )
-    all_steps = F.forall("sl", lambda c: c["steps"].isNotNull()) & (F.col("n_events") <= F.lit(cfg.exact_steps_per_chunk))
     composed = F.aggregate("sl", cl.identity_summary(), lambda acc, c: cl.compose_summary(acc, c))
     merged = g.select(
         "cluid",
@@ -137,7 +132,6 @@ def day_chunks(chunks: DataFrame, cfg: ScoringConfig) -> DataFrame:
         "sum_session",
         "sum_signal",
         "sum_delta",
-        F.when(all_steps, F.flatten(F.transform("sl", lambda c: c["steps"]))).alias("steps"),
         composed["s"].alias("s"),
         composed["L"].alias("L"),
         composed["H"].alias("H"),
@@ -148,7 +142,7 @@ def day_chunks(chunks: DataFrame, cfg: ScoringConfig) -> DataFrame:
 
 def weekly_chunk_fanout(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
     """Each day chunk once per observation day whose window holds it (at most 13 times)."""
-    chunks = day_chunks(chunks, cfg)
+    chunks = day_chunks(chunks)
     days = covering_observation_days(
         F.col("day"), F.col("part") == 0, calendar.first_day, calendar.last_day, cfg.lookback_days
     )
@@ -156,7 +150,7 @@ def weekly_chunk_fanout(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyC
 
 
 def _chunk_struct() -> F.Column:
-    return F.struct("bucket", "part", "steps", "s", "L", "H")
+    return F.struct("bucket", "part", "s", "L", "H")
 
 
 def fold_windows(fanned: DataFrame, keys: list[str], cfg: ScoringConfig) -> DataFrame:
@@ -171,7 +165,7 @@ def fold_windows(fanned: DataFrame, keys: list[str], cfg: ScoringConfig) -> Data
         F.sum("sum_delta").alias("unclamped_total"),
     )
     score = F.when(F.col("void") == 1, F.lit(None).cast("double")).otherwise(
-        cl.fold_chunks(F.col("chunks"), cfg.lower, cfg.upper)
+        cl.fold_chunks(F.col("chunks"))
     )
     return g.withColumn("score", score).drop("chunks", "void")
 
@@ -201,7 +195,7 @@ def relevant_events(events: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalen
     """The events needed to score the calendar's days, with older history reduced to two rows.
 
     In the corrected reading an event's features depend only on events at or before it, so
-    events after the last observation day's 00:00 are dropped. Windows start at most
+    events after the last observation day's 00:00 are dropped, and so are rows without a customer. Windows start at most
     ``lookback_days`` before the first observation day and their session counts look back
     ``session_window_days`` further; before that point only each customer's last event (for the
     gap to the previous event) and last session start (for the gap to the previous session)
@@ -215,7 +209,8 @@ def relevant_events(events: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalen
     start_day = calendar.first - dt.timedelta(days=cfg.lookback_days + cfg.session_window_days)
     start = dt.datetime.combine(start_day, dt.time(0), tzinfo=dt.timezone.utc)
     cols = ["event_id", "cluid", "tst", "event_type", "se_action"]
-    recent = events.where((F.col("tst") >= F.lit(start)) & (F.col("tst") <= F.lit(last))).select(*cols)
+    in_span = (F.col("tst") >= F.lit(start)) & (F.col("tst") <= F.lit(last))
+    recent = events.where(F.col("cluid").isNotNull() & in_span).select(*cols)
     older = events.where(F.col("cluid").isNotNull() & (F.col("tst") < F.lit(start)))
     is_session = F.col("se_action") == F.lit(cfg.session_marker)
     edges = older.groupBy("cluid").agg(
@@ -238,20 +233,6 @@ def relevant_events(events: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalen
     return recent.unionByName(last_events).unionByName(last_sessions)
 
 
-def window_summaries(
-    events: DataFrame,
-    tiers: DataFrame,
-    cfg: ScoringConfig,
-    calendar: WeeklyCalendar = MONDAYS_2024,
-) -> DataFrame:
-    """Scores with each window's event count and delta totals."""
-    chunks = chunk_frame(step_frame(events, tiers, cfg), cfg)
-    scored = fold_windows(weekly_chunk_fanout(chunks, cfg, calendar), ["cluid", "obs_day"], cfg)
-    return scored.withColumn(
-        "observation_date", F.date_from_unix_date(F.col("obs_day").cast("int"))
-    ).drop("obs_day")
-
-
 def scores_for_dates(chunks: DataFrame, requests: DataFrame, cfg: ScoringConfig) -> DataFrame:
     """Scores for arbitrary (cluid, observation_date) pairs, any weekday, any year.
 
@@ -263,7 +244,7 @@ def scores_for_dates(chunks: DataFrame, requests: DataFrame, cfg: ScoringConfig)
     keyed = requests.withColumn("obs_day", F.unix_date("observation_date").cast("bigint")).withColumn(
         "day", F.explode(F.sequence(F.col("obs_day") - F.lit(lb), F.col("obs_day")))
     )
-    joined = keyed.join(day_chunks(chunks, cfg), ["cluid", "day"], "inner").where(
+    joined = keyed.join(day_chunks(chunks), ["cluid", "day"], "inner").where(
         (F.col("day") < F.col("obs_day")) | (F.col("part") == 0)
     )
     scored = fold_windows(joined, ["cluid", "observation_date"], cfg)

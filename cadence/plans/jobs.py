@@ -7,6 +7,8 @@ and ``vocabulary`` as Parquet. Jobs whose purpose is to store a table write it t
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,6 @@ from cadence.sources.ingest import event_ingest as ingest_events
 from cadence.sources.store import TableStore
 
 LITERAL_CFG = DEFAULT.with_mode(LITERAL)
-# Requested customers are broadcast to filter the log when there are at most this many.
-MAX_BROADCAST_REQUESTED = 100_000
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
@@ -139,8 +139,8 @@ def activity_scores_literal(spark: SparkSession, root: str, store: TableStore |
 
 def activity_scores_deduplicated(spark: SparkSession, root: str) -> DataFrame:
     """Scores after removing repeated deliveries, so a re-sent event counts once."""
-    events = dedup.event_dedup(_events(spark, root))
-    return scoring.activity_scores(events, _tiers(spark, root), DEFAULT)
+    once = replace(DEFAULT, count_repeats=False)
+    return scoring.activity_scores(_events(spark, root), _tiers(spark, root), once)
 
 
 def _scores(spark: SparkSession, root: str, cfg: ScoringConfig = DEFAULT) -> DataFrame:
@@ -203,15 +203,16 @@ def observations_without_events(spark: SparkSession, root: str) -> DataFrame:
 def observation_limit(spark: SparkSession, root: str, n: int = 1000) -> DataFrame:
     """Scores of the first n observations in key order (customer NULL first, then date).
 
-    Only the customers among those n observations are scored: at most n / 53 + 1 of them,
-    a bound that makes their list safe to broadcast.
+    Only the customers among those n observations are scored. The list of observations is found
+    once and kept in the shared folder.
     """
     events = _events(spark, root)
     keys = reports.observation_grid(events).orderBy(F.asc_nulls_first("cluid"), "observation_date").limit(n)
-    customers = F.broadcast(keys.select("cluid").where(F.col("cluid").isNotNull()).distinct())
+    keys = _store(spark, None).staged(keys)
+    customers = keys.select("cluid").where(F.col("cluid").isNotNull()).distinct()
     chosen = events.join(customers, "cluid", "left_semi")
     scores = scoring.activity_scores(chosen, _tiers(spark, root), DEFAULT)
-    return scores.join(F.broadcast(keys), ["cluid", "observation_date"], "left_semi")
+    return scores.join(keys, ["cluid", "observation_date"], "left_semi")
 
 
 def requested_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -229,9 +230,8 @@ def requested_scores(spark: SparkSession, root: str) -> DataFrame:
         .distinct()
     )
     asked = pairs.select("cluid").distinct()
-    if asked.limit(MAX_BROADCAST_REQUESTED + 1).count() <= MAX_BROADCAST_REQUESTED:
-        # Few customers asked about: score only their events.
-        events = events.join(F.broadcast(asked), "cluid", "left_semi")
+    # The log is read once for all later steps: their events are kept in the shared folder.
+    events = _store(spark, None).staged(events.drop("loaded_at").join(asked, "cluid", "left_semi"))
     span = pairs.agg(F.min("observation_date").alias("lo"), F.max("observation_date").alias("hi")).first()
     if span.lo is not None:
         events = scoring.relevant_events(events, DEFAULT, scoring.WeeklyCalendar(span.lo, span.hi))
@@ -296,8 +296,8 @@ def events_by_action(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_event_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Rows per customer over a fixed 365-day year, capped at 20 per day."""
-    return profiling.customer_event_rate(_events(spark, root))
+    """Rows per customer over a fixed 365-day year, capped at 20 per day, largest first."""
+    return profiling.customer_event_rate(_events(spark, root)).orderBy(F.desc("avg_events_per_day"))
 
 
 def daily_event_counts(spark: SparkSession, root: str) -> DataFrame:

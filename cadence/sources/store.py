@@ -35,9 +35,15 @@ class TableStore:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
-    def replace(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Writes df as the table's full content, whatever it held before; returns it read back."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(table))
+    def replace(
+        self, df: DataFrame, table: str, partition_by: list[str] | None = None, format: str = "parquet"
+    ) -> DataFrame:
+        """Writes df as the table's full content, whatever it held before; returns it read back.
+
+        Rows of one partition are brought together first, so that each gets few files.
+        """
+        df = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = df.write.mode("overwrite").format(format).option("path", self.path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.name(table))
@@ -66,10 +72,10 @@ class TableStore:
 
     @staticmethod
     @contextmanager
-    def _dynamic_partitions(spark: SparkSession):
+    def _overwriting(spark: SparkSession, mode: str):
         key = "spark.sql.sources.partitionOverwriteMode"
         old = spark.conf.get(key, None)
-        spark.conf.set(key, "dynamic")
+        spark.conf.set(key, mode)
         try:
             yield
         finally:
@@ -82,14 +88,27 @@ class TableStore:
         """Replaces exactly the partitions present in df; other partitions stay as they were.
 
         The mode is set on the session that runs the write, which for a streaming batch is
-        the stream's own session.
+        the stream's own session. Rows of one partition (the last column) are brought together
+        first, so that each gets few files.
         """
-        with self._dynamic_partitions(df.sparkSession):
-            df.write.insertInto(self.name(table), overwrite=True)
+        with self._overwriting(df.sparkSession, "dynamic"):
+            df.hint("rebalance", df.columns[-1]).write.insertInto(self.name(table), overwrite=True)
 
     def drop_partition(self, table: str, column: str, value: str) -> None:
+        """Removes one partition with its rows.
+
+        The partition is emptied first: dropping it alone would leave its files, which a later
+        registration of the table would bring back.
+        """
+        self._empty(table, f"PARTITION ({column} = {value})", {column})
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({column} = {value})")
 
+    def _empty(self, table: str, partition: str, given: set[str]) -> None:
+        fields = [f for f in self.read(table).schema if f.name not in given]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+        with self._overwriting(self.spark, "static"):
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} {partition} SELECT {nothing} WHERE false")
+
     def append(self, df: DataFrame, table: str) -> None:
         df.write.insertInto(self.name(table), overwrite=False)
 
@@ -98,9 +117,11 @@ class TableStore:
         return self.replace(self.spark.createDataFrame([], EVENT_SCHEMA), table)
 
     def drop_tables(self, tables: list[str], if_exists: bool = False) -> None:
-        """Drops stored tables; a missing table is an error unless if_exists is set."""
+        """Drops stored tables with their rows; a missing table is an error unless if_exists is set."""
         clause = "IF EXISTS " if if_exists else ""
         for table in tables:
+            if self.exists(table):
+                self._empty(table, "", set())
             self.spark.sql(f"DROP TABLE {clause}{self.name(table)}")
 
     def staged(self, df: DataFrame) -> DataFrame:

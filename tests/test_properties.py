@@ -34,8 +34,8 @@ def test_independent_of_partitioning_and_slicing(spark):
     events, tiers = _inputs(spark, "sf0.01")
     base = activity_scores(events, tiers, DEFAULT).collect()
     shuffled = events.repartition(13, "event_id")
-    hourly = ScoringConfig(bucket_seconds=3600, exact_steps_per_chunk=0)
-    refined = ScoringConfig(slice_target_events=2, exact_steps_per_chunk=4)
+    hourly = ScoringConfig(bucket_seconds=3600)
+    refined = ScoringConfig(slice_target_events=2)
     assert_same_rows(activity_scores(shuffled, tiers, DEFAULT).collect(), base)
     assert_same_rows(activity_scores(shuffled, tiers, hourly).collect(), base)
     assert_same_rows(activity_scores(shuffled, tiers, refined).collect(), base)

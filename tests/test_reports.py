@@ -20,7 +20,7 @@ def _levenshtein(a: str, b: str) -> int:
     return prev[-1]
 
 
-def _check_trace_chains(spark, root, cfg=None, exact=True):
+def _check_trace_chains(spark, root, cfg=None):
     from cadence.config import DEFAULT
     from cadence.operators.reports import score_trace
     from cadence.operators.scoring import activity_scores
@@ -39,10 +39,7 @@ def _check_trace_chains(spark, root, cfg=None, exact=True):
         assert [r.step for r in rows] == list(range(1, len(rows) + 1))
         assert rows[0].prior_score == 0.0
         for prev, cur in zip(rows, rows[1:]):
-            if exact:
-                assert cur.prior_score == prev.score
-            else:
-                assert math.isclose(cur.prior_score, prev.score, rel_tol=1e-12, abs_tol=1e-12)
+            assert math.isclose(cur.prior_score, prev.score, rel_tol=1e-12, abs_tol=1e-12)
         for r in rows:
             assert r.score == min(50.0, max(-50.0, r.prior_score + r.delta))
         assert math.isclose(rows[-1].score, scores[key], rel_tol=1e-9, abs_tol=1e-9)
@@ -59,7 +56,7 @@ def test_score_trace_with_small_blocks(spark, monkeypatch):
 
     monkeypatch.setattr(reports, "TRACE_BLOCK", 2)
     _check_trace_chains(spark, table_root("sf0.001"))
-    _check_trace_chains(spark, table_root("sf0.001"), ScoringConfig(slice_target_events=3, exact_steps_per_chunk=4), exact=False)
+    _check_trace_chains(spark, table_root("sf0.001"), ScoringConfig(slice_target_events=3))
 
 
 def test_score_attribution_matches_trace(spark):
