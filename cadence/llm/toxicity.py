@@ -211,8 +211,8 @@ def learn_stems(sample: list[tuple[str, int]]) -> dict[str, str]:
 
     def surprise(stem: str) -> float:
         t, n = used[stem], innocent[stem]
-        if t <= 2 * share * (t + n):
-            return 0.0
+        if t * (1 - share) <= 3 * n * share:
+            return 0.0  # less than three times as frequent as in other texts
         return t * log(t / (t + n) / share) + (n * log(n / (t + n) / (1 - share)) if n else 0.0)
 
     stems: dict[str, str] = {}
