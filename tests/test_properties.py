@@ -91,3 +91,34 @@ def test_single_monday_equals_full_year(spark):
         want = full.where(F.col("observation_date") == F.lit(day)).collect()
         got = activity_scores(events, tiers, DEFAULT, WeeklyCalendar(day, day)).collect()
         assert_same_rows(got, want)
+
+
+def test_observation_days_may_fall_on_any_weekday(spark):
+    """A Wednesday's scores equal those of a one-day calendar, and miss no customer with events."""
+    from cadence.operators.scoring import WeeklyCalendar
+
+    events, tiers = _inputs(spark, "sf0.01")
+    day = dt.date(2024, 7, 3)
+    one = activity_scores(events, tiers, DEFAULT, WeeklyCalendar(day, day))
+    weeks = WeeklyCalendar(day - dt.timedelta(days=14), day + dt.timedelta(days=14))
+    several = activity_scores(events, tiers, DEFAULT, weeks)
+    assert_same_rows(several.where(F.col("observation_date") == F.lit(day)).collect(), one.collect())
+    start = dt.datetime(2024, 7, 3, tzinfo=dt.timezone.utc) - dt.timedelta(days=90)
+    inside = (F.col("tst") >= F.lit(start)) & (F.col("tst") <= F.lit(start + dt.timedelta(days=90)))
+    assert one.count() == events.where(F.col("cluid").isNotNull() & inside).select("cluid").distinct().count()
+
+
+def test_one_slice_of_several_thousand_events(spark):
+    """A made-up customer's busy day folds to the same score as a plain loop over its events."""
+    start = dt.datetime(2024, 3, 4, 1, tzinfo=dt.timezone.utc)
+    _, tiers = _inputs(spark, "sf0.001")
+    names = [r.se_action for r in tiers.orderBy("se_action").limit(5).collect()]
+    rows = [(i, "busy", start + dt.timedelta(seconds=11 * i), "x", names[i % 5]) for i in range(5000)]
+    events = spark.createDataFrame(rows, "event_id long, cluid string, tst timestamp, event_type string, se_action string")
+    from cadence.operators.deltas import event_deltas
+
+    score = 0.0
+    for r in event_deltas(events, tiers, DEFAULT).orderBy("tst").collect():
+        score = min(50.0, max(-50.0, score + r.delta))
+    got = activity_scores(events, tiers, DEFAULT).where("observation_date = '2024-03-11'").first().score
+    assert abs(got - score) < 1e-9

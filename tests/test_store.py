@@ -70,3 +70,33 @@ def test_rescore_leaves_stored_table_equal_to_full_rescoring(spark):
     want = activity_scores(merged, signal_tiers(spark, root), DEFAULT).collect()
     got = store.read("rescored_activity_scores").select("cluid", "observation_date", "score").collect()
     assert_same_rows(got, want)
+
+
+def test_deleted_rows_stay_deleted(spark):
+    """Dropped partitions and tables do not come back when the table is registered again."""
+    store, table = _store(spark), "scores"
+    rows = [("a", 1.0, dt.date(2024, 1, 1)), ("b", 2.0, dt.date(2024, 1, 8))]
+    df = spark.createDataFrame(rows, "cluid string, score double, observation_date date")
+    stored.publish_partitions(store, df, table)
+    store.drop_partition(table, "observation_date", "DATE'2024-01-08'")
+    spark.sql(f"DROP TABLE {store.name(table)}")
+    store.ensure_partitioned(table, stored.SCORE_SCHEMA_DDL, "observation_date")
+    assert [r.cluid for r in store.read(table).collect()] == ["a"]
+    store.drop_tables([table])
+    store.ensure_partitioned(table, stored.SCORE_SCHEMA_DDL, "observation_date")
+    assert store.read(table).count() == 0
+
+
+def test_weekly_run_without_scores_empties_its_date(spark, tmp_path):
+    store, day, root = _store(spark), dt.date(2024, 12, 30), table_root("sf0.001")
+    assert stored.weekly_score_run(spark, root, day, store).count() > 0
+    for name in ("app_events", "signal_tiers"):
+        spark.read.parquet(f"{root}/{name}.parquet").where("false").write.parquet(f"{tmp_path}/{name}.parquet")
+    assert stored.weekly_score_run(spark, str(tmp_path), day, store).count() == 0
+    assert store.read("weekly_activity_scores").count() == 0
+
+
+def test_other_storage_format(spark):
+    store = _store(spark)
+    df = spark.createDataFrame([("a", 1)], "k string, n int")
+    assert store.replace(df, "as_orc", format="orc").collect() == df.collect()
