@@ -75,7 +75,7 @@ class ItemIndex:
                 continue
             hashes = _hashes(_word_hashes(words, len(words)))
             signature = (hashes[:, None] * _MULTIPLIERS).min(0)
-            rows.setdefault(max(3, int(len(hashes) - 1).bit_length()), []).append((len(ids), signature))
+            rows.setdefault(max(1, int(len(hashes) - 1).bit_length()), []).append((len(ids), signature))
             ids.append(item_id)
             sets.append(shingles(words))
         classes = {}
@@ -172,5 +172,11 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
-    return docs.join(find_benchmark_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Texts are told apart by a hash of their own, so missing and repeated ids do no harm.
+    """
+    text_hash = F.xxhash64("text")
+    leaks = find_benchmark_items(docs.select(text_hash.alias("doc_id"), "text"), items)
+    leaked = leaks.select(F.col("doc_id").alias("_text_hash")).distinct()
+    return docs.withColumn("_text_hash", text_hash).join(leaked, "_text_hash", "left_anti").drop("_text_hash")

@@ -9,8 +9,10 @@ each combination of votes means personal data, and a classifier trained on that
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -195,10 +197,13 @@ def fit_span_classifier(docs: DataFrame) -> Models:
 
 
 def _apart(spans: Iterable[Span], certain: list[Span]) -> list[Span]:
-    """The spans that touch none of the certain ones, nor each other."""
+    """The spans that touch none of the certain ones (sorted by start), nor each other."""
+    starts = [span.start for span in certain]
+    reach = list(accumulate((span.end for span in certain), max))
     kept: list[Span] = []
-    for span in spans:
-        if not any(span.start < other.end and other.start < span.end for other in (*certain, *kept[-1:])):
+    for span in sorted(spans):
+        before = bisect_left(starts, span.end)
+        if not (before and reach[before - 1] > span.start) and not (kept and kept[-1].end > span.start):
             kept.append(span)
     return kept
 

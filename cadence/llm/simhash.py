@@ -178,17 +178,50 @@ def _edges(found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
+def fingerprint_groups(marked: DataFrame, radius: int) -> DataFrame:
+    """(fingerprint, first_id, group) of every distinct fingerprint; linked ones share their group.
+
+    `marked` has doc_id and fingerprint, and `first_id` is the smallest doc_id with that fingerprint.
+    Equal fingerprints are folded into one before the search, so groups of copies cost nothing there.
+    """
+    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    links = link_fingerprints(prints.select(F.col("fingerprint").alias("id"), "fingerprint"), radius)
+    linked = connected_components(links).select(F.col("id").alias("fingerprint"), "component")
+    group = F.coalesce("component", "fingerprint").alias("group")
+    return prints.join(linked, "fingerprint", "left").select("fingerprint", "first_id", group)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
     Documents whose fingerprints differ in at most `radius` bits are linked; component_id is the
-    smallest doc_id that links reach, the document's own included. Null and empty texts have the
-    fingerprint 0 and are linked like others. Equal fingerprints are folded into one before the search,
-    so groups of copies cost nothing there. Only doc_id and text are read.
+    smallest doc_id that links reach, the document's own included, and null where none of them has an
+    id. Null and empty texts have the fingerprint 0 and are linked like others. Only doc_id and text
+    are read.
     """
     shared_dir(docs.sparkSession)
     marked = with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint").checkpoint()
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).where(F.col("id").isNotNull()).checkpoint()
-    components = connected_components(link_fingerprints(prints, radius))
-    named = prints.join(components, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    groups = fingerprint_groups(marked, radius)
+    smallest = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
+    named = groups.join(smallest, "group").select("fingerprint", "component_id")
+    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns.
+
+    The document with the smallest doc_id stays. Documents without an id are grouped like others and
+    stay only where no other of the group has one. Of repeated rows one stays.
+    """
+    shared_dir(docs.sparkSession)
+    marked = with_fingerprint(docs, shingle_words, "_fingerprint")
+    prints = marked.select("doc_id", F.col("_fingerprint").alias("fingerprint")).checkpoint()
+    order = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
+    chosen = (
+        fingerprint_groups(prints, radius)
+        .groupBy("group")
+        .agg(F.min_by(F.struct("first_id", "fingerprint"), order).alias("_chosen"))
+        .select("_chosen.*")
+    )
+    here = (marked["_fingerprint"] == chosen["fingerprint"]) & marked["doc_id"].eqNullSafe(chosen["first_id"])
+    return marked.join(chosen, here, "left_semi").dropDuplicates(["_fingerprint"]).drop("_fingerprint")

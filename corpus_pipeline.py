@@ -21,7 +21,7 @@ from cadence.llm.packing import pack_documents
 from cadence.llm.personal_data import fit_span_classifier, redact
 from cadence.llm.quality import fit_quality, with_quality
 from cadence.llm.queries import tokenizer_path
-from cadence.llm.simhash import near_duplicates
+from cadence.llm.simhash import without_near_duplicates
 from cadence.session import shared_dir
 from cadence.sources.tables import read_table
 
@@ -34,9 +34,7 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_root: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(first.distinct(), "doc_id", "left_semi").select(docs.columns)
+    return without_near_duplicates(docs, shingle_words=3, radius=3).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, url_filter
-from cadence.llm.decontamination import find_benchmark_items, shingles, words_of
+from cadence.llm.decontamination import find_benchmark_items, shingles, without_benchmark_items, words_of
 from cadence.llm.licences import scan_licences
 from cadence.llm.personal_data import fit_span_classifier, redact, strict_spans, with_personal_data
 from cadence.llm.queries import BLOCKED_WORDS, URL_RULES
@@ -48,11 +48,13 @@ def test_urls_are_judged_by_rule_or_list(spark, monkeypatch):
 
 def test_benchmark_items_inside_documents(spark, monkeypatch):
     items = {i: prose(500 + i, 12 + 9 * i) for i in range(12)} | {90: None, 91: "too short", 92: ""}
+    items |= {20 + n: " ".join(prose(600 + n, 12).split()[: 5 + n]) for n in range(5)}
     changed = items[9].split()
     changed[40] = "other"
     texts = [*ODD_TEXTS, *(prose(i, 3000 + i) for i in range(3))]
     texts += [f"{prose(50 + i, 700 * i + 3)}\n{items[i].upper()} {prose(70 + i, 900)}" for i in range(12)]
     texts += [" ".join([prose(33, 400), *changed, prose(34, 400)]), items[3] + " " + items[4], items[5], items[5]]
+    texts += [f"{prose(80 + i, 400 + i)} {items[20 + i % 5]} {prose(120 + i, 300)}" for i in range(40)]
     wanted = {
         (d, i)
         for d, text in enumerate(texts)
@@ -66,6 +68,9 @@ def test_benchmark_items_inside_documents(spark, monkeypatch):
         got = find_benchmark_items(docs, bench).collect()
         assert {(r.doc_id, r.item_id) for r in got} == wanted and len(got) == len(wanted) >= 17
     assert find_benchmark_items(docs, bench.limit(0)).count() == 0
+    clean = {t for d, t in enumerate(texts) if d not in {d for d, _ in wanted}}
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert {r.text for r in without_benchmark_items(unnamed, bench).collect()} == clean
 
 
 def test_licence_sentences_in_order(spark):

@@ -4,7 +4,7 @@ from itertools import combinations
 import xxhash
 
 from cadence.llm.components import connected_components
-from cadence.llm.simhash import covering_masks, fingerprint, link_fingerprints, near_duplicates
+from cadence.llm.simhash import covering_masks, fingerprint, link_fingerprints, near_duplicates, without_near_duplicates
 from corpus import ODD_TEXTS, prose
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -77,3 +77,14 @@ def test_groups_of_copies_near_copies_and_odd_texts(spark):
     assert {k: r.fingerprint % 2**64 for k, r in got.items()} == prints
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    a, b, c = (prose(seed, 300) for seed in (21, 22, 23))
+    rows = [(5, a), (5, a), (5, b), (3, b + " end"), (None, a), (None, c), (None, c + " end"), (9, None), (8, ""), (7, "word")]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, fingerprint string")
+    kept = without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert got in (sorted([(5, a), (3, b + " end"), (None, t), (8, ""), (7, "word")], key=str) for t in (c, c + " end"))
+    assert without_near_duplicates(docs.limit(0)).count() == 0
