@@ -214,14 +214,15 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int
     stay only where no other of the group has one. Of repeated rows one stays.
     """
     shared_dir(docs.sparkSession)
-    marked = with_fingerprint(docs, shingle_words, "_fingerprint")
-    prints = marked.select("doc_id", F.col("_fingerprint").alias("fingerprint")).checkpoint()
-    order = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    marked = with_fingerprint(texts, shingle_words).select("doc_id", "text_hash", "fingerprint").checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
     chosen = (
-        fingerprint_groups(prints, radius)
+        marked.join(fingerprint_groups(marked, radius), "fingerprint")
         .groupBy("group")
-        .agg(F.min_by(F.struct("first_id", "fingerprint"), order).alias("_chosen"))
-        .select("_chosen.*")
+        .agg(first.alias("first"))
+        .select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_hash").alias("chosen_hash"))
     )
-    here = (marked["_fingerprint"] == chosen["fingerprint"]) & marked["doc_id"].eqNullSafe(chosen["first_id"])
-    return marked.join(chosen, here, "left_semi").dropDuplicates(["_fingerprint"]).drop("_fingerprint")
+    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
+    here = (hashed["_text_hash"] == chosen["chosen_hash"]) & hashed["doc_id"].eqNullSafe(chosen["chosen_id"])
+    return hashed.join(chosen, here, "left_semi").dropDuplicates(["_text_hash"]).drop("_text_hash")
