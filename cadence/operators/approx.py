@@ -11,7 +11,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.timecols import day_number_long, micros
@@ -62,12 +64,22 @@ def approx_score_quantiles(scores: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_actions(events: DataFrame, k: int = 20) -> DataFrame:
-    """The k most frequent non-NULL actions with their counts."""
-    return (
-        events.where(F.col("se_action").isNotNull())
-        .groupBy("se_action")
+def approx_top_actions(events: DataFrame, k: int = 20, share: float = 0.02) -> DataFrame:
+    """The k most frequent non-NULL actions with their counts, and all others above `share` of the rows.
+
+    Fewer than 1 / share actions can be above it, so only that many are ranked.
+    """
+    named = events.where(F.col("se_action").isNotNull())
+    order = [F.desc("approx_count"), F.asc("se_action")]
+    leading = (
+        named.groupBy("se_action")
         .agg(F.count(F.lit(1)).alias("approx_count"))
-        .orderBy(F.desc("approx_count"), F.asc("se_action"))
-        .limit(k)
+        .orderBy(*order)
+        .limit(max(k, ceil(1 / share)))
+    )
+    frequent = F.col("approx_count") > F.lit(share * named.count())
+    return (
+        leading.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+        .where((F.col("place") <= k) | frequent)
+        .drop("place")
     )

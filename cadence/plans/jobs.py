@@ -405,7 +405,7 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_actions(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 most frequent actions with their counts."""
+    """The 20 most frequent actions, and any others above 2% of the rows, with their counts."""
     return approx.approx_top_actions(_events(spark, root))
 
 

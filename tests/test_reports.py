@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT
+from cadence.operators import approx
 from cadence.plans import jobs
 from compare import duck, table_root
 
@@ -152,6 +153,15 @@ def test_approx_top_actions_bounds(spark):
     assert all(c <= smallest + 0.001 * n for a, c in exact.items() if a not in got)
 
 
+def test_every_frequent_action_is_returned(spark):
+    counts = {f"often_{i:02}": 30 + i for i in range(25)} | {f"rare_{i}": 2 for i in range(9)} | {None: 500}
+    rows = [(action,) for action, n in counts.items() for _ in range(n)]
+    events = spark.createDataFrame(rows, "se_action string")
+    got = {r.se_action: r.approx_count for r in approx.approx_top_actions(events).collect()}
+    assert got == {a: n for a, n in counts.items() if a and a.startswith("often")}
+    assert approx.approx_top_actions(events.limit(0)).count() == 0
+
+
 def test_weighted_category_assign_repeatable_and_fitting(spark):
     root = table_root("sf0.01")
     first = jobs.weighted_category_assign(spark, root, seed=7)
