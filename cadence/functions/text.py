@@ -30,8 +30,11 @@ def deletion_variants(s: Column, k: int) -> Column:
 def edit_candidates(left: DataFrame, right: DataFrame, a: str, b: str, k: int) -> DataFrame:
     """Distinct (a, b) pairs that may lie within k edits: they share a deletion variant.
 
-    Every pair within k Levenshtein edits is returned; the caller checks the exact distance.
+    Every pair within k Levenshtein edits is returned; the caller checks the exact distance. Strings
+    of `left` more than k longer than all of `right` are set aside first, as the number of variants
+    grows with a power of the length.
     """
-    lv = left.select(a, F.explode(deletion_variants(F.col(a), k)).alias("_v"))
+    longest = right.agg(F.max(F.length(b))).first()[0] or 0
+    lv = left.where(F.length(a) <= longest + k).select(a, F.explode(deletion_variants(F.col(a), k)).alias("_v"))
     rv = right.select(b, F.explode(deletion_variants(F.col(b), k)).alias("_v"))
     return lv.join(rv, "_v").select(a, b).distinct()

@@ -103,26 +103,26 @@ def event_summary(events: DataFrame) -> DataFrame:
     value go to the smallest text. The tst row also carries the first and last event time.
     """
     columns = ["cluid", "tst", "event_type", "se_action"]
-    as_text = events.select(
-        F.col("cluid").alias("cluid"),
-        F.date_format(F.col("tst"), TIMESTAMP_TEXT_FORMAT).alias("tst"),
-        F.col("event_type").alias("event_type"),
-        F.col("se_action").alias("se_action"),
-    )
-    long = as_text.unpivot([], columns, "column_name", "value").where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    per_column = counts.groupBy("column_name").agg(
+    n = F.count(F.lit(1)).alias("n")
+    found = [
         F.sum("n").alias("n_values"),
         F.count(F.lit(1)).alias("n_unique"),
         F.min_by(F.struct("value", "n"), F.struct(-F.col("n"), F.col("value"))).alias("top"),
-    )
-    span = events.agg(F.min("tst").alias("first_tst"), F.max("tst").alias("last_tst")).withColumn(
-        "column_name", F.lit("tst")
-    )
+    ]
+    texts = [c for c in columns if c != "tst"]
+    long = events.select(*texts).unpivot([], texts, "column_name", "value").where(F.col("value").isNotNull())
+    of_texts = long.groupBy("column_name", "value").agg(n).groupBy("column_name").agg(*found)
+    # Times sort like their text, so they are counted as they are and only the winner is written out.
+    times = events.where(F.col("tst").isNotNull()).groupBy(F.col("tst").alias("value")).agg(n)
+    of_times = (
+        times.groupBy(F.lit("tst").alias("column_name"))
+        .agg(*found, F.min("value").alias("first_tst"), F.max("value").alias("last_tst"))
+        .withColumn("top", F.struct(F.date_format("top.value", TIMESTAMP_TEXT_FORMAT).alias("value"), "top.n"))
+    )
+    per_column = of_texts.unionByName(of_times, allowMissingColumns=True)
     names = events.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     return (
         names.join(per_column, "column_name", "left")
-        .join(span, "column_name", "left")
         .select(
             "column_name",
             F.coalesce(F.col("n_values"), F.lit(0)).cast("bigint").alias("n_values"),

@@ -37,6 +37,31 @@ def observation_grid(events: DataFrame, calendar: WeeklyCalendar = MONDAYS_2024)
     return events.select("cluid").distinct().select("cluid", F.explode(days).alias("observation_date"))
 
 
+def _days_holding(tst: F.Column, cfg: ScoringConfig, calendar: WeeklyCalendar) -> F.Column:
+    """The observation days whose lookback window holds a time."""
+    t = micros(tst)
+    day = day_number_long(t)
+    midnight = t == day * F.lit(MICROS_PER_DAY)
+    return covering_observation_days(day, midnight, calendar.first_day, calendar.last_day, cfg.lookback_days)
+
+
+def stage_row_counts(events: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar = MONDAYS_2024) -> DataFrame:
+    """How many rows the feature, observation and observation-event stages have for a log.
+
+    The stages themselves are not computed: every event has one feature row, every customer (NULL
+    included) one observation per day of the calendar, and every event one row per window it lies in.
+    """
+    cluid, tst = F.col("cluid"), F.col("tst")
+    windows = F.when(cluid.isNotNull() & tst.isNotNull(), F.size(_days_holding(tst, cfg, calendar))).otherwise(0)
+    customers = F.count_distinct(cluid) + F.coalesce(F.max(cluid.isNull().cast("int")), F.lit(0))
+    totals = events.agg(
+        F.count(F.lit(1)).alias("features"),
+        (customers * len(calendar.dates())).cast("bigint").alias("observations"),
+        F.coalesce(F.sum(windows), F.lit(0)).cast("bigint").alias("observation_events"),
+    )
+    return totals.unpivot([], totals.columns, "stage", "n_rows")
+
+
 def observation_events(features: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar = MONDAYS_2024) -> DataFrame:
     """Each observation with every feature row of its customer in its lookback window.
 
@@ -44,13 +69,9 @@ def observation_events(features: DataFrame, cfg: ScoringConfig, calendar: Weekly
     days whose window holds it, with no join against the grid. NULL customers and times
     match nothing.
     """
-    t = micros(F.col("tst"))
-    day = day_number_long(t)
-    midnight = t == day * F.lit(MICROS_PER_DAY)
-    covering = covering_observation_days(day, midnight, calendar.first_day, calendar.last_day, cfg.lookback_days)
     return features.where(F.col("cluid").isNotNull() & F.col("tst").isNotNull()).select(
         "cluid",
-        F.explode(covering).alias("obs_day"),
+        F.explode(_days_holding(F.col("tst"), cfg, calendar)).alias("obs_day"),
         "event_id",
         "tst",
         "event_type",

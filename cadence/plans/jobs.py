@@ -248,19 +248,7 @@ def requested_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the feature, observation and observation-event stages."""
-    events = _events(spark, root)
-    feats = features_op.event_features(events, DEFAULT)
-    grid = reports.observation_grid(events)
-    obs = reports.observation_events(feats, DEFAULT)
-    counts = [
-        feats.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("stage", F.lit("features")),
-        grid.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("stage", F.lit("observations")),
-        obs.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("stage", F.lit("observation_events")),
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.select("stage", "n_rows")
+    return reports.stage_row_counts(_events(spark, root), DEFAULT)
 
 
 def feature_timeline(spark: SparkSession, root: str) -> DataFrame:

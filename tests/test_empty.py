@@ -20,6 +20,7 @@ def test_empty_log(spark):
     assert reports.observations_without_events(events, DEFAULT).count() == 0
     assert profiling.event_totals(events).first().n_events == 0
     assert [r.n_values for r in profiling.event_summary(events).collect()] == [0, 0, 0, 0]
+    assert [r.n_rows for r in reports.stage_row_counts(events, DEFAULT).collect()] == [0, 0, 0]
     assert profiling.weekly_active_customers(events, reports.MONDAYS_2024).count() == 53
     assert all(r.n_rows == 0 for r in quality.event_quality_report(events).collect())
     assert approx.approx_top_actions(events).count() == 0

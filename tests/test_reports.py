@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT
+from cadence.functions.text import edit_candidates
 from cadence.operators import approx
 from cadence.plans import jobs
 from compare import duck, table_root
@@ -199,3 +200,12 @@ def test_ordered_outputs(spark):
     assert daily[0] is None and daily[1:] == sorted(daily[1:])
     counts = [r.n_events for r in jobs.events_by_action(spark, root).collect()]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_edit_candidates_set_very_long_names_aside(spark):
+    names = ["card_opened", "card_opend", "card_openedxy", "card_openedxyz", "x" * 5000, ""]
+    left = spark.createDataFrame([(n,) for n in names], "a string")
+    right = spark.createDataFrame([("card_opened",), (None,)], "b string")
+    got = {r.a for r in edit_candidates(left, right, "a", "b", 2).collect()}
+    assert got == {"card_opened", "card_opend", "card_openedxy"}
+    assert edit_candidates(left, right.limit(0), "a", "b", 2).count() == 0
