@@ -1,9 +1,9 @@
 """Licence notices found by recognising their sentences.
 
-Texts are cut into sentences, each sentence is normalised (letters and digits only, lower case) and
-looked up among known licence sentences. What remains of a document is a short sequence of sentence
-identifiers, which ordered rules then read: a rule names the identifiers that must follow each other,
-with at most a few unknown sentences between them.
+Known licence sentences are searched for by their words alone, so case, punctuation, line breaks and
+comment marks at the start of a line make no difference. What remains of a document is a short sequence
+of sentence identifiers, which ordered rules then read: a rule names the identifiers that must follow
+each other, with at most a few unknown sentences between them.
 """
 
 from __future__ import annotations
@@ -77,8 +77,12 @@ class Rule(NamedTuple):
 #: Tried in this order at every place; the first that fits wins, so longer readings come first.
 RULES = (
     Rule("MIT", ("mit-ref", "mit-grant", "mit-notice")),
+    Rule("MIT", ("mit-ref", "reserved", "mit-grant", "mit-notice")),
+    Rule("MIT", ("reserved", "mit-grant", "mit-notice")),
     Rule("MIT", ("mit-grant", "mit-notice")),
     Rule("MIT", ("mit-ref",)),
+    Rule("BSD", ("reserved", "bsd-grant", "bsd-source", "bsd-binary")),
+    Rule("BSD", ("reserved", "bsd-grant", "bsd-source")),
     Rule("BSD", ("bsd-grant", "bsd-source", "bsd-binary")),
     Rule("BSD", ("bsd-grant", "bsd-source")),
     Rule("BSD", ("bsd-ref",)),
@@ -96,31 +100,69 @@ RULES = (
 #: Unknown sentences allowed between two sentences of a rule.
 MAX_GAP = 2
 
-_SENTENCE_END = re.compile(r"[.;:!?](?=\W*\s)|\n")
-_NOT_WORD = re.compile(r"[\W_]+")
-
 COLUMNS = "doc_id bigint, licence string, sentences array<string>, start int, end int, notice string"
 
+#: What may stand between two words of a sentence: no full stop and no blank line, but a line break
+#: with the comment marks or indentation that the next line begins with.
+_INSIDE = r"(?:\n(?!\s*\n)(?:[^\w\n]|_)*+|(?![.;:!?]\s)[^\w\n]|_)++"
+#: The rest of a sentence after its last word. A line may also end without a full stop.
+_END = r"(?:[^\w.;:!?\n]|_)*+(?:\n|[.;:!?](?=(?:[^\w\s]|_)*+\s)|[\W_]*+\Z)"
+_BETWEEN_WORDS = re.compile(r"[\W_]++")
+_LINE_OR_SENTENCE_END = re.compile(r"\n|[.;:!?](?:[^\w\s]|_)*+\s")
+_PARAGRAPH_OR_SENTENCE_END = re.compile(r"\n\s*\n|[.;:!?](?:[^\w\s]|_)*+\s")
+
+
+def _pattern(sentence: str) -> str:
+    """The words of a sentence, whatever punctuation, symbols and single line breaks separate them."""
+    return _INSIDE.join(re.findall(r"[^\W_]+", sentence))
 
-def normalise(sentence: str) -> str:
-    """Lower-case words with single blanks; punctuation and symbols go."""
-    return _NOT_WORD.sub(" ", sentence).strip().lower()
+
+_KEYS = list(SENTENCES)
+#: A group for each identifier, in the order of _KEYS.
+_KNOWN = re.compile(
+    rf"(?<![^\W_])(?:{'|'.join(f'({"|".join(map(_pattern, texts))})' for texts in SENTENCES.values())}){_END}",
+    re.IGNORECASE,
+)
+#: Every known sentence has one of these; texts without them are not searched.
+_MARKS = ("licen", "reserved", "permi", "redistribution", "software", "cc0")
 
 
-KNOWN = {normalise(text): key for key, texts in SENTENCES.items() for text in texts}
-#: Words at least one of which every known sentence starts with; the rest is not normalised.
-_OPENERS = re.compile("|".join(sorted({text.split()[0] for text in KNOWN})), re.IGNORECASE)
-_LONGEST = 2 * max(map(len, KNOWN))
+def _begins(text: str, start: int) -> bool:
+    """Whether a line or a sentence begins with the word at `start`."""
+    before = start
+    while before and not text[before - 1].isalnum():
+        before -= 1
+    return not before or bool(_LINE_OR_SENTENCE_END.search(text, before, start))
+
+
+def _unknown_sentences(text: str, start: int, end: int) -> int:
+    """Sentences between two known ones; counting stops once there are more than MAX_GAP."""
+    count, at, fresh = 0, start, True
+    for gap in _BETWEEN_WORDS.finditer(text, start, end):
+        count += fresh and gap.start() > at
+        if count > MAX_GAP:
+            break
+        fresh = gap.start() == start or bool(_PARAGRAPH_OR_SENTENCE_END.search(gap[0]))
+        at = gap.end()
+    return count
 
 
 def known_sentences(text: str) -> Iterator[tuple[int, str, int, int]]:
-    """(number of the sentence, identifier, start, end) of each known sentence of a whole text."""
-    start = 0
-    for number, end in enumerate([*(m.end() for m in _SENTENCE_END.finditer(text)), len(text)]):
-        first = _OPENERS.search(text, start, end) if end - start < _LONGEST else None
-        if first and (key := KNOWN.get(normalise(text[start:end]))):
-            yield number, key, first.start(), end
-        start = end
+    """(number of the sentence, identifier, start, end) of each known sentence of a whole text.
+
+    Unknown sentences count in the numbers as far as rules need it.
+    """
+    lower = text.lower()
+    if not any(mark in lower for mark in _MARKS):
+        return
+    number = at = last = 0
+    while found := _KNOWN.search(text, at):
+        if not _begins(text, found.start()):
+            at = found.start() + 1
+            continue
+        number += 1 + _unknown_sentences(text, last, found.start())
+        at = last = found.end()
+        yield number, _KEYS[found.lastindex - 1], found.start(), last
 
 
 def licence_notices(text: str | None) -> list[tuple[Rule, int, int]]:

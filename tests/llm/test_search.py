@@ -1,13 +1,14 @@
 """URL filter, benchmark search, licences and personal data against plain versions."""
 
 import re
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, url_filter
 from cadence.llm.decontamination import find_benchmark_items, shingles, without_benchmark_items, words_of
-from cadence.llm.licences import scan_licences
+from cadence.llm.licences import SENTENCES, licence_notices, scan_licences
 from cadence.llm.personal_data import fit_span_classifier, redact, strict_spans, with_personal_data
 from cadence.llm.queries import BLOCKED_WORDS, URL_RULES
 from corpus import ODD_TEXTS, prose
@@ -87,6 +88,24 @@ def test_licence_sentences_in_order(spark):
     assert texts[0][got[0].start : got[0].end] == got[0].notice == "Released under the MIT License."
 
 
+def test_licence_sentences_wrapped_over_lines():
+    def full(*keys):
+        return [f"{SENTENCES[key][0]}." for key in keys]
+
+    # The holder is made up for the test.
+    owner = "Copyright (c) 2024, Example Holder"
+    mit = ["MIT License", owner, *full("mit-grant", "mit-notice")]
+    bsd = [owner + "\nAll rights reserved.", *full("bsd-grant"), *(f"{i}. {t}" for i, t in enumerate(full("bsd-source", "bsd-binary"), 1))]
+    gpl = [" ".join(full("gpl-free", "gpl-3-terms")).replace("software.", "software:")]
+    for licence, paragraphs, count in (("MIT", mit, 3), ("BSD", bsd, 4), ("GPL-3.0", gpl, 2)):
+        for width in (40, 72, 80):
+            for mark in ("", "# ", " * ", "// ", ";; "):
+                lines = [line for p in paragraphs for part in p.split("\n") for line in [*textwrap.wrap(part, width), ""]]
+                text = f"{prose(1, 30)}\n\n" + "\n".join(mark + line for line in lines) + f"\n{prose(2, 30)}"
+                assert [(r.licence, len(r.sentences)) for r, _, _ in licence_notices(text)] == [(licence, count)]
+    assert not licence_notices("Released under the. MIT License of old") + licence_notices("All rights\n\nreserved")
+
+
 #: The strict patterns, written plainly.
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
