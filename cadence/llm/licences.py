@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences of public licences and notices. {name} parts match up to eight words.
+#: Known sentences of public licences and notices. {name} parts match one to eight words.
 SENTENCES = {
     "mit-ref": ["Released under the MIT License", "Licensed under the MIT License", "MIT License"],
     "mit-grant": [
@@ -58,13 +58,19 @@ SENTENCES = {
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
         "following disclaimer in the documentation and/or other materials provided with the distribution"
     ],
+    "bsd-name": [
+        "Neither the name of {holder} nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission"
+    ],
     "bsd-ref": ["Released under the BSD License", "Licensed under the BSD License"],
-    "cc-by-ref": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0"],
-    "cc-by-sa-ref": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0"],
-    "cc-by-nc-ref": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
+    "cc-by-ref": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0", "This work by {author} is licensed under CC BY 4.0"],
+    "cc-by-sa-ref": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0", "This work by {author} is licensed under CC BY-SA 4.0"],
+    "cc-by-nc-ref": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0", "This work by {author} is licensed under CC BY-NC 4.0"],
     "cc0-ref": ["Released under CC0 1.0", "Dedicated to the public domain under CC0 1.0"],
-    "reserved": ["All rights reserved"],
+    "reserved": ["All rights reserved", "All rights reserved by {holder}"],
 }
+#: What a reference to a licence, or "All rights reserved", may follow in the same sentence.
+OWNERS = ("Copyright {year and holder}", "(c) {year and holder}", "© {year and holder}")
 
 
 class Rule(NamedTuple):
@@ -81,8 +87,10 @@ RULES = (
     Rule("MIT", ("reserved", "mit-grant", "mit-notice")),
     Rule("MIT", ("mit-grant", "mit-notice")),
     Rule("MIT", ("mit-ref",)),
+    Rule("BSD", ("reserved", "bsd-grant", "bsd-source", "bsd-binary", "bsd-name")),
     Rule("BSD", ("reserved", "bsd-grant", "bsd-source", "bsd-binary")),
     Rule("BSD", ("reserved", "bsd-grant", "bsd-source")),
+    Rule("BSD", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name")),
     Rule("BSD", ("bsd-grant", "bsd-source", "bsd-binary")),
     Rule("BSD", ("bsd-grant", "bsd-source")),
     Rule("BSD", ("bsd-ref",)),
@@ -102,9 +110,9 @@ MAX_GAP = 2
 
 COLUMNS = "doc_id bigint, licence string, sentences array<string>, start int, end int, notice string"
 
-#: What may stand between two words of a sentence: no full stop and no blank line, but a line break
-#: with the comment marks or indentation that the next line begins with.
-_INSIDE = r"(?:\n(?!\s*\n)(?:[^\w\n]|_)*+|(?![.;:!?]\s)[^\w\n]|_)++"
+#: What may stand between two words of a sentence: no blank line and no full stop except after an
+#: initial, but a line break with the comment marks or indentation that the next line begins with.
+_INSIDE = r"(?:\n(?!\s*\n)(?:[^\w\n]|_)*+|(?!(?<![\W_][^\W_])[.;:!?]\s)[^\w\n]|_)++"
 #: The rest of a sentence after its last word. A line may also end without a full stop.
 _END = r"(?:[^\w.;:!?\n]|_)*+(?:\n|[.;:!?](?=(?:[^\w\s]|_)*+\s)|[\W_]*+\Z)"
 _BETWEEN_WORDS = re.compile(r"[\W_]++")
@@ -114,15 +122,20 @@ _PARAGRAPH_OR_SENTENCE_END = re.compile(r"\n\s*\n|[.;:!?](?:[^\w\s]|_)*+\s")
 
 def _pattern(sentence: str) -> str:
     """The words of a sentence, whatever punctuation, symbols and single line breaks separate them."""
-    return _INSIDE.join(re.findall(r"[^\W_]+", sentence))
+    some_words = rf"[^\W_]++(?:{_INSIDE}[^\W_]++){{0,7}}?"
+    parts = re.findall(r"\{[^}]*\}|©|\(c\)|[^\W_]+", sentence)
+    return _INSIDE.join(some_words if part[0] == "{" else re.escape(part) for part in parts)
+
+
+def _group(key: str) -> str:
+    """A group that matches every wording of a known sentence."""
+    owned = rf"(?:(?:{'|'.join(map(_pattern, OWNERS))}){_INSIDE})?" if key.endswith(("-ref", "reserved")) else ""
+    return f"({owned}(?:{'|'.join(map(_pattern, SENTENCES[key]))}))"
 
 
 _KEYS = list(SENTENCES)
 #: A group for each identifier, in the order of _KEYS.
-_KNOWN = re.compile(
-    rf"(?<![^\W_])(?:{'|'.join(f'({"|".join(map(_pattern, texts))})' for texts in SENTENCES.values())}){_END}",
-    re.IGNORECASE,
-)
+_KNOWN = re.compile(rf"(?<![^\W_])(?:{'|'.join(map(_group, _KEYS))}){_END}", re.IGNORECASE)
 #: Every known sentence has one of these; texts without them are not searched.
 _MARKS = ("licen", "reserved", "permi", "redistribution", "software", "cc0")
 

@@ -106,6 +106,24 @@ def test_licence_sentences_wrapped_over_lines():
     assert not licence_notices("Released under the. MIT License of old") + licence_notices("All rights\n\nreserved")
 
 
+def test_licence_sentences_with_year_and_holder():
+    # Holders and authors are made up for the test.
+    notices = {
+        "Copyright 2024 Acme, all rights reserved": "all-rights-reserved",
+        "Copyright (c) 2019-2024 by the Example Holders\nAll rights reserved.": "all-rights-reserved",
+        "© 2024 Acme Inc., all rights reserved.": "all-rights-reserved",
+        "(C) Acme - Licensed under the MIT License.": "MIT",
+        "All rights reserved by Acme.": "all-rights-reserved",
+        "This work by A. Writer is licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    }
+    for notice, licence in notices.items():
+        text = f"{prose(1, 30)}\n{notice}\n\n{prose(2, 30)}"
+        assert [(r.licence, text[a:b].strip()) for r, a, b in licence_notices(text)] == [(licence, notice)]
+    assert not licence_notices("Copyright one two three four five six seven eight nine all rights reserved")
+    bsd = ". ".join(SENTENCES[key][0] for key in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-name"))
+    assert licence_notices(bsd.format(holder="Acme"))[0][0].sentences[-1] == "bsd-name"
+
+
 #: The strict patterns, written plainly.
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
