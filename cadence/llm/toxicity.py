@@ -4,7 +4,8 @@ A lexicon maps words to symbols (insult, suspect, threat, target, negation, repo
 transducers then pass over a clause's symbols and are composed into one table: the first marks
 what follows a negation, the second what follows a verb of speech, the third what is aimed at
 somebody. The composed output says how each insult, suspect word or threat is meant, and every such reading has
-a weight learned from labelled texts. Words alone score nothing: only matched clauses do.
+a weight learned from labelled texts. An insult that is aimed at nobody is a reading too, with a weight of its
+own, because labelled texts count as toxic for such insults as well.
 """
 
 from __future__ import annotations
