@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.learning import LogisticModel, fit_logistic, labelled_sample
@@ -23,6 +23,10 @@ from cadence.llm.learning import LogisticModel, fit_logistic, labelled_sample
 #: Bytes compressed at a time. Small enough that a long text cannot serve as its own dictionary.
 BLOCK_BYTES = 4096
 LEVEL = 3
+#: Bytes of a text that stand together in a dictionary, about.
+PIECE_BYTES = 125
+#: Places from which a text longer than the sample allows is taken.
+SAMPLE_PIECES = 5
 
 
 @dataclass(frozen=True)
@@ -60,10 +64,27 @@ def size_features(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarra
     return rows
 
 
+def _spread(text: bytes, size: int) -> bytes:
+    """`size` bytes of a text, in pieces from its beginning to its end."""
+    if len(text) <= size:
+        return text
+    count = max(2, size // PIECE_BYTES)
+    length = size // count
+    return b"".join(text[at : at + length] for i in range(count) for at in [i * (len(text) - length) // (count - 1)])
+
+
 def _dictionary(texts: list[str], size: int) -> bytes:
     """Equal shares of the texts, cut to `size` bytes in all; at least 300 bytes of each text used."""
-    share = max(300, size // max(1, len(texts)))
-    return b"\n".join(t.encode("utf-8", "replace")[:share] for t in texts)[:size]
+    share = max(300, size // max(1, len(texts)) - 1)
+    return b"\n".join(_spread(t.encode("utf-8", "replace"), share) for t in texts)[:size]
+
+
+def _spread_column(text: Column, size: int) -> Column:
+    """Texts of more than `size` characters as pieces from their beginning to their end."""
+    length = size // SAMPLE_PIECES
+    step = (F.length(text) - length) / (SAMPLE_PIECES - 1)
+    pieces = [F.substr(text, (step * i).cast("int") + 1, F.lit(length)) for i in range(SAMPLE_PIECES)]
+    return F.when(F.length(text) > size, F.concat(*pieces)).otherwise(text)
 
 
 def fit_quality(
@@ -76,9 +97,12 @@ def fit_quality(
 ) -> QualityModel:
     """Builds the dictionaries from two thirds of a bounded labelled sample and calibrates on the rest.
 
-    `rows_per_class` and `max_chars` bound the sample, whatever the size of the corpus.
+    `rows_per_class` and `max_chars` bound the sample, whatever the size of the corpus. A longer text is
+    represented by pieces from its beginning to its end. So is every text in a dictionary, where it has
+    an equal share of `dictionary_bytes`: about 375 bytes when the sample is full.
     """
-    sample = labelled_sample(docs, labels, label, rows_per_class, max_chars)
+    texts = docs.select("doc_id", _spread_column(F.col("text"), max_chars).alias("text"))
+    sample = labelled_sample(texts, labels, label, rows_per_class, max_chars)
     build = [row for i, row in enumerate(sample) if i % 3]
     check = sample[::3]
     good = _dictionary([t for t, y in build if y == 1], dictionary_bytes)

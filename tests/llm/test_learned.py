@@ -30,6 +30,15 @@ def test_quality_of_texts_that_were_not_learned(spark):
     assert accuracy(with_quality(docs, fit_quality(docs, labels)), labels, "quality", 0.5) > 0.95
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    # Texts that turn to junk only at their end, made up for the test.
+    poor = [prose(i, 5000) + " " + "### %%% " * 100 for i in range(12)]
+    docs, labels = labelled(spark, [prose(100 + i, 5000) for i in range(12)], poor, "quality")
+    model = fit_quality(docs, labels, dictionary_bytes=3000)
+    assert b"###" in model.bad and b"###" not in model.good
+    assert max(len(model.good), len(model.bad)) <= 3000
+
+
 def test_toxicity_of_texts_that_were_not_learned(spark):
     def insulted(seed):
         words = prose(seed, 150).split()
