@@ -3,7 +3,8 @@
 A short item is a tiny part of a long document, so the two have little in common as sets. Items are
 therefore partitioned by length, and for every length class documents are read in overlapping windows
 of about that length: an item's passage always lies in one window and makes up a good part of it, which
-MinHash sees. What it finds is verified by exact containment of the item's word shingles.
+MinHash sees. An item that mostly repeats itself has too few different shingles for that and is looked up by
+some of them directly. What is found is verified by exact containment of the item's word shingles.
 """
 
 from __future__ import annotations
@@ -55,27 +56,39 @@ def _word_hashes(words: Iterable[bytes], count: int) -> np.ndarray:
     return np.fromiter(map(hash, words), np.int64, count).view(np.uint64)
 
 
+def _length_class(count: int) -> int:
+    return max(1, (count - 1).bit_length())
+
+
 @dataclass
 class ItemIndex:
     """Items by length class, with the MinHash values of each class in order.
 
+    `repetitive` has the items with few different shingles for their length, by shingle hashes in order.
     Made where it is used, as Python's hashes differ between processes.
     """
 
     ids: list[int]
     shingles: list[set[tuple[bytes, ...]]]
     classes: dict[int, tuple[np.ndarray, np.ndarray]]
+    repetitive: tuple[np.ndarray, np.ndarray]
 
     @classmethod
     def build(cls, items: list[tuple[int, str]]) -> ItemIndex:
         ids, sets, rows = [], [], {}
+        direct = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for item_id, text in items:
             words = words_of(text)
             if len(words) < SHINGLE_WORDS:
                 continue
             hashes = _hashes(_word_hashes(words, len(words)))
-            signature = (hashes[:, None] * _MULTIPLIERS).min(0)
-            rows.setdefault(max(1, int(len(hashes) - 1).bit_length()), []).append((len(ids), signature))
+            size, different = _length_class(len(hashes)), np.unique(hashes)
+            if _length_class(len(different)) < size:
+                # A document that holds enough of the item has at least one of these.
+                some = different[: len(different) - int(MIN_CONTAINMENT * len(different)) + 1]
+                direct.append((some, np.full(len(some), len(ids))))
+            else:
+                rows.setdefault(size, []).append((len(ids), (hashes[:, None] * _MULTIPLIERS).min(0)))
             ids.append(item_id)
             sets.append(shingles(words))
         classes = {}
@@ -83,12 +96,23 @@ class ItemIndex:
             values = np.concatenate([s for _, s in members])
             order = np.argsort(values, kind="stable")
             classes[size] = values[order], np.repeat([n for n, _ in members], HASHES)[order]
-        return cls(ids, sets, classes)
+        values, items = map(np.concatenate, zip(*direct, strict=True))
+        order = np.argsort(values, kind="stable")
+        return cls(ids, sets, classes, (values[order], items[order]))
 
     def candidates(self, words: np.ndarray) -> set[tuple[int, int, int]]:
-        """(item, first word, last word) of the windows that share a MinHash value with an item."""
+        """(item, first word, last word) of the windows that share a MinHash value with an item.
+
+        For repetitive items, of the shingles that they share.
+        """
         hashes = _hashes(words)
         found: set[tuple[int, int, int]] = set()
+        values, items = self.repetitive
+        if len(values):
+            at = np.minimum(np.searchsorted(values, hashes), len(values) - 1)
+            for n in np.flatnonzero(values[at] == hashes):
+                last = np.searchsorted(values, hashes[n], side="right")
+                found.update((int(item), int(n), int(n) + SHINGLE_WORDS) for item in items[at[n] : last])
         if not self.classes or not len(hashes):
             return found
         smallest, largest = min(self.classes), max(self.classes)

@@ -74,6 +74,15 @@ def test_benchmark_items_inside_documents(spark, monkeypatch):
     assert {r.text for r in without_benchmark_items(unnamed, bench).collect()} == clean
 
 
+def test_benchmark_items_that_repeat_themselves(spark):
+    items = [(i, " ".join([f"word{i}"] * 68)) for i in range(60)]
+    items += [(i, " ".join(f"w{i} x y".split() * 20)) for i in range(60, 120)]
+    texts = [(i, " ".join([*(f"a{i}b{n}" for n in range(300)), item, *(f"c{i}d{n}" for n in range(300))])) for i, item in items]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i, _ in items]
+
+
 def test_licence_sentences_in_order(spark):
     bsd = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
