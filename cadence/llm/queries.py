@@ -1,4 +1,5 @@
-"""Corpus jobs over a data root with `documents`, `labels`, `pages` and `benchmark` as Parquet.
+"""Corpus jobs over a data root with `documents`, `labels`, `pages`, `benchmark` and
+`embeddings` as Parquet.
 
 Each takes (spark, data_root), applies one operator to a whole table and returns a DataFrame.
 """
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from cadence.llm.decontamination import find_benchmark_items
 from cadence.llm.learning import held_out
 from cadence.llm.licences import scan_licences
-from cadence.llm.line_rules import clean_lines
+from cadence.llm.line_rules import WORD_CHAR, clean_lines, count_of
+from cadence.llm.mixing import mix_sources
 from cadence.llm.packing import pack_documents
 from cadence.llm.personal_data import KINDS, fit_span_classifier, span_list, with_personal_data
 from cadence.llm.quality import fit_quality, with_quality
@@ -21,6 +23,7 @@ from cadence.llm.sharding import assign_shards
 from cadence.llm.simhash import near_duplicates
 from cadence.llm.toxicity import fit_toxicity, with_toxicity
 from cadence.llm.url_filter import PathRule, judge_urls
+from cadence.llm.whitening import fit_whitening, whiten
 from cadence.sources.tables import read_table
 
 SHARDS = 24
@@ -135,3 +138,32 @@ def line_cleaning(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Each embedding's place along the four main components, one row per component."""
+    vectors = read_table(spark, root, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors)
+    explained = F.array(*[F.lit(float(share)) for share in (model.explained if model else [])]).cast("array<double>")
+    return (
+        whiten(vectors, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).cast("int").alias("component"),
+            F.lit(model.n if model else 0).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "at").alias("explained"),
+            F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+        )
+    )
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The words that a mix of all sources, weighing 1, 2 and 3 in turn, takes from each document."""
+    words = F.coalesce(count_of(F.col("text"), WORD_CHAR + "+"), F.lit(0).cast("long"))
+    mixed = mix_sources(read_table(spark, root, "documents").select("doc_id", "source", words.alias("size")))
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken")
+    )
