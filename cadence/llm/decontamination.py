@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.columns import unused_names
+
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 #: With a fifth of a window in common, all hashes miss once in a million times.
@@ -202,5 +204,6 @@ def without_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """
     text_hash = F.xxhash64("text")
     leaks = find_benchmark_items(docs.select(text_hash.alias("doc_id"), "text"), items)
-    leaked = leaks.select(F.col("doc_id").alias("_text_hash")).distinct()
-    return docs.withColumn("_text_hash", text_hash).join(leaked, "_text_hash", "left_anti").drop("_text_hash")
+    (helper,) = unused_names(docs, "text_hash")
+    leaked = leaks.select(F.col("doc_id").alias(helper)).distinct()
+    return docs.withColumn(helper, text_hash).join(leaked, helper, "left_anti").drop(helper)

@@ -19,13 +19,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int, max_chars: int
+    docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int
 ) -> list[tuple[str, int]]:
     """(text, label) of at most `rows_per_class` labelled documents of either class.
 
     Held-out documents never occur. The sample is fixed by a hash of the document id, so it does
-    not depend on partitioning. Texts longer than `max_chars` contribute that many characters, and
-    a text that occurs several times is kept once. Only the bounded list of chosen ids is broadcast.
+    not depend on partitioning. Texts come whole, and one that occurs several times is kept once. Only the
+    bounded list of chosen ids is broadcast.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
@@ -37,7 +37,7 @@ def labelled_sample(
         for value in (0, 1)
     ]
     rows = (
-        docs.select("doc_id", F.substring("text", 1, max_chars).alias("text"))
+        docs.select("doc_id", "text")
         .where(F.length("text") > 0)
         .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
         .select("doc_id", "text", "label")

@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.columns import unused_names
+
 #: What separates words: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]"
 WORD_CHAR = r"[^\x20\x09-\x0D]"
@@ -121,6 +123,7 @@ def clean_lines(docs: DataFrame) -> DataFrame:
     n_dup_lines, n_repeat_words, base_failed (under MIN_WORDS words, or over MAX_REPEATED percent of them
     repeated), clean_text (the lines that pass), and kept (not base_failed, and at most MAX_LOST of the
     characters in words were removed). A null text counts as empty: all measures are 0 and it fails.
+    Repeated rows are kept, and an empty table gives an empty one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     by_word = let(
@@ -138,11 +141,12 @@ def clean_lines(docs: DataFrame) -> DataFrame:
             F.array_join(F.filter(lines, lambda x: ~x.rlike(WORD_CHAR) | line_passes(x)), "\n").alias("clean_text"),
         ),
     )
+    of_words, of_lines = unused_names(docs, "of_words", "of_lines")
     measured = (
-        docs.withColumns({"_words": by_word, "_lines": by_line, "n_symbols": count_of(text, SYMBOL)})
-        .withColumns({c: F.col(f"_words.{c}") for c in ("n_words", "word_chars", "n_repeat_words")})
-        .withColumns({c: F.col(f"_lines.{c}") for c in ("n_dup_lines", "clean_text")})
-        .drop("_words", "_lines")
+        docs.withColumns({of_words: by_word, of_lines: by_line, "n_symbols": count_of(text, SYMBOL)})
+        .withColumns({c: F.col(of_words)[c] for c in ("n_words", "word_chars", "n_repeat_words")})
+        .withColumns({c: F.col(of_lines)[c] for c in ("n_dup_lines", "clean_text")})
+        .drop(of_words, of_lines)
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     left = F.length(F.regexp_replace("clean_text", SPACE + "+", ""))

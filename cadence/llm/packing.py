@@ -11,6 +11,7 @@ This happens inside each partition, block by block, so nothing is shuffled and m
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern above knows it, in runs that need care.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Length classes per sequence, and documents per combination at most.
 CLASSES = 64
 DEEPEST = 4
@@ -66,9 +69,24 @@ def load_tokenizer(content: str) -> tiktoken.Encoding:
 
 
 def tokenize(tokenizer: tiktoken.Encoding, text: str | None, end_id: int) -> np.ndarray:
-    """Ids of a whole text and the closing id; a null text is empty."""
-    ids = tokenizer.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
-    return np.append(ids, end_id).astype("<u4")
+    """Ids of a whole text and the closing id; a null text is empty.
+
+    Very long runs of white space exceed the splitting pattern's stack, so they are cut out first, where the
+    pattern would cut them: before their last character, or at their end if no word follows.
+    """
+    text = text or ""
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        word_follows = run.end() < len(text) and not text.startswith(tuple(tokenizer.special_tokens_set), run.end())
+        end = run.end() - word_follows
+        parts.append(_encode(tokenizer, text[at : run.start()]))
+        parts.append(np.array(tokenizer._encode_single_piece(text[run.start() : end]), np.uint32))
+        at = end
+    return np.concatenate([*parts, _encode(tokenizer, text[at:]), [end_id]]).astype("<u4")
+
+
+def _encode(tokenizer: tiktoken.Encoding, text: str) -> np.ndarray:
+    return tokenizer.encode_to_numpy(text, allowed_special="all", disallowed_special=())
 
 
 @lru_cache(maxsize=2)

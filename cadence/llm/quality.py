@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.learning import LogisticModel, fit_logistic, labelled_sample
@@ -25,8 +25,6 @@ BLOCK_BYTES = 4096
 LEVEL = 3
 #: Bytes of a text that stand together in a dictionary, about.
 PIECE_BYTES = 125
-#: Places from which a text longer than the sample allows is taken.
-SAMPLE_PIECES = 5
 
 
 @dataclass(frozen=True)
@@ -79,30 +77,20 @@ def _dictionary(texts: list[str], size: int) -> bytes:
     return b"\n".join(_spread(t.encode("utf-8", "replace"), share) for t in texts)[:size]
 
 
-def _spread_column(text: Column, size: int) -> Column:
-    """Texts of more than `size` characters as pieces from their beginning to their end."""
-    length = size // SAMPLE_PIECES
-    step = (F.length(text) - length) / (SAMPLE_PIECES - 1)
-    pieces = [F.substr(text, (step * i).cast("int") + 1, F.lit(length)) for i in range(SAMPLE_PIECES)]
-    return F.when(F.length(text) > size, F.concat(*pieces)).otherwise(text)
-
-
 def fit_quality(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "quality",
     rows_per_class: int = 4000,
-    max_chars: int = 20_000,
     dictionary_bytes: int = 1_000_000,
 ) -> QualityModel:
     """Builds the dictionaries from two thirds of a bounded labelled sample and calibrates on the rest.
 
-    `rows_per_class` and `max_chars` bound the sample, whatever the size of the corpus. A longer text is
-    represented by pieces from its beginning to its end. So is every text in a dictionary, where it has
-    an equal share of `dictionary_bytes`: about 375 bytes when the sample is full.
+    `rows_per_class` bounds the sample, whatever the size of the corpus. A dictionary has pieces from the
+    beginning to the end of each text, with equal shares of `dictionary_bytes`: about 375 bytes when the
+    sample is full. Calibration reads whole texts, as scoring does.
     """
-    texts = docs.select("doc_id", _spread_column(F.col("text"), max_chars).alias("text"))
-    sample = labelled_sample(texts, labels, label, rows_per_class, max_chars)
+    sample = labelled_sample(docs, labels, label, rows_per_class)
     build = [row for i, row in enumerate(sample) if i % 3]
     check = sample[::3]
     good = _dictionary([t for t, y in build if y == 1], dictionary_bytes)
@@ -116,7 +104,8 @@ def fit_quality(
 def with_quality(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
     """`docs` with the probability, 0 to 1, that each whole text is good.
 
-    An existing column of that name is replaced. Null and empty texts get the score of a text that
+    An existing column of that name is replaced, repeated rows are kept, and an empty table gives an
+    empty one. Null and empty texts get the score of a text that
     neither dictionary helps. Without usable labels every score is 0.5.
     """
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model)

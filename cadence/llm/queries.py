@@ -22,14 +22,11 @@ from cadence.llm.quality import fit_quality, with_quality
 from cadence.llm.sharding import assign_shards
 from cadence.llm.simhash import near_duplicates
 from cadence.llm.toxicity import fit_toxicity, with_toxicity
-from cadence.llm.url_filter import PathRule, judge_urls
+from cadence.llm.url_filter import PathRule, judge_urls, link_list_hosts
 from cadence.llm.whitening import fit_whitening, whiten
 from cadence.sources.tables import read_table
 
 SHARDS = 24
-
-#: Parts of host names that put a host on the block list.
-BLOCKED_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
 URL_RULES = [
     PathRule("allow", "org", "/"),
     PathRule("block", "example.org", "/es/"),
@@ -65,9 +62,9 @@ def licence_notices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each page may be used, by path rules and a block list of hosts."""
-    pages = read_table(spark, root, "pages").select("page_id", "url")
-    judged = judge_urls(pages, BLOCKED_WORDS, URL_RULES)
+    """Whether each page may be used, by path rules and a block list of the hosts that offer lists of links."""
+    pages = read_table(spark, root, "pages")
+    judged = judge_urls(pages.select("page_id", "url"), link_list_hosts(pages), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 

@@ -12,6 +12,8 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadence.llm.columns import unused_names
+
 #: An even number, so that both halves return to their places.
 FEISTEL_ROUNDS = 6
 #: Rows that share a numbering bucket, about. One task sorts a bucket.
@@ -78,20 +80,21 @@ def number_rows(rows: DataFrame, key: list[str], column: str, total: int) -> Dat
     numbered by itself.
     """
     buckets = max(1, -(-total // ROWS_PER_BUCKET))
-    marked = rows.withColumn("_bucket", F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket, row, first_row = unused_names(rows, "bucket", "row", "first_row")
+    marked = rows.withColumn(bucket, F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int"))
+    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     first = (
-        marked.groupBy("_bucket")
-        .agg(F.count("*").alias("_rows"))
-        .select("_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"))
+        marked.groupBy(bucket)
+        .agg(F.count("*").alias("rows"))
+        .select(bucket, F.coalesce(F.sum("rows").over(before), F.lit(0)).alias(first_row))
     )
-    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy(*key))
+    inside = F.row_number().over(Window.partitionBy(bucket).orderBy(*key))
     # At most one row per ROWS_PER_BUCKET input rows is broadcast: 12 bytes for each 200,000 rows.
     return (
-        marked.withColumn("_row", inside)
-        .join(F.broadcast(first), "_bucket")
-        .withColumn(column, F.col("_first") + F.col("_row") - 1)
-        .drop("_bucket", "_row", "_first")
+        marked.withColumn(row, inside)
+        .join(F.broadcast(first), bucket)
+        .withColumn(column, F.col(first_row) + F.col(row) - 1)
+        .drop(bucket, row, first_row)
     )
 
 
@@ -103,11 +106,11 @@ def assign_shards(rows: DataFrame, key: list[str], shards: int, seed: int = 42)
     like others; an empty table gives an empty one.
     """
     total = rows.count()
-    numbered = number_rows(rows, key, "_number", total)
-    place = shuffled_number(rows.sparkSession, F.col("_number"), total, seed)
+    number, place = unused_names(rows, "number", "place")
+    numbered = number_rows(rows, key, number, total)
     return (
-        numbered.withColumn("_place", place)
-        .withColumn("shard", (F.col("_place") % shards).cast("int"))
-        .withColumn("slot", F.floor(F.col("_place") / shards).cast("long"))
-        .drop("_number", "_place")
+        numbered.withColumn(place, shuffled_number(rows.sparkSession, F.col(number), total, seed))
+        .withColumn("shard", (F.col(place) % shards).cast("int"))
+        .withColumn("slot", F.floor(F.col(place) / shards).cast("long"))
+        .drop(number, place)
     )

@@ -15,14 +15,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.columns import unused_names
 from cadence.llm.components import connected_components
 from cadence.session import shared_dir
 
 BITS = 64
 SEED = 42
+#: Documents with the same fingerprint from which on they are not brought together.
+COMMON = 1000
 #: Buckets of more fingerprints than this are split by further masks instead of compared in full.
 MAX_COMPARED = 512
 
@@ -178,17 +181,17 @@ def _edges(found: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def fingerprint_groups(marked: DataFrame, radius: int) -> DataFrame:
-    """(fingerprint, first_id, group) of every distinct fingerprint; linked ones share their group.
+def fingerprint_groups(marked: DataFrame, first: Column, radius: int) -> DataFrame:
+    """(fingerprint, documents, first, group) of every distinct fingerprint; linked ones share their group.
 
-    `marked` has doc_id and fingerprint, and `first_id` is the smallest doc_id with that fingerprint.
+    `documents` counts those with that fingerprint, and `first` is the least value of a column over them.
     Equal fingerprints are folded into one before the search, so groups of copies cost nothing there.
     """
-    prints = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    prints = marked.groupBy("fingerprint").agg(F.count("*").alias("documents"), F.min(first).alias("first")).checkpoint()
     links = link_fingerprints(prints.select(F.col("fingerprint").alias("id"), "fingerprint"), radius)
     linked = connected_components(links).select(F.col("id").alias("fingerprint"), "component")
     group = F.coalesce("component", "fingerprint").alias("group")
-    return prints.join(linked, "fingerprint", "left").select("fingerprint", "first_id", group)
+    return prints.join(linked, "fingerprint", "left").select("fingerprint", "documents", "first", group)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -196,15 +199,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
     Documents whose fingerprints differ in at most `radius` bits are linked; component_id is the
     smallest doc_id that links reach, the document's own included, and null where none of them has an
-    id. Null and empty texts have the fingerprint 0 and are linked like others. Only doc_id and text
-    are read.
+    id. Null and empty texts have the fingerprint 0 and are linked like others. Repeated rows are kept, and
+    an empty table gives an empty one. Only doc_id and text are read.
     """
     shared_dir(docs.sparkSession)
     marked = with_fingerprint(docs.select("doc_id", "text"), shingle_words).select("doc_id", "fingerprint").checkpoint()
-    groups = fingerprint_groups(marked, radius)
-    smallest = groups.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(smallest, "group").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = fingerprint_groups(marked, F.col("doc_id"), radius)
+    smallest = groups.groupBy("group").agg(F.min("first").alias("component_id"))
+    named = groups.join(smallest, "group").select("fingerprint", "documents", "component_id").checkpoint()
+    # Documents of a common fingerprint stay where they are. There is one such fingerprint for every
+    # COMMON documents at most, so these are few enough to send to every task.
+    common = F.broadcast(named.where(F.col("documents") >= COMMON).drop("documents"))
+    rare = named.where(F.col("documents") < COMMON).drop("documents")
+    found = marked.join(common, "fingerprint").unionByName(
+        marked.join(common, "fingerprint", "left_anti").join(rare, "fingerprint")
+    )
+    return found.select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -216,13 +226,14 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int
     shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     marked = with_fingerprint(texts, shingle_words).select("doc_id", "text_hash", "fingerprint").checkpoint()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     chosen = (
-        marked.join(fingerprint_groups(marked, radius), "fingerprint")
+        fingerprint_groups(marked, first, radius)
         .groupBy("group")
-        .agg(first.alias("first"))
+        .agg(F.min("first").alias("first"))
         .select(F.col("first.doc_id").alias("chosen_id"), F.col("first.text_hash").alias("chosen_hash"))
     )
-    hashed = docs.withColumn("_text_hash", F.xxhash64("text"))
-    here = (hashed["_text_hash"] == chosen["chosen_hash"]) & hashed["doc_id"].eqNullSafe(chosen["chosen_id"])
-    return hashed.join(chosen, here, "left_semi").dropDuplicates(["_text_hash"]).drop("_text_hash")
+    (text_hash,) = unused_names(docs, "text_hash")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    here = (hashed[text_hash] == chosen["chosen_hash"]) & hashed["doc_id"].eqNullSafe(chosen["chosen_id"])
+    return hashed.join(chosen, here, "left_semi").dropDuplicates([text_hash]).drop(text_hash)

@@ -226,10 +226,13 @@ def learn_stems(sample: list[tuple[str, int]]) -> dict[str, str]:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 3000, max_chars: int = 6000
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", rows_per_class: int = 3000
 ) -> ToxicityModel:
-    """Learns further insults and the weight of every reading from a bounded labelled sample."""
-    sample = labelled_sample(docs, labels, label, rows_per_class, max_chars)
+    """Learns further insults and the weight of every reading from a labelled sample.
+
+    The sample has at most `rows_per_class` documents of either class, with their whole texts.
+    """
+    sample = labelled_sample(docs, labels, label, rows_per_class)
     stems = tuple(sorted(learn_stems(sample).items()))
     target = np.array([float(y) for _, y in sample])
     return ToxicityModel(stems, fit_logistic(_features([t for t, _ in sample], stems), target))
@@ -238,7 +241,8 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "score") -> DataFrame:
     """`docs` with the probability, 0 to 1, that each whole text is toxic.
 
-    An existing column of that name is replaced. Null and empty texts score like any text without a
+    An existing column of that name is replaced, repeated rows are kept, and an empty table gives an
+    empty one. Null and empty texts score like any text without a
     matched clause. Without usable labels every score is 0.5.
     """
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.columns import unused_names
 from cadence.session import shared_dir
 
 #: Keys whose cascade one task builds, about.
@@ -25,6 +26,9 @@ KEYS_PER_SHARD = 200_000
 #: Filters are broadcast in parts of at most this size; each part judges the keys that it covers.
 MAX_BROADCAST_BYTES = 256_000_000
 
+#: Each level halves the mistakes at least, so this many are only reached if two keys cannot be told apart.
+MAX_LEVELS = 200
+
 _A_TO_Z = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -52,10 +56,15 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def _positions(first: np.ndarray, second: np.ndarray, level: int, hashes: int, size: np.ndarray | int) -> np.ndarray:
     """Bit positions (hashes x keys) by double hashing, different on every level."""
+    odd = np.uint64(2 * (level * 0x9E3779B97F4A7C15 % 2**62) + 1)
+
+    def mixed(key: np.ndarray) -> np.ndarray:
+        spread = (key ^ (key >> np.uint64(29))) * odd
+        return spread ^ (spread >> np.uint64(32))
+
     with np.errstate(over="ignore"):
-        start = (first ^ (first >> np.uint64(29))) * np.uint64(2 * (level * 0x9E3779B97F4A7C15 % 2**62) + 1)
-        steps = np.arange(hashes, dtype=np.uint64)[:, None] * (second | np.uint64(1))
-        return ((start ^ (start >> np.uint64(32))) + steps) % np.asarray(size, dtype=np.uint64)
+        steps = np.arange(1, hashes + 1, dtype=np.uint64)[:, None] * (mixed(second) | np.uint64(1))
+        return (mixed(first) + steps) % np.asarray(size, dtype=np.uint64)
 
 
 def _holds(level: Level, number: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -69,6 +78,8 @@ def build_levels(first: np.ndarray, second: np.ndarray, listed: np.ndarray) -> l
     outside = np.flatnonzero(~listed)
     levels: list[Level] = []
     while len(inside):
+        if len(levels) == MAX_LEVELS:
+            raise ValueError("a listed and an unlisted key have the same hashes")
         # The first level is sized for few mistakes among the other keys, the later ones for half.
         rate = min(0.5, len(inside) / max(1, len(outside)) * 0.7) if not levels else 0.5
         size = max(64, ceil(len(inside) * -log(rate) / log(2) ** 2))
@@ -94,19 +105,26 @@ def in_cascade(levels: Sequence[Level], first: np.ndarray, second: np.ndarray) -
     return answer
 
 
-def build_cascade(keys: DataFrame, key: str, listed: Column) -> DataFrame:
-    """Cascades over all keys of a table, one row per shard of keys.
+def key_hashes(key: str) -> tuple[Column, Column]:
+    """Two independent hashes of a key: the second starts from another state, not from the first's result."""
+    return F.xxhash64(key), F.xxhash64(F.lit(1), key)
+
+
+def build_cascade(keys: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """Cascades over all keys of a table, one row per shard of keys; both tables have the column `key`.
 
-    `listed` must depend on the key only. Repeated keys are folded before they move; null keys are
-    left out and count as not listed.
+    `listed` may have keys that never occur in `keys`. Repeated keys are folded before they move; null keys
+    are left out and count as not listed.
     """
+    both = keys.select(key, F.lit(False).alias("listed")).unionByName(listed.select(key, F.lit(True).alias("listed")))
+    first, second = key_hashes(key)
     distinct = (
-        keys.where(F.col(key).isNotNull())
-        .groupBy(F.col(key).alias("_key"))
-        .agg(F.max(F.coalesce(listed, F.lit(False))).alias("listed"))
-        .select(F.xxhash64("_key").alias("first"), F.xxhash64("_key", F.lit(1)).alias("second"), "listed")
+        both.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.max("listed").alias("listed"))
+        .select(first.alias("first"), second.alias("second"), "listed")
     )
-    shards = max(1, -(-keys.agg(F.approx_count_distinct(key)).first()[0] // KEYS_PER_SHARD))
+    shards = max(1, -(-both.agg(F.approx_count_distinct(key)).first()[0] // KEYS_PER_SHARD))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         hashes = [group[c].to_numpy(np.int64).view(np.uint64) for c in ("first", "second")]
@@ -133,7 +151,7 @@ def with_membership(rows: DataFrame, key: str, cascade: DataFrame, column: str =
     n_bytes = F.aggregate("bits", F.lit(0).cast("long"), lambda n, b: n + F.octet_length(b))
     total, shards = cascade.agg(F.coalesce(F.sum(n_bytes), F.lit(0)), F.coalesce(F.max("shard") + 1, F.lit(1))).first()
     parts = max(1, -(-total // MAX_BROADCAST_BYTES))
-    first, second = F.xxhash64(key), F.xxhash64(key, F.lit(1))
+    first, second = key_hashes(key)
     shard = F.pmod(first, F.lit(shards)).cast("int")
 
     def judged(part: int) -> DataFrame:
@@ -170,20 +188,34 @@ def rule_for(host: Column, path: Column, rules: Sequence[PathRule]) -> Column:
     return fits
 
 
-def judge_urls(pages: DataFrame, blocked_words: Sequence[str], rules: Sequence[PathRule]) -> DataFrame:
+def link_list_hosts(pages: DataFrame, share: float = 0.08, separators: int = 3) -> DataFrame:
+    """Hosts of which more than `share` of the pages are lists of links: the column host.
+
+    A page is one if its title has at least `separators` upright strokes. `pages` has url and html; a null
+    html counts as an ordinary page.
+    """
+    title = F.regexp_extract("html", r"(?is)<title>([^<]*)", 1)
+    is_list = F.coalesce(F.regexp_count(title, F.lit(r"\|")) >= separators, F.lit(False))
+    host, _ = url_parts(F.col("url"))
+    lists = pages.select(host.alias("host"), is_list.cast("int").alias("is_list")).groupBy("host").agg(F.avg("is_list"))
+    return lists.where(F.col("avg(is_list)") > share).select("host")
+
+
+def judge_urls(pages: DataFrame, blocked: DataFrame, rules: Sequence[PathRule]) -> DataFrame:
     """`pages` with host, path, rule and verdict (`allow` or `block`); existing ones are replaced.
 
-    A rule decides where one fits. Elsewhere a page is blocked if its host is on the block list: the
-    hosts of the table with one of `blocked_words` among the parts that dots and hyphens separate. A
-    null url, or one without `://`, has an empty host and is allowed.
+    A rule decides where one fits. Elsewhere a page is blocked if its host is one of `blocked`, a table with
+    the column `host` in lower case. A null url, or one without `://`, has an empty host and is allowed
+    unless that is listed. Repeated pages are kept; an empty table gives an empty one, and so may `blocked`
+    be empty.
     """
     host, path = url_parts(F.col("url"))
     split = pages.withColumns({"host": host, "path": path})
-    on_list = F.arrays_overlap(F.split("host", "[.-]"), F.array(*[F.lit(w) for w in blocked_words]))
-    judged = with_membership(split, "host", build_cascade(split.select("host"), "host", on_list), "_listed")
+    listed, fitting = unused_names(split, "listed", "fitting")
+    judged = with_membership(split, "host", build_cascade(split, blocked, "host"), listed)
     return (
-        judged.withColumn("_rule", rule_for(F.col("host"), F.col("path"), rules))
-        .withColumn("rule", F.col("_rule.rule"))
-        .withColumn("verdict", F.coalesce("_rule.verdict", F.when(F.col("_listed"), "block").otherwise("allow")))
-        .drop("_rule", "_listed")
+        judged.withColumn(fitting, rule_for(F.col("host"), F.col("path"), rules))
+        .withColumn("rule", F.col(fitting)["rule"])
+        .withColumn("verdict", F.coalesce(F.col(fitting)["verdict"], F.when(F.col(listed), "block").otherwise("allow")))
+        .drop(fitting, listed)
     )

@@ -32,6 +32,17 @@ def test_pieces_hold_every_token_once_in_full_sequences(spark, monkeypatch):
     assert pack_documents(docs.limit(0), tokenizer_path()).count() == 0
 
 
+def test_long_runs_of_white_space_keep_their_tokens():
+    with open(tokenizer_path()) as file:
+        tokenizer = packing.load_tokenizer(file.read())
+    own = Tokenizer.from_file(tokenizer_path())
+    runs = [" " * 10_000, "\n" * 10_001, " \t\r\n\u3000\xa0" * 3000, " " * 1_000_000]
+    for run in runs:
+        for text in (run, f"a{run}", f"{run}b 1", f"a {run}\x1c.", f"a{run}<|endoftext|>{run}b", f"{run}é{run}"):
+            ids = own.encode(text, add_special_tokens=False).ids
+            assert packing.tokenize(tokenizer, text, 1).tolist() == [*ids, 1]
+
+
 def test_small_blocks_carry_over(monkeypatch):
     pieces = [packing.Piece(i, 0, n, np.arange(n, dtype="<u4")) for i, n in enumerate([700, 900, 30, 2000, 2047, 1, 1348] * 9)]
     full, rest = packing.pack_block(pieces, 2048)

@@ -4,13 +4,14 @@ import re
 import textwrap
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.llm import decontamination, url_filter
 from cadence.llm.decontamination import find_benchmark_items, shingles, without_benchmark_items, words_of
 from cadence.llm.licences import SENTENCES, licence_notices, scan_licences
 from cadence.llm.personal_data import fit_span_classifier, redact, strict_spans, with_personal_data
-from cadence.llm.queries import BLOCKED_WORDS, URL_RULES
+from cadence.llm.queries import URL_RULES
 from corpus import ODD_TEXTS, prose
 
 
@@ -37,14 +38,32 @@ def test_urls_are_judged_by_rule_or_list(spark, monkeypatch):
         "x://h\n/p\n": ("h\n", "/p\n", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    pages = spark.createDataFrame([(u, "clash") for u in [*urls, *urls]], "url string, verdict string")
+    pages = spark.createDataFrame([(u, "clash", 1) for u in [*urls, *urls]], "url string, verdict string, listed int")
+    blocked = spark.createDataFrame([("free-pills.net",), ("example.com",), ("unseen.net",), (None,)], "host string")
     for limit in (10**9, 1):
         monkeypatch.setattr(url_filter, "MAX_BROADCAST_BYTES", limit)
         monkeypatch.setattr(url_filter, "KEYS_PER_SHARD", 3)
-        got = url_filter.judge_urls(pages, BLOCKED_WORDS, URL_RULES).collect()
-        assert len(got) == 2 * len(urls)
+        got = url_filter.judge_urls(pages, blocked, URL_RULES).collect()
+        assert len(got) == 2 * len(urls) and all(r.listed == 1 for r in got)
         assert all((r.host, r.path, r.rule, r.verdict) == urls[r.url] for r in got)
-    assert url_filter.judge_urls(pages.limit(0), BLOCKED_WORDS, URL_RULES).count() == 0
+    assert url_filter.judge_urls(pages.limit(0), blocked, URL_RULES).count() == 0
+
+
+def test_keys_that_share_one_hash_are_told_apart():
+    listed = np.array([True, False] * 50)
+    same, own = np.full(100, 7, np.uint64), np.arange(100, dtype=np.uint64)
+    for hashes in ((same, own * np.uint64(3)), (own, same)):
+        levels = url_filter.build_levels(*hashes, listed)
+        assert (url_filter.in_cascade(levels, *hashes) == listed).all()
+    with pytest.raises(ValueError, match="same hashes"):
+        url_filter.build_levels(same, same, listed)
+
+
+def test_hosts_of_link_lists(spark):
+    lists, text = "<TITLE>a | b\n | c | d</title>", "<title>News | Today</title> | | | |"
+    pages = [("http://a.org/1", lists), ("http://A.org/2", text), ("http://b.org/", text), ("http://b.org/", None)]
+    found = url_filter.link_list_hosts(spark.createDataFrame(pages + [(None, lists)], "url string, html string"))
+    assert sorted(r.host for r in found.collect()) == ["", "a.org"]
 
 
 def test_benchmark_items_inside_documents(spark, monkeypatch):
