@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, data_root) that works on all documents its predecessor kept.
 `run` writes every stage's result as Parquet into the session's shared folder and reads it again for the
-next one, so a lost executor never reaches back over more than one stage. The data root holds
+next one, so a lost executor never reaches back over more than one stage. A stage's folder is removed when the
+next one is complete; the last one stays, as the result is read from it. The data root holds
 `documents`, `labels` and `benchmark`.
 
 Repeated rows, null and empty texts and further columns are handled as the operators state. An empty table
@@ -16,20 +17,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadence.llm.columns import unused_names
 from cadence.llm.decontamination import without_benchmark_items
 from cadence.llm.packing import pack_documents
 from cadence.llm.personal_data import fit_span_classifier, redact
 from cadence.llm.quality import fit_quality, with_quality
 from cadence.llm.queries import tokenizer_path
 from cadence.llm.simhash import without_near_duplicates
-from cadence.session import shared_dir
+from cadence.session import remove_folder, shared_dir
 from cadence.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
     """Drops the documents that the quality classifier rejects."""
     model = fit_quality(read_table(spark, data_root, "documents"), read_table(spark, data_root, "labels"))
-    return with_quality(docs, model, "_score").where(F.col("_score") >= 0.5).drop("_score")
+    (score,) = unused_names(docs, "score")
+    return with_quality(docs, model, score).where(F.col(score) >= 0.5).drop(score)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
@@ -67,9 +70,12 @@ STAGES = [
 def run(spark: SparkSession, data_root: str) -> DataFrame:
     """Applies all stages to the documents of a data root; the last stage's result is returned."""
     folder = f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
-    docs = read_table(spark, data_root, "documents")
+    docs, before = read_table(spark, data_root, "documents"), None
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, data_root).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            remove_folder(spark, before)
+        before = path
     return docs
