@@ -99,3 +99,16 @@ def covering_observation_days(
     return F.when(start <= end, F.sequence(start, end, F.lit(7))).otherwise(
         F.array().cast("array<bigint>")
     )
+
+
+def preceding_observation_days(
+    day: Column, midnight: Column, first_day: int, last_day: int, horizon_days: int
+) -> Column:
+    """Every 7th day from first_day to last_day whose following days hold an instant.
+
+    The days after observation day d are (d, d + horizon], both at 00:00 UTC, the end included.
+    """
+    last = F.least(day - midnight.cast("int"), F.lit(last_day))
+    start = day - F.lit(horizon_days) + F.when(midnight, F.lit(0)).otherwise(F.lit(1))
+    start = F.greatest(start + F.pmod(F.lit(first_day) - start, F.lit(7)), F.lit(first_day))
+    return F.when(start <= last, F.sequence(start, last, F.lit(7))).otherwise(F.array().cast("array<bigint>"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cadence.config import MICROS_PER_DAY, ScoringConfig
 from cadence.functions import clamp as cl
 from cadence.functions.timecols import covering_observation_days, day_number_long, micros, week_start_monday
-from cadence.operators.slicing import SUB_SLICE_BITS
 from cadence.operators.scoring import (
     MONDAYS_2024,
     WeeklyCalendar,
@@ -92,153 +91,124 @@ def observation_events(features: DataFrame, cfg: ScoringConfig, calendar: Weekly
     )
 
 
-def _fold_starts(g: DataFrame, keys: list[str], items: str, x0: F.Column, n0: F.Column, item_key: str) -> DataFrame:
-    """For each group, the score and step count before each of its ordered items."""
-    init = F.struct(
-        x0.alias("x"),
-        n0.alias("n"),
-        F.array().cast(f"array<struct<{item_key}:bigint,part:int,refined:boolean,x0:double,n0:bigint>>").alias("starts"),
-    )
+_SPANS = "array<struct<x0:double,x1:double,n0:bigint>>"
+_FUNCTION = ("s", "L", "H", "n")
 
-    def step(acc, c):
-        start = F.struct(
-            c[item_key].alias(item_key), c["part"].alias("part"), c["refined"].alias("refined"),
-            acc["x"].alias("x0"), acc["n"].alias("n0"),
-        )
-        return F.struct(
-            cl.apply_chunk(acc["x"], c).alias("x"),
-            (acc["n"] + c["n_events"]).alias("n"),
-            F.array_append(acc["starts"], start).alias("starts"),
-        )
-
-    folded = g.select(*keys, F.aggregate(items, init, step)["starts"].alias("starts"))
-    return folded.select(*keys, F.explode("starts").alias("c")).select(
-        *keys, f"c.{item_key}", "c.part", "c.refined", "c.x0", "c.n0"
-    )
 
+def _fold_spans(
+    g: DataFrame, keys: list[str], start: F.Column, end: F.Column | None, steps_before: F.Column
+) -> DataFrame:
+    """For each of a group's ordered `items`: the score before (x0) and after it (x1), and the steps before (n0).
 
-def _chunk_starts(fanned: DataFrame) -> DataFrame:
-    """Score and step count before each day chunk of each window, by an ordered fold per window."""
-    g = fanned.groupBy("cluid", "obs_day").agg(
-        F.array_sort(
-            F.collect_list(F.struct("bucket", "part", "refined", "day", "s", "L", "H", "n_events"))
-        ).alias("chunks")
-    )
-    starts = _fold_starts(g, ["cluid", "obs_day"], "chunks", F.lit(0.0), F.lit(0).cast("bigint"), "bucket")
-    return starts.withColumn("day", (F.col("bucket") / F.lit(1 << SUB_SLICE_BITS)).cast("bigint"))
+    An item is a composed function of `n` steps. The last one ends at `end`, if given, so that scores passed
+    down from coarser to finer items meet exactly.
+    """
+    first = F.struct(start.alias("x1"), steps_before.alias("n1"), F.array().cast(_SPANS).alias("spans"))
 
+    def step(acc, c):
+        x1 = cl.apply_chunk(acc["x1"], c)
+        n1 = acc["n1"] + c["n"]
+        span = F.struct(acc["x1"].alias("x0"), x1.alias("x1"), acc["n1"].alias("n0"))
+        return F.struct(x1.alias("x1"), n1.alias("n1"), F.array_append(acc["spans"], span).alias("spans"))
 
-def _slice_starts(chunks: DataFrame, day_starts: DataFrame) -> DataFrame:
-    """Slice-level starts: refined days are opened up into their sub-slices, others kept."""
-    plain = day_starts.where(~F.col("refined")).select("cluid", "obs_day", "bucket", "part", "x0", "n0")
-    refined = day_starts.where(F.col("refined")).select("cluid", "obs_day", "day", "part", "x0", "n0")
-    slices = chunks.where(F.col("refined")).select("cluid", "day", "part", "bucket", "refined", "s", "L", "H", "n_events")
-    g = slices.join(refined, ["cluid", "day", "part"]).groupBy("cluid", "obs_day", "day", "x0", "n0").agg(
-        F.array_sort(F.collect_list(F.struct("bucket", "part", "refined", "s", "L", "H", "n_events"))).alias("sl")
+    spans = F.aggregate("items", first, step)["spans"].alias("span")
+    each = g.select(
+        *keys,
+        (F.lit(None).cast("double") if end is None else end).alias("end"),
+        F.size("items").alias("size"),
+        F.posexplode(F.arrays_zip(spans, F.col("items").alias("item"))).alias("at", "one"),
     )
-    opened = _fold_starts(g, ["cluid", "obs_day"], "sl", F.col("x0"), F.col("n0"), "bucket")
-    return plain.unionByName(opened.select("cluid", "obs_day", "bucket", "part", "x0", "n0"))
+    after = F.coalesce(F.when(F.col("at") == F.col("size") - 1, F.col("end")), F.col("one.span.x1"))
+    return each.select(*keys, "one.item.*", F.col("one.span.x0").alias("x0"), after.alias("x1"), "one.span.n0")
 
 
-#: Events that one task folds one by one.
-TRACE_BLOCK = 64
-
-
-def _block_starts(blocks: DataFrame, starts: DataFrame) -> DataFrame:
-    """Score and step count before each block of each (window, slice), from the slice's start."""
-    g = blocks.join(starts, ["cluid", "bucket", "part"]).groupBy("cluid", "obs_day", "bucket", "part", "x0", "n0").agg(
-        F.array_sort(F.collect_list(F.struct("block", "s", "L", "H", "n"))).alias("blocks")
-    )
-    init = F.struct(
-        F.col("x0").alias("x"),
-        F.col("n0").alias("n"),
-        F.array().cast("array<struct<block:bigint,bx0:double,bn0:bigint>>").alias("starts"),
-    )
+def _slice_spans(chunks: DataFrame, fanned: DataFrame) -> DataFrame:
+    """Scores before and after each slice of each window.
 
-    def step(acc, b):
-        start = F.struct(b["block"].alias("block"), acc["x"].alias("bx0"), acc["n"].alias("bn0"))
-        return F.struct(
-            cl.apply_chunk(acc["x"], b).alias("x"),
-            (acc["n"] + b["n"]).alias("n"),
-            F.array_append(acc["starts"], start).alias("starts"),
-        )
-
-    folded = g.select("cluid", "obs_day", "bucket", "part", F.aggregate("blocks", init, step)["starts"].alias("s"))
-    return folded.select("cluid", "obs_day", "bucket", "part", F.explode("s").alias("b")).select(
-        "cluid", "obs_day", "bucket", "part", "b.block", "b.bx0", "b.bn0"
-    )
+    The window fold gives them for whole days; days that are cut into slices are folded once more.
+    """
+    chunks = chunks.withColumnRenamed("n_events", "n")
+    fields = F.struct("bucket", "part", "refined", "day", *_FUNCTION)
+    keys = ["cluid", "obs_day"]
+    fanned = fanned.withColumnRenamed("n_events", "n")
+    windows = fanned.groupBy(*keys).agg(F.array_sort(F.collect_list(fields)).alias("items"))
+    days = _fold_spans(windows, keys, F.lit(0.0), None, F.lit(0).cast("bigint"))
+    spans = ["cluid", "obs_day", "bucket", "part", "x0", "x1", "n0"]
+    cut = days.where("refined").select("cluid", "obs_day", "day", "part", "x0", "x1", "n0")
+    slices = chunks.where("refined").select("cluid", "day", "part", "bucket", *_FUNCTION)
+    keys = ["cluid", "obs_day", "part"]
+    g = (
+        slices.join(cut, ["cluid", "day", "part"])
+        .groupBy(*keys, "day", "x0", "x1", "n0")
+        .agg(F.array_sort(F.collect_list(F.struct("bucket", *_FUNCTION))).alias("items"))
+    )
+    opened = _fold_spans(g, keys, F.col("x0"), F.col("x1"), F.col("n0"))
+    return days.where(~F.col("refined")).select(*spans).unionByName(opened.select(*spans))
+
+
+#: Events that are composed together before they meet the windows that hold them.
+TRACE_BLOCK = 64
 
 
 def _traced_blocks(steps: DataFrame, chunks: DataFrame, fanned: DataFrame, cfg: ScoringConfig) -> DataFrame:
-    """Each window's blocks of at most TRACE_BLOCK events, with the score and step count before them.
+    """Each window's blocks of at most TRACE_BLOCK events, with the scores before and after them.
 
-    Starting scores are passed down: the window fold gives the score before each day, a day cut into
-    sub-slices gives the score before each sub-slice, and each slice's blocks give the score before
-    each block. No list grows beyond one window's slices or one slice's blocks.
+    `fs` has the composed function of the block's events up to each of them. These are computed once; any
+    window gets an event's scores by applying them to the block's starting score x0. No list grows beyond
+    one window's slices or one slice's blocks.
     """
     in_slice = Window.partitionBy("k", "knull", "bucket", "part").orderBy("t", "event_id", "copy")
     block = F.floor((F.row_number().over(in_slice) - 1) / TRACE_BLOCK)
     fields = ("t", "event_id", "copy", "tst", "delta", "decay", "session_points", "signal_points")
-    blocks = (
+    keys = ["cluid", "bucket", "part"]
+    listed = (
         steps.withColumn("block", block)
-        .groupBy("cluid", "bucket", "part", "block")
+        .groupBy(*keys, "block")
         .agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("evs"), F.count(F.lit(1)).alias("n"))
     )
-    summary = cl.fold_summary(F.transform("evs", lambda e: e["delta"]), cfg.lower, cfg.upper)
-    composed = blocks.withColumn("f", summary).select("cluid", "bucket", "part", "block", "n", "f.*")
-    starts = _block_starts(composed, _slice_starts(chunks, _chunk_starts(fanned)))
-    return blocks.join(starts, ["cluid", "bucket", "part", "block"])
+    function = "struct<s:double,L:double,H:double>"
+    first = F.struct(cl.identity_summary().alias("f"), F.array().cast(f"array<{function}>").alias("all"))
+
+    def step(acc, e):
+        f = cl.compose_step(acc["f"], e["delta"], cfg.lower, cfg.upper)
+        return F.struct(f.alias("f"), F.array_append(acc["all"], f).alias("all"))
+
+    blocks = listed.withColumn("fs", F.aggregate("evs", first, step)["all"])
+    composed = blocks.select(*keys, "block", "n", F.element_at("fs", -1).alias("f")).select(*keys, "block", "n", "f.*")
+    grouped = (
+        composed.groupBy(*keys)
+        .agg(F.array_sort(F.collect_list(F.struct("block", *_FUNCTION))).alias("items"))
+        .join(_slice_spans(chunks, fanned), keys)
+    )
+    starts = _fold_spans(grouped, [*keys, "obs_day"], F.col("x0"), F.col("x1"), F.col("n0"))
+    starts = starts.select(*keys, "obs_day", "block", "x0", "x1", "n0")
+    return blocks.drop("n").join(starts, [*keys, "block"])
 
 
 def score_trace(
     events: DataFrame, tiers: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar = MONDAYS_2024
 ) -> DataFrame:
-    """The running score after every event of every observation window.
-
-    Each block of events is folded by itself, from the score before it.
-    """
-    lo, hi = cfg.lower, cfg.upper
+    """The running score after every event of every observation window; each step starts where the last ended."""
     steps = step_frame(events, tiers, cfg)
     chunks = chunk_frame(steps, cfg)
-    g = _traced_blocks(steps, chunks, weekly_chunk_fanout(chunks, cfg, calendar), cfg)
-    init = F.struct(
-        F.col("bx0").alias("x"),
-        F.array()
-        .cast(
-            "array<struct<event_id:bigint,tst:timestamp,delta:double,decay:double,session_points:double,"
-            "signal_points:double,prior_score:double,score:double>>"
-        )
-        .alias("rows"),
+    blocks = _traced_blocks(steps, chunks, weekly_chunk_fanout(chunks, cfg, calendar), cfg)
+    each = blocks.select(
+        "cluid", "obs_day", "x0", "x1", "n0", "fs", F.size("evs").alias("size"), F.posexplode("evs").alias("at", "e")
     )
-
-    def step(acc, e):
-        new_x = cl.clamp_step(acc["x"], e["delta"], lo, hi)
-        row = F.struct(
-            e["event_id"].alias("event_id"),
-            e["tst"].alias("tst"),
-            e["delta"].alias("delta"),
-            e["decay"].alias("decay"),
-            e["session_points"].alias("session_points"),
-            e["signal_points"].alias("signal_points"),
-            acc["x"].alias("prior_score"),
-            new_x.alias("score"),
-        )
-        return F.struct(new_x.alias("x"), F.array_append(acc["rows"], row).alias("rows"))
-
-    folded = g.select("cluid", "obs_day", "bn0", F.aggregate("evs", init, step)["rows"].alias("rows"))
-    exploded = folded.select("cluid", "obs_day", "bn0", F.posexplode("rows").alias("pos", "r"))
-    return exploded.select(
+    at = F.col("at")
+    before, f = F.get("fs", at - 1), F.get("fs", at)
+    return each.select(
         "cluid",
         F.date_from_unix_date(F.col("obs_day").cast("int")).alias("observation_date"),
-        (F.col("bn0") + F.col("pos") + F.lit(1)).cast("bigint").alias("step"),
-        "r.event_id",
-        "r.tst",
-        "r.delta",
-        "r.prior_score",
-        "r.score",
-        "r.decay",
-        "r.session_points",
-        "r.signal_points",
+        (F.col("n0") + at + 1).cast("bigint").alias("step"),
+        "e.event_id",
+        "e.tst",
+        "e.delta",
+        F.when(at == 0, F.col("x0")).otherwise(cl.apply_chunk(F.col("x0"), before)).alias("prior_score"),
+        F.when(at == F.col("size") - 1, F.col("x1")).otherwise(cl.apply_chunk(F.col("x0"), f)).alias("score"),
+        "e.decay",
+        "e.session_points",
+        "e.signal_points",
     )
 
 
@@ -254,18 +224,13 @@ def score_attribution(
     chunks = chunk_frame(steps, cfg)
     fanned = weekly_chunk_fanout(chunks, cfg, calendar)
 
-    def step(acc, e):
-        raw = acc["x"] + e["delta"]
-        cut = (raw < F.lit(cfg.lower)) | (raw > F.lit(cfg.upper))
-        return F.struct(
-            cl.clamp_step(acc["x"], e["delta"], cfg.lower, cfg.upper).alias("x"),
-            (acc["n"] + F.when(cut, 1).otherwise(0)).alias("n"),
-        )
-
-    init = F.struct(F.col("bx0").alias("x"), F.lit(0).alias("n"))
+    def cut(e, at):
+        prior = F.when(at == 0, F.col("x0")).otherwise(cl.apply_chunk(F.col("x0"), F.get("fs", at - 1)))
+        return ~(prior + e["delta"]).between(cfg.lower, cfg.upper)
+
     cuts = (
         _traced_blocks(steps, chunks, fanned, cfg)
-        .select("cluid", "obs_day", F.aggregate("evs", init, step)["n"].alias("n"))
+        .select("cluid", "obs_day", F.size(F.filter("evs", cut)).alias("n"))
         .groupBy("cluid", "obs_day")
         .agg(F.sum("n").alias("n_clamped_steps"))
     )

@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.config import MICROS_PER_DAY, ScoringConfig
@@ -203,15 +203,20 @@ def relevant_events(events: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalen
     reaches them. Both filters reach the Parquet scan. The literal reading looks ahead, so it
     keeps every event.
     """
-    if cfg.literal:
-        return events
-    last = dt.datetime.combine(calendar.last, dt.time(0), tzinfo=dt.timezone.utc)
-    start_day = calendar.first - dt.timedelta(days=cfg.lookback_days + cfg.session_window_days)
-    start = dt.datetime.combine(start_day, dt.time(0), tzinfo=dt.timezone.utc)
+    return events if cfg.literal else events_for_days(events, cfg, calendar.first_day, calendar.last_day)
+
+
+def events_for_days(events: DataFrame, cfg: ScoringConfig, first_day: int, last_day: int) -> DataFrame:
+    """As relevant_events, in the corrected reading, for observation days given by their day numbers."""
+
+    def midnight(day: int) -> Column:
+        return F.timestamp_micros(F.lit(day * MICROS_PER_DAY))
+
+    start = midnight(first_day - cfg.lookback_days - cfg.session_window_days)
     cols = ["event_id", "cluid", "tst", "event_type", "se_action"]
-    in_span = (F.col("tst") >= F.lit(start)) & (F.col("tst") <= F.lit(last))
+    in_span = (F.col("tst") >= start) & (F.col("tst") <= midnight(last_day))
     recent = events.where(F.col("cluid").isNotNull() & in_span).select(*cols)
-    older = events.where(F.col("cluid").isNotNull() & (F.col("tst") < F.lit(start)))
+    older = events.where(F.col("cluid").isNotNull() & (F.col("tst") < start))
     is_session = F.col("se_action") == F.lit(cfg.session_marker)
     edges = older.groupBy("cluid").agg(
         F.max("tst").alias("last_event"), F.max(F.when(is_session, F.col("tst"))).alias("last_session")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT, LITERAL, ScoringConfig
-from cadence.operators import approx, dedup, profiling, quality, reports, synthetic
+from cadence.operators import approx, as_known, dedup, profiling, quality, reports, returns, synthetic, weight_study
 from cadence.operators import deltas as deltas_op
 from cadence.operators import features as features_op
 from cadence.operators import scoring
@@ -215,6 +215,29 @@ def observation_limit(spark: SparkSession, root: str, n: int = 1000) -> DataFram
     return scores.join(keys, ["cluid", "observation_date"], "left_semi")
 
 
+def activity_scores_as_known(spark: SparkSession, root: str) -> DataFrame:
+    """Each score next to the one that the events known on its day would have given."""
+    return as_known.activity_scores_as_known(_events(spark, root), _tiers(spark, root), DEFAULT)
+
+
+def score_return_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per Monday, how often the higher score belongs to the customer who comes back within 30 days."""
+    outcomes = returns.with_outcome(_scores(spark, root), _events(spark, root), DEFAULT)
+    return returns.score_return_backtest(outcomes, DEFAULT)
+
+
+def signal_weight_impact(spark: SparkSession, root: str) -> DataFrame:
+    """For each weighted action, how far the scores would move without its weight."""
+    return weight_study.signal_weight_impact(_events(spark, root), _tiers(spark, root), DEFAULT)
+
+
+def signal_weight_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Each action's weight next to the one that best foretells a customer's return."""
+    events, tiers = _events(spark, root), _tiers(spark, root)
+    outcomes = returns.with_outcome(_scores(spark, root), events, DEFAULT)
+    return weight_study.signal_weight_fit(events, tiers, outcomes, DEFAULT, returns.MONDAYS_WITH_OUTCOME)
+
+
 def requested_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores for ad-hoc (customer, date) requests, one row per request id.
 
@@ -232,9 +255,10 @@ def requested_scores(spark: SparkSession, root: str) -> DataFrame:
     asked = pairs.select("cluid").distinct()
     # The log is read once for all later steps: their events are kept in the shared folder.
     events = _store(spark, None).staged(events.drop("loaded_at").join(asked, "cluid", "left_semi"))
-    span = pairs.agg(F.min("observation_date").alias("lo"), F.max("observation_date").alias("hi")).first()
-    if span.lo is not None:
-        events = scoring.relevant_events(events, DEFAULT, scoring.WeeklyCalendar(span.lo, span.hi))
+    day = F.unix_date("observation_date")
+    first, last = pairs.agg(F.min(day), F.max(day)).first()
+    if first is not None:
+        events = scoring.events_for_days(events, DEFAULT, first, last)
     chunks = scoring.chunk_frame(scoring.step_frame(events, _tiers(spark, root), DEFAULT), DEFAULT)
     answered = scoring.scores_for_dates(chunks, pairs, DEFAULT)
     return requests.join(answered, ["cluid", "observation_date"], "left").select(

@@ -21,34 +21,37 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm_value(v, digits: int = 9):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        if v == 0:
-            return 0.0
-        return float(f"{v:.{digits}g}")
+def plain(v):
+    """A value as both sides give it: instants in UTC, lists as tuples, no undefined numbers."""
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(norm_value(x, digits) for x in v)
+        return tuple(plain(x) for x in v)
     return v
 
 
-def norm_rows(rows, digits: int = 9):
-    return [tuple(norm_value(x, digits) for x in r) for r in rows]
+def split_floats(row):
+    """The row without its floats, and these in order; NULLs keep their place."""
+    floats = []
 
+    def rest(v):
+        if isinstance(v, float):
+            floats.append(v)
+            return "float"
+        return tuple(rest(x) for x in v) if isinstance(v, tuple) else v
 
-def sort_key(r):
-    return tuple((x is None, str(x)) for x in r)
+    return repr(rest(plain(row))), floats
 
 
-def assert_same_rows(spark_rows, duck_rows, digits: int = 9):
-    a = sorted(norm_rows(spark_rows, digits), key=sort_key)
-    b = sorted(norm_rows(duck_rows, digits), key=sort_key)
-    if a != b:
-        sa, sb = set(a), set(b)
-        raise AssertionError(
-            f"{len(a)} vs {len(b)} rows; only spark: {sorted(sa - sb, key=sort_key)[:5]}; "
-            f"only reference: {sorted(sb - sa, key=sort_key)[:5]}"
-        )
+def assert_same_rows(spark_rows, duck_rows, rel_tol: float = 1e-8):
+    """Rows match by everything but their floats, and then one by one within the tolerance.
+
+    Rows alike in all else are paired in the order of their floats.
+    """
+    a, b = (sorted(split_floats(tuple(r)) for r in rows) for rows in (spark_rows, duck_rows))
+    assert len(a) == len(b), f"{len(a)} and {len(b)} rows"
+    for (left, xs), (right, ys) in zip(a, b):
+        same = left == right and all(math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-12) for x, y in zip(xs, ys))
+        assert same, f"only spark: {left} {xs}; only reference: {right} {ys}"

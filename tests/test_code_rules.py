@@ -7,8 +7,9 @@ LIB = pathlib.Path(__file__).resolve().parent.parent / "cadence"
 
 # Files allowed to collect, each for a result with a proven size bound: the list of busy
 # customer-days (at most 100,000 rows), the customer buckets a streaming batch touched (at most
-# the bucket count), and one-row aggregates (totals, request date span).
-COLLECT_ALLOWED = {"operators/slicing.py", "streaming/jobs.py"}
+# the bucket count), one-row aggregates (totals, request date span), and the weight table with one
+# number for each pair of its actions.
+COLLECT_ALLOWED = {"operators/slicing.py", "operators/weight_study.py", "streaming/jobs.py"}
 
 
 def _sources():

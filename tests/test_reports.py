@@ -41,10 +41,10 @@ def _check_trace_chains(spark, root, cfg=None):
         assert [r.step for r in rows] == list(range(1, len(rows) + 1))
         assert rows[0].prior_score == 0.0
         for prev, cur in zip(rows, rows[1:]):
-            assert math.isclose(cur.prior_score, prev.score, rel_tol=1e-12, abs_tol=1e-12)
+            assert cur.prior_score == prev.score
         for r in rows:
-            assert r.score == min(50.0, max(-50.0, r.prior_score + r.delta))
-        assert math.isclose(rows[-1].score, scores[key], rel_tol=1e-9, abs_tol=1e-9)
+            assert math.isclose(r.score, min(50.0, max(-50.0, r.prior_score + r.delta)), rel_tol=1e-9, abs_tol=1e-9)
+        assert rows[-1].score == scores[key]
 
 
 def test_score_trace_chains_to_scores(spark):
@@ -209,3 +209,19 @@ def test_edit_candidates_set_very_long_names_aside(spark):
     got = {r.a for r in edit_candidates(left, right, "a", "b", 2).collect()}
     assert got == {"card_opened", "card_opend", "card_openedxy"}
     assert edit_candidates(left, right.limit(0), "a", "b", 2).count() == 0
+
+
+def test_requests_may_ask_for_any_date(spark, tmp_path):
+    """Dates at both ends of the calendar find no events and do no harm to other requests."""
+    import datetime as dt
+
+    for name in ("app_events", "signal_tiers"):
+        spark.read.parquet(f"{table_root('sf0.001')}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    requests = spark.read.parquet(f"{table_root('sf0.001')}/score_requests.parquet").limit(20)
+    customer = requests.where("cluid IS NOT NULL").first().cluid
+    far = [(-i, customer, day, None) for i, day in enumerate([dt.date(1, 1, 5), dt.date(1900, 1, 1), dt.date(9999, 12, 31)], 1)]
+    requests.unionByName(spark.createDataFrame(far, requests.schema)).write.parquet(f"{tmp_path}/score_requests.parquet")
+    got = {r.request_id: r for r in jobs.requested_scores(spark, str(tmp_path)).collect()}
+    assert [(got[-i].n_events, got[-i].score) for i in (1, 2, 3)] == [(0, None)] * 3
+    want = {r.request_id: r for r in jobs.requested_scores(spark, table_root("sf0.001")).collect()}
+    assert all(r == want[i] for i, r in got.items() if i > 0)
