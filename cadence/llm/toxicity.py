@@ -2,9 +2,11 @@
 
 A lexicon maps words to symbols (insult, suspect, threat, target, negation, report, other). Three
 transducers then pass over a clause's symbols and are composed into one table: the first marks
-what follows a negation, the second what follows a verb of speech, the third what is aimed at
-somebody. The composed output says how each insult, suspect word or threat is meant, and every such reading has
-a weight learned from labelled texts. An insult that is aimed at nobody is a reading too, with a weight of its
+what follows a negation, the second what follows a verb of speech, the third insults said of somebody named
+before. Another one passes back from the clause's end and marks what is aimed at somebody named after it: a
+threat is only aimed in this way ("kill you", but not "you should kill the process"), an insult in either. The
+output says how each insult, suspect word or threat is meant, and every such reading has a weight learned
+from labelled texts. An insult that is aimed at nobody is a reading too, with a weight of its
 own, because labelled texts count as toxic for such insults as well.
 """
 
@@ -40,12 +42,15 @@ CLAUSE_END = re.compile(r"[.!?;:\n]")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 #: Words after a negation that it still covers.
 NEGATION_REACH = 3
+#: Words from a threat to the one whom it is aimed at, that one included.
+TARGET_REACH = 3
 
 Step = tuple[object, tuple]
 #: Learned beginnings of words with their symbols.
 Stems = tuple[tuple[str, str], ...]
 #: The symbols that can score.
-SCORED = ("insult", "suspect", "threat")
+INSULTING = ("insult", "suspect")
+SCORED = (*INSULTING, "threat")
 
 
 class Transducer:
@@ -87,13 +92,26 @@ def _negation() -> Transducer:
     return Transducer(0, table)
 
 
-def _after(opener: str, mark: str) -> Transducer:
-    """Marks every scoring symbol that follows `opener` in the clause."""
+def _after(opener: str, mark: str, kinds: tuple[str, ...]) -> Transducer:
+    """Marks every symbol of these kinds that follows `opener` in the clause."""
     table = {(False, opener): (True, None)}
-    return Transducer(False, table | {(True, kind): (True, mark) for kind in SCORED})
+    return Transducer(False, table | {(True, kind): (True, mark) for kind in kinds})
 
 
-GRAMMAR = Composed(Composed(_negation(), _after("report", "reported")), _after("target", "aimed"))
+def _before_target() -> Transducer:
+    """For a clause read backwards: marks threats up to TARGET_REACH words before a target, insults right before it."""
+    table = {(left, "target"): (TARGET_REACH, None) for left in range(TARGET_REACH + 1)}
+    for left in range(1, TARGET_REACH + 1):
+        table |= {(left, kind): (left - 1, None) for kind in ("other", "negation", "report")}
+        table |= {(left, kind): (left - 1, "aimed" if left == TARGET_REACH else None) for kind in INSULTING}
+        table[left, "threat"] = (left - 1, "aimed")
+    return Transducer(0, table)
+
+
+FORWARD = Composed(
+    Composed(_negation(), _after("report", "reported", SCORED)), _after("target", "aimed", INSULTING)
+)
+BACKWARD = _before_target()
 
 #: Every reading that the grammar can give.
 READINGS = [
@@ -147,16 +165,25 @@ def clauses(text: str, stems: Stems) -> list[tuple[int, int]]:
     return found
 
 
+def read_clause(symbols: list[tuple]) -> list[tuple]:
+    """The symbols of a clause with the marks that both passes give them, each mark once."""
+    for transducer in (FORWARD, BACKWARD):
+        state, marked = transducer.start, []
+        for symbol in symbols:
+            state, out = transducer.step(state, symbol)
+            marked.append(out)
+        # The second pass reads backwards, and leaves the clause in its order again.
+        symbols = marked[::-1]
+    return [tuple(dict.fromkeys(symbol)) for symbol in symbols]
+
+
 def readings(text: str | None, stems: Stems) -> Counter:
     """How often the grammar gives each reading, over the whole text."""
     text = (text or "").lower()
     counts: Counter = Counter()
     for start, end in clauses(text, stems):
-        state = GRAMMAR.start
-        for word in WORD.findall(text, start, end):
-            state, out = GRAMMAR.step(state, _symbol(word, stems))
-            if out[0] in SCORED:
-                counts[out] += 1
+        meant = read_clause([_symbol(word, stems) for word in WORD.findall(text, start, end)])
+        counts.update(symbol for symbol in meant if symbol[0] in SCORED)
     return counts
 
 

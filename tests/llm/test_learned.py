@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.llm.learning import fit_logistic, held_out
 from cadence.llm.quality import fit_quality, with_quality
-from cadence.llm.toxicity import GRAMMAR, fit_toxicity, readings, with_toxicity
+from cadence.llm.toxicity import fit_toxicity, read_clause, readings, with_toxicity
 from corpus import ODD_TEXTS, prose
 
 
@@ -58,7 +58,38 @@ def test_grammar_tells_readings_apart():
     assert dict(readings("The paper wrote idiot. A calm day.", ())) == {("insult", "reported"): 1}
     assert dict(readings("A calm idiotic day, nothing else", ())) == {}
     assert dict(readings(None, ())) == {}
-    assert GRAMMAR.step(GRAMMAR.start, ("other",))[1] == ("other",)
+    assert dict(readings("I will kill you.", ())) == {("threat", "aimed"): 1}
+    assert dict(readings("You should kill the process.", ())) == {("threat",): 1}
+    assert dict(readings("I won't ever hurt any of them; never kill him", ())) == {
+        ("threat", "aimed"): 1,
+        ("threat", "negated", "aimed"): 1,
+    }
+    assert dict(readings("They said they would burn it all", ())) == {("threat", "reported"): 1}
+    assert dict(readings("Moron, you. Stupid idea of you", ())) == {("insult", "aimed"): 1, ("insult",): 1}
+
+
+def plainly_read(clause):
+    """Every word's marks from the words around it."""
+    meant = []
+    for i, kind in enumerate(clause):
+        scored = kind in ("insult", "suspect", "threat")
+        near = [j for j in range(max(0, i - 3), i) if clause[j] == "negation"]
+        after = clause[i + 1 : i + (4 if kind == "threat" else 2)]
+        marks = {
+            "negated": bool(near),
+            "reported": "report" in clause[:i],
+            "aimed": "target" in after or (kind != "threat" and "target" in clause[:i]),
+        }
+        meant.append((kind, *(mark for mark, there in marks.items() if scored and there)))
+    return meant
+
+
+def test_transducers_mark_what_the_surroundings_say():
+    rng = random.Random(2)
+    kinds = ["other", "other", "insult", "suspect", "threat", "target", "negation", "report"]
+    for _ in range(3000):
+        clause = rng.choices(kinds, k=rng.randint(0, 9))
+        assert read_clause([(kind,) for kind in clause]) == plainly_read(clause)
 
 
 def test_odd_texts_and_missing_labels(spark):
