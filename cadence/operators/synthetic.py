@@ -9,12 +9,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.hashing import uniform
 from cadence.functions.sizing import broadcast_bounded
 from cadence.functions.timecols import to_day_number
+from cadence.session import shared_dir
 
 # Softmax scale per vocabulary kind.
 RANK_SCALES = {"se_action": 60.0, "event_type": 10.0}
@@ -22,6 +23,8 @@ RANK_SCALES = {"se_action": 60.0, "event_type": 10.0}
 # Draws are matched to names through this many equal-width slots of [0, 1).
 DRAW_SLOTS = 4096
 MAX_BROADCAST_SLOTS = 1_000_000
+#: Events expected in one piece of a day at most.
+MAX_PIECE_RATE = 50.0
 
 
 def rank_softmax_weights(vocabulary: DataFrame) -> DataFrame:
@@ -78,6 +81,57 @@ def weighted_category_assign(
     )
 
 
+def numbered_by_activity(events: DataFrame) -> DataFrame:
+    """(number, n_events) of every known customer, numbered from 0 by events descending, then by id.
+
+    Customers are sorted over all tasks. A row's number is its place in its task plus the customers of the
+    tasks before, so nothing passes through a single task but one count per task.
+    """
+    shared_dir(events.sparkSession)  # names the folder for checkpoints
+    counts = events.where(F.col("cluid").isNotNull()).groupBy("cluid").agg(F.count(F.lit(1)).alias("n_events"))
+    # The upper bits of this id are the task's number, the lower ones the row's place in it.
+    placed = counts.orderBy(F.desc("n_events"), "cluid").withColumn("place", F.monotonically_increasing_id()).checkpoint()
+    task = F.shiftright("place", 33)
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = placed.groupBy(task.alias("task")).agg(F.count(F.lit(1)).alias("n"))
+    tasks = tasks.select("task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
+    inside = F.col("place") - F.shiftleft(F.col("task"), 33)
+    # One row per task of the sort.
+    return (
+        placed.withColumn("task", task)
+        .join(F.broadcast(tasks), "task")
+        .select((F.col("first") + inside).alias("number"), "n_events")
+    )
+
+
+def with_drawn_name(rows: DataFrame, vocabulary: DataFrame, kind: str, draw: Column, column: str) -> DataFrame:
+    """Adds a name of one kind to every row, drawn with the design probabilities by `draw`, uniform in [0, 1)."""
+    weights = rank_softmax_weights(vocabulary).where(F.col("kind") == kind)
+    slots = broadcast_bounded(category_slots(weights).withColumnRenamed("name", column), MAX_BROADCAST_SLOTS)
+    drawn = rows.withColumn("u", draw).withColumn("slot", F.floor(F.col("u") * DRAW_SLOTS).cast("int"))
+    inside = (F.col("u") >= F.col("lo")) & (F.col("u") < F.col("hi"))
+    return drawn.join(slots, "slot").where(inside).select(*rows.columns, column)
+
+
+def standin_log(
+    events: DataFrame, vocabulary: DataFrame, start: dt.date = dt.date(2024, 1, 1), days: int = 365, seed: int = 42
+) -> DataFrame:
+    """An invented event log with as many customers as a real one, and as busy: cluid, tst, event_type, se_action.
+
+    Customers are numbered by their activity, so no real id is carried over. Each has a Poisson-distributed
+    number of events a day, its real events over `days` on average, at uniform times. Types and actions are
+    drawn independently with their design probabilities. The rows depend on the input and the seed only.
+    """
+    rates = numbered_by_activity(events).select(
+        F.lpad(F.col("number").cast("string"), 8, "0").alias("cluid"),
+        (F.col("n_events") / F.lit(float(days))).alias("rate"),
+    )
+    log = event_arrivals(rates, start, start + dt.timedelta(days=days), seed, keep_draw=True)
+    for number, kind in enumerate(("event_type", "se_action")):
+        log = with_drawn_name(log, vocabulary, kind, uniform(F.lit(seed), F.lit(number), F.col("draw")), kind)
+    return log.select("cluid", "tst", "event_type", "se_action")
+
+
 def customer_rates(spark: SparkSession, n: int = 1000, seed: int = 42) -> DataFrame:
     """n customers with zero-padded 8-digit ids and a lognormal(1, 1) daily event rate.
 
@@ -93,16 +147,28 @@ def customer_rates(spark: SparkSession, n: int = 1000, seed: int = 42) -> DataFr
     ).orderBy("rate")
 
 
-def event_arrivals(rates: DataFrame, start: dt.date, end: dt.date, seed: int = 42) -> DataFrame:
+def event_arrivals(
+    rates: DataFrame, start: dt.date, end: dt.date, seed: int = 42, keep_draw: bool = False
+) -> DataFrame:
     """Events of each customer: a Poisson(rate) count per day of [start, end), at uniform times.
 
-    Work is spread over (customer, day) rows; each row draws its count by inverting the
-    Poisson distribution function on a hashed uniform, with the terms kept as logarithms so
-    large rates do not underflow, and then emits that many events with uniform times of day.
+    A busy customer's day is cut into equal pieces with at most MAX_PIECE_RATE events expected in each,
+    which leaves counts and times distributed as before. Each piece draws its count by inverting the
+    Poisson distribution function on a hashed uniform, and then emits that many events at uniform
+    times. `keep_draw` adds a hash of its own to every event, for further draws.
     """
     first, last = to_day_number(start), to_day_number(end) - 1
     days = rates.select("cluid", "rate", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
-    u = uniform(F.lit(seed), F.col("cluid"), F.col("day"), F.lit(0))
+    pieces = F.greatest(F.ceil(F.col("rate") / MAX_PIECE_RATE), F.lit(1)).cast("bigint")
+    days = days.select(
+        "cluid",
+        "day",
+        (F.col("rate") / pieces).alias("rate"),
+        (F.lit(86_400_000_000.0) / pieces).alias("width"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias("piece"),
+    )
+    key = [F.lit(seed), F.col("cluid"), F.col("day"), F.col("piece")]
+    u = uniform(*key, F.lit(0))
     k_max = F.ceil(F.col("rate") + F.lit(10.0) * F.sqrt(F.col("rate")) + F.lit(20.0)).cast("int")
     ks = F.sequence(F.lit(0), k_max)
     log_rate = F.log(F.col("rate"))
@@ -118,10 +184,12 @@ def event_arrivals(rates: DataFrame, start: dt.date, end: dt.date, seed: int = 4
     cdf = F.aggregate(ks, init, step)
     counted = days.withColumn("n_events", cdf["n"])
     events = counted.where(F.col("n_events") > 0).select(
-        "cluid", "day", F.explode(F.sequence(F.lit(1), F.col("n_events"))).alias("ordinal")
+        "cluid", "day", "piece", "width", F.explode(F.sequence(F.lit(1), F.col("n_events"))).alias("ordinal")
     )
-    offset = F.floor(uniform(F.lit(seed), F.col("cluid"), F.col("day"), F.col("ordinal")) * F.lit(86_400_000_000.0))
+    offset = F.floor((F.col("piece") + uniform(*key, F.col("ordinal"))) * F.col("width"))
+    offset = F.least(offset, F.lit(86_400_000_000 - 1))
     return events.select(
         "cluid",
         F.timestamp_micros(F.col("day") * F.lit(86_400_000_000) + offset.cast("bigint")).alias("tst"),
+        *([F.xxhash64(*key, F.col("ordinal"), F.lit("draw")).alias("draw")] if keep_draw else []),
     )

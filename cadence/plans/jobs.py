@@ -7,6 +7,7 @@ and ``vocabulary`` as Parquet. Jobs whose purpose is to store a table write it t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,14 @@ from cadence.operators import approx, as_known, dedup, profiling, quality, repor
 from cadence.operators import deltas as deltas_op
 from cadence.operators import features as features_op
 from cadence.operators import scoring
+from cadence.operators.repair import repair_events
 from cadence.functions.timecols import day_number_long, micros, week_start_monday
 from cadence.operators.scoring import MONDAYS_2024
 from cadence.session import use_utc
 from cadence.sources import tables
+from cadence.sources.export import FORMATS, export_event_table
 from cadence.sources.ingest import event_ingest as ingest_events
+from cadence.sources.ingest import split_valid
 from cadence.sources.store import TableStore
 
 LITERAL_CFG = DEFAULT.with_mode(LITERAL)
@@ -53,6 +57,28 @@ def event_ingest(spark: SparkSession, root: str, store: TableStore | None = None
     return ingest_events(_events(spark, root), _store(spark, store))
 
 
+def event_repair(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Stores the log with one row per event and standard spellings; unusable events go to quarantine."""
+    store = _store(spark, store)
+    repaired, unusable = repair_events(_events(spark, root), tables.vocabulary(spark, root))
+    store.replace(unusable, "events_repair_quarantine")
+    return store.replace(repaired, "events_repaired")
+
+
+def event_table_export(
+    spark: SparkSession, root: str, store: TableStore | None = None, formats: Sequence[str] = FORMATS
+) -> DataFrame:
+    """Publishes the typed event table in each storage format and returns every copy read back."""
+    valid, _ = split_valid(_events(spark, root))
+    return export_event_table(valid, _store(spark, store), formats)
+
+
+def standin_log_build(spark: SparkSession, root: str, store: TableStore | None = None, seed: int = 42) -> DataFrame:
+    """Stores an invented log with as many customers as the real one, as busy, to share or test with."""
+    log = synthetic.standin_log(_events(spark, root), tables.vocabulary(spark, root), seed=seed)
+    return _store(spark, store).replace(log, "standin_events")
+
+
 def event_features_build(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Stores the per-event feature table (corrected reading) and returns it."""
     feats = features_op.event_features(_events(spark, root), DEFAULT)

@@ -36,14 +36,20 @@ class TableStore:
         return self.spark.table(self.name(table))
 
     def replace(
-        self, df: DataFrame, table: str, partition_by: list[str] | None = None, format: str = "parquet"
+        self,
+        df: DataFrame,
+        table: str,
+        partition_by: list[str] | None = None,
+        format: str = "parquet",
+        options: dict[str, str] | None = None,
     ) -> DataFrame:
         """Writes df as the table's full content, whatever it held before; returns it read back.
 
-        Rows of one partition are brought together first, so that each gets few files.
+        Rows of one partition are brought together first, so that each gets few files. `options` are those of
+        the format; the table keeps them for its readers.
         """
         df = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = df.write.mode("overwrite").format(format).option("path", self.path(table))
+        writer = df.write.mode("overwrite").format(format).options(**(options or {})).option("path", self.path(table))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.name(table))
