@@ -67,8 +67,65 @@ SENTENCES = {
     "cc-by-sa-ref": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0", "This work by {author} is licensed under CC BY-SA 4.0"],
     "cc-by-nc-ref": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0", "This work by {author} is licensed under CC BY-NC 4.0"],
     "cc0-ref": ["Released under CC0 1.0", "Dedicated to the public domain under CC0 1.0"],
+    "gpl-2-ref": [
+        "Licensed under the GNU General Public License, version 2",
+        "GNU General Public License version 2",
+    ],
+    "lgpl-2.1-ref": [
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        "GNU Lesser General Public License version 2.1",
+    ],
+    "gpl-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation"
+    ],
+    "lgpl-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+        "published by the Free Software Foundation"
+    ],
+    "version-2": [
+        "either version 2 of the License, or (at your option) any later version",
+        "version 2 of the License",
+    ],
+    "version-2.1": [
+        "either version 2.1 of the License, or (at your option) any later version",
+        "version 2.1 of the License",
+    ],
+    "mpl-2-ref": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License, version 2.0",
+    ],
+    "mpl-2-copy": [
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/"
+    ],
+    "isc-ref": ["ISC License", "Released under the ISC License", "Licensed under the ISC License"],
+    "isc-grant": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ],
     "reserved": ["All rights reserved", "All rights reserved by {holder}"],
+    "spdx-tag": ["SPDX-License-Identifier"],
 }
+
+#: Short identifiers that stand after an SPDX tag, by licence.
+SPDX_IDENTIFIERS = {
+    "MIT": ["MIT"],
+    "BSD": ["BSD-2-Clause", "BSD-3-Clause"],
+    "Apache-2.0": ["Apache-2.0"],
+    "GPL-2.0": ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"],
+    "GPL-3.0": ["GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"],
+    "LGPL-2.1": ["LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"],
+    "MPL-2.0": ["MPL-2.0"],
+    "ISC": ["ISC"],
+    "CC-BY-4.0": ["CC-BY-4.0"],
+    "CC-BY-SA-4.0": ["CC-BY-SA-4.0"],
+    "CC-BY-NC-4.0": ["CC-BY-NC-4.0"],
+    "CC0-1.0": ["CC0-1.0"],
+}
+SENTENCES |= {f"spdx-{licence}": names for licence, names in SPDX_IDENTIFIERS.items()}
+
 #: What a reference to a licence, or "All rights reserved", may follow in the same sentence.
 OWNERS = ("Copyright {year and holder}", "(c) {year and holder}", "© {year and holder}")
 
@@ -97,11 +154,23 @@ RULES = (
     Rule("Apache-2.0", ("apache-2-ref", "apache-2-comply")),
     Rule("Apache-2.0", ("apache-2-ref",)),
     Rule("GPL-3.0", ("gpl-free", "gpl-3-terms")),
+    Rule("GPL-3.0", ("gpl-3-terms",)),
     Rule("GPL-3.0", ("gpl-3-ref",)),
+    Rule("GPL-2.0", ("gpl-free", "gpl-terms", "version-2")),
+    Rule("GPL-2.0", ("gpl-terms", "version-2")),
+    Rule("GPL-2.0", ("gpl-2-ref",)),
+    Rule("LGPL-2.1", ("lgpl-terms", "version-2.1")),
+    Rule("LGPL-2.1", ("lgpl-2.1-ref",)),
+    Rule("MPL-2.0", ("mpl-2-ref", "mpl-2-copy")),
+    Rule("MPL-2.0", ("mpl-2-ref",)),
+    Rule("ISC", ("isc-ref", "isc-grant")),
+    Rule("ISC", ("isc-grant",)),
+    Rule("ISC", ("isc-ref",)),
     Rule("CC-BY-SA-4.0", ("cc-by-sa-ref",)),
     Rule("CC-BY-NC-4.0", ("cc-by-nc-ref",)),
     Rule("CC-BY-4.0", ("cc-by-ref",)),
     Rule("CC0-1.0", ("cc0-ref",)),
+    *(Rule(licence, ("spdx-tag", f"spdx-{licence}")) for licence in SPDX_IDENTIFIERS),
     Rule("all-rights-reserved", ("reserved",)),
 )
 

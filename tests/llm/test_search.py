@@ -152,6 +152,32 @@ def test_licence_sentences_with_year_and_holder():
     assert licence_notices(bsd.format(holder="Acme"))[0][0].sentences[-1] == "bsd-name"
 
 
+def test_licence_headers_of_source_files():
+    # Program names are made up for the test.
+    published = "as published by the Free Software Foundation"
+    change = "you can redistribute it and/or modify it under the terms of the GNU"
+    later = "of the License, or (at your option) any later version."
+    headers = {
+        f"Foo is free software: {change} General Public License {published}, either version 3 {later}": "GPL-3.0",
+        f"Foo is free software; {change} General Public License {published}; either version 2 {later}": "GPL-2.0",
+        f"This program is free software; {change} General Public License {published}; version 2 of the License.": "GPL-2.0",
+        f"This library is free software; {change} Lesser General Public License {published}; either version 2.1 {later}": "LGPL-2.1",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.": "MPL-2.0",
+        f"ISC License\n\nCopyright (c) 2024, Example Holder\n\n{SENTENCES['isc-grant'][0]}.": "ISC",
+        "SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0",
+        "SPDX-License-Identifier: Apache-2.0": "Apache-2.0",
+        "SPDX-License-Identifier: MIT": "MIT",
+    }
+    for header, licence in headers.items():
+        for mark in ("", "# ", " * ", "// "):
+            lines = [line for part in header.split("\n") for line in textwrap.wrap(part, 74) or [""]]
+            text = "\n".join(mark + line for line in lines) + f"\n\n{prose(3, 40)}"
+            assert [r.licence for r, _, _ in licence_notices(text)] == [licence], text
+    assert [r.licence for r, _, _ in licence_notices("/* SPDX-License-Identifier: ISC */\nint a;")] == ["ISC"]
+    assert not licence_notices("The software came from MIT.\nMIT\nISC. Version 2 of the License")
+
+
 #: The strict patterns, written plainly.
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
