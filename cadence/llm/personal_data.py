@@ -46,6 +46,30 @@ ANNOUNCED = {
 #: Words that announce a number of another kind.
 OTHERWISE = re.compile(r"(?:\b(?:id|no|nr|version|order|invoice|isbn|token|key|page)\b|[=#/_])\W*$", re.IGNORECASE)
 TOP_DOMAINS = {"com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "eu", "uk", "info"}
+#: Card issuers: first digits from and to (both included), and the lengths of their card numbers.
+ISSUERS = (
+    ("4", "4", (13, 16, 19)),  # Visa
+    ("51", "55", (16,)),  # Mastercard
+    ("2221", "2720", (16,)),  # Mastercard
+    ("34", "34", (15,)),  # American Express
+    ("37", "37", (15,)),  # American Express
+    ("300", "305", (14, 16, 17, 18, 19)),  # Diners Club
+    ("36", "36", (14, 15, 16, 17, 18, 19)),  # Diners Club
+    ("38", "39", (16, 17, 18, 19)),  # Diners Club
+    ("3528", "3589", (16, 17, 18, 19)),  # JCB
+    ("6011", "6011", (16, 17, 18, 19)),  # Discover
+    ("644", "659", (16, 17, 18, 19)),  # Discover
+    ("62", "62", (16, 17, 18, 19)),  # UnionPay
+    ("50", "50", (12, 13, 14, 15, 16, 17, 18, 19)),  # Maestro
+    ("56", "58", (12, 13, 14, 15, 16, 17, 18, 19)),  # Maestro
+)
+#: Country calling codes: the short ones, and the first two digits of those with three.
+SHORT_CALLING_CODES = (
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 "
+    "86 90 91 92 93 94 95 98"
+).split()
+LONG_CALLING_CODES = "21 22 23 24 25 26 29 35 37 38 42 50 59 67 68 69 80 85 87 88 96 97 99".split()
+_CALLING_CODE = re.compile(f"(?:{'|'.join(SHORT_CALLING_CODES)}|(?:{'|'.join(LONG_CALLING_CODES)})[0-9])")
 LABELERS = 5
 
 
@@ -112,6 +136,19 @@ def proposals(text: str) -> Iterator[Span]:
             yield Span(m.start(), 2, m.end())
 
 
+def known_card(digits: str) -> bool:
+    """Whether an issuer gives out card numbers of this beginning and length."""
+    return any(low <= digits[: len(low)] <= high and len(digits) in sizes for low, high, sizes in ISSUERS)
+
+
+def known_phone(found: str) -> bool:
+    """Whether a number begins with a country's calling code after + or 00, or with an area code in brackets."""
+    international = re.match(r"\+|\(?00(?=[^0])", found)
+    if international:
+        return bool(_CALLING_CODE.match(_digits(found[international.end() :])))
+    return bool(re.match(r"\([0-9]{2,5}\)", found))
+
+
 def votes(text: str, span: Span) -> tuple[int, ...]:
     """What each labeler says about a span: 1 for personal data, -1 against, 0 for no opinion."""
     found, kind = text[span.start : span.end], KINDS[span.kind]
@@ -124,10 +161,10 @@ def votes(text: str, span: Span) -> tuple[int, ...]:
         shape, known = 1, -1 if digits.startswith("0") else 0
     elif kind == "card":
         shape = 1 if _luhn(digits) else -1
-        known = 1 if digits[0] in "3456" else -1
+        known = 1 if known_card(digits) else -1
     else:
         shape = 1 if re.search(r"[0-9]{3}[ .-][0-9]{4}$", found) else -1
-        known = 1 if found[0] == "+" or re.match(r"\([0-9]{2,5}\)", found) else -1
+        known = 1 if known_phone(found) else -1
     around = text[span.start - 1 : span.start] + text[span.end : span.end + 1]
     return (
         shape,
@@ -225,7 +262,7 @@ def with_personal_data(docs: DataFrame, models: Models, column: str = "spans") -
     """`docs` with an array of the personal data in each whole text: kind, start, end and strict.
 
     Places count characters, the end exclusive. Null and empty texts have an empty array. An existing
-    column of that name is replaced.
+    column of that name is replaced, repeated rows are kept, and an empty table gives an empty one.
     """
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,strict:boolean>>")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cadence.llm import decontamination, url_filter
 from cadence.llm.decontamination import find_benchmark_items, shingles, without_benchmark_items, words_of
 from cadence.llm.licences import SENTENCES, licence_notices, scan_licences
-from cadence.llm.personal_data import fit_span_classifier, redact, strict_spans, with_personal_data
+from cadence.llm.personal_data import fit_span_classifier, known_card, known_phone, redact, strict_spans, with_personal_data
 from cadence.llm.queries import URL_RULES
 from corpus import ODD_TEXTS, prose
 
@@ -178,6 +178,16 @@ def test_licence_headers_of_source_files():
     assert not licence_notices("The software came from MIT.\nMIT\nISC. Version 2 of the License")
 
 
+def test_issuers_and_calling_codes():
+    # Well-known test card numbers and made-up phone numbers.
+    cards = {"4111111111111111": True, "378282246310005": True, "3782822463100051": False, "5555555555554444": True}
+    cards |= {"2221000000000009": True, "2220999999999999": False, "30569309025904": True, "9999999999999995": False}
+    assert {digits: known_card(digits) for digits in cards} == cards
+    phones = {"+1 212 555 0100": True, "+49 30 5550100": True, "+353 1 555 0100": True, "+28 555 0100 00": False}
+    phones |= {"0049 30 5550100": True, "(030) 555 0100": True, "030 555 0100": False, "0000 5550100": False}
+    assert {number: known_phone(number) for number in phones} == phones
+
+
 #: The strict patterns, written plainly.
 PLAIN = [
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
