@@ -264,15 +264,14 @@ def signal_weight_fit(spark: SparkSession, root: str) -> DataFrame:
     return weight_study.signal_weight_fit(events, tiers, outcomes, DEFAULT, returns.MONDAYS_WITH_OUTCOME)
 
 
-def requested_scores(spark: SparkSession, root: str) -> DataFrame:
+def answer_requests(requests: DataFrame, events: DataFrame, tiers: DataFrame, store: TableStore) -> DataFrame:
     """Scores for ad-hoc (customer, date) requests, one row per request id.
 
     Only the requested customers' events between the earliest window start and the latest
     requested date are scored, older history reduced to each customer's last event and session:
     their features depend on nothing later, and other customers do not affect them.
     """
-    events = _events(spark, root)
-    requests = tables.score_requests(spark, root).dropDuplicates(["request_id"])
+    requests = requests.dropDuplicates(["request_id"])
     pairs = (
         requests.where(F.col("cluid").isNotNull() & F.col("observation_date").isNotNull())
         .select("cluid", "observation_date")
@@ -280,12 +279,12 @@ def requested_scores(spark: SparkSession, root: str) -> DataFrame:
     )
     asked = pairs.select("cluid").distinct()
     # The log is read once for all later steps: their events are kept in the shared folder.
-    events = _store(spark, None).staged(events.drop("loaded_at").join(asked, "cluid", "left_semi"))
+    events = store.staged(events.drop("loaded_at").join(asked, "cluid", "left_semi"))
     day = F.unix_date("observation_date")
     first, last = pairs.agg(F.min(day), F.max(day)).first()
     if first is not None:
         events = scoring.events_for_days(events, DEFAULT, first, last)
-    chunks = scoring.chunk_frame(scoring.step_frame(events, _tiers(spark, root), DEFAULT), DEFAULT)
+    chunks = scoring.chunk_frame(scoring.step_frame(events, tiers, DEFAULT), DEFAULT)
     answered = scoring.scores_for_dates(chunks, pairs, DEFAULT)
     return requests.join(answered, ["cluid", "observation_date"], "left").select(
         "request_id",
@@ -296,6 +295,12 @@ def requested_scores(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def requested_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores for ad-hoc (customer, date) requests, one row per request id."""
+    requests = tables.score_requests(spark, root)
+    return answer_requests(requests, _events(spark, root), _tiers(spark, root), _store(spark, None))
+
+
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the feature, observation and observation-event stages."""
     return reports.stage_row_counts(_events(spark, root), DEFAULT)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT
+from cadence.functions.timecols import date_micros, micros
 from cadence.operators import dedup, reports, scoring
 from cadence.operators import features as features_op
 from cadence.operators.scoring import MONDAYS_2024, WeeklyCalendar
-from cadence.plans.jobs import _events, _tiers
+from cadence.plans.jobs import _events, _tiers, answer_requests
 from cadence.sources import tables
 from cadence.sources.store import TableStore
 
@@ -144,6 +145,57 @@ def late_event_rescore(spark: SparkSession, root: str, store: TableStore | None
     return changed
 
 
+#: Answers to requests that differ by no more are the same.
+SAME_ANSWER = 1e-6
+
+
+def correct_answers(
+    store: TableStore, log: str, answers: str, batch: DataFrame, requests: DataFrame, tiers: DataFrame
+) -> DataFrame:
+    """Merges a late batch into a stored log and corrects the stored answers that it reaches.
+
+    An event changes a customer's scores only on days from its own on. So only requests for such a day are
+    answered again and replaced by their id. Returns the requests whose score changed or appeared. A batch
+    that the log already holds changes nothing. The log takes the batch last, so a run that is stopped can be
+    repeated.
+    """
+    added = store.staged(dedup.new_events(store.read(log), batch))
+    since = (
+        added.where(F.col("cluid").isNotNull() & F.col("tst").isNotNull())
+        .groupBy("cluid")
+        .agg(F.min(micros(F.col("tst"))).alias("since"))
+    )
+    reached = (
+        requests.dropDuplicates(["request_id"])
+        .join(since, "cluid")
+        .where(date_micros(F.col("observation_date")) >= F.col("since"))
+        .select(*requests.columns)
+    )
+    merged = store.read(log).unionByName(added)
+    new = store.staged(answer_requests(store.staged(reached), merged, tiers, store))
+    old = store.read(answers).select("request_id", F.col("score").alias("old_score"))
+    both = new.withColumnRenamed("score", "new_score").join(old, "request_id", "left")
+    moved = F.abs(F.col("new_score") - F.col("old_score")) > SAME_ANSWER
+    changed = store.staged(
+        both.where((F.col("old_score").isNull() & F.col("new_score").isNotNull()) | moved).select(
+            "request_id", "cluid", "observation_date", "old_score", "new_score"
+        )
+    )
+    store.upsert(new, answers, "request_id")
+    store.append(added, log)
+    return changed
+
+
+def requested_score_corrections(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
+    """Score requests whose answer the late delivery changed; the stored answers are corrected."""
+    store = _store(spark, store)
+    log, answers = "requested_event_log", "requested_answers"
+    events, tiers, requests = _events(spark, root), _tiers(spark, root), tables.score_requests(spark, root)
+    store.replace(events, log)
+    store.replace_keyed(answer_requests(requests, events, tiers, store), answers, "request_id")
+    return correct_answers(store, log, answers, tables.landed_events(spark, root, "late_app_events"), requests, tiers)
+
+
 def weekly_score_run(
     spark: SparkSession,
     root: str,

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cadence.session import shared_dir
 from cadence.sources.tables import EVENT_SCHEMA
@@ -100,6 +101,29 @@ class TableStore:
         with self._overwriting(df.sparkSession, "dynamic"):
             df.hint("rebalance", df.columns[-1]).write.insertInto(self.name(table), overwrite=True)
 
+    def replace_keyed(self, df: DataFrame, table: str, key: str, buckets: int = 64) -> DataFrame:
+        """Writes df as the full content of a table whose rows can be replaced by key with `upsert`.
+
+        Rows lie in partitions by a hash of the key; the column `bucket` is added for it.
+        """
+        return self.replace(df.withColumn("bucket", self._bucket(key, buckets)), table, partition_by=["bucket"])
+
+    @staticmethod
+    def _bucket(key: str, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def upsert(self, rows: DataFrame, table: str, key: str, buckets: int = 64) -> None:
+        """Replaces the rows of a keyed table that have the same key, and adds the others.
+
+        `rows` has each key once. Only the partitions that hold one of the keys are rewritten, and doing it
+        again changes nothing. `buckets` is as given when the table was written.
+        """
+        rows = self.staged(rows.withColumn("bucket", self._bucket(key, buckets)))
+        stored = self.read(table)
+        touched = stored.join(F.broadcast(rows.select("bucket").distinct()), "bucket", "left_semi")
+        kept = touched.join(rows.select(key), key, "left_anti").select(*stored.columns)
+        self.overwrite_partitions(self.staged(kept.unionByName(rows)), table)
+
     def drop_partition(self, table: str, column: str, value: str) -> None:
         """Removes one partition with its rows.
 

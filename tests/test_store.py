@@ -100,3 +100,38 @@ def test_other_storage_format(spark):
     store = _store(spark)
     df = spark.createDataFrame([("a", 1)], "k string, n int")
     assert store.replace(df, "as_orc", format="orc").collect() == df.collect()
+
+
+def test_late_events_correct_the_answers_they_reach(spark, tmp_path):
+    from cadence.plans import jobs, stored
+    from cadence.sources import tables
+    from compare import table_root
+
+    root = table_root("odd")
+    store = TableStore(spark, database="answers_tests", root=str(tmp_path))
+    changed = {r.request_id: r for r in stored.requested_score_corrections(spark, root, store).collect()}
+    requests, tiers = tables.score_requests(spark, root), tables.signal_tiers(spark, root)
+    merged = stored.late_batch_merge(spark, root, store)
+    new = {r.request_id: r for r in jobs.answer_requests(requests, merged, tiers, store).collect()}
+    old = {r.request_id: r for r in jobs.requested_scores(spark, root).collect()}
+    moved = {
+        i
+        for i, r in new.items()
+        if r.score is not None and (old[i].score is None or abs(r.score - old[i].score) > 1e-6)
+    }
+    assert set(changed) == moved and moved
+    assert all((r.old_score, r.new_score) == (old[i].score, new[i].score) for i, r in changed.items())
+
+    def answers():
+        return {r.request_id: tuple(r) for r in store.read("requested_answers").drop("bucket").collect()}
+
+    def close(a, b):
+        return a == b or (None not in (a, b) and abs(a - b) < 1e-9)
+
+    after = answers()
+    assert set(after) == set(new)
+    assert all(r[1:4] == tuple(new[i])[1:4] and close(r[4], new[i].score) for i, r in after.items())
+    late = tables.landed_events(spark, root, "late_app_events")
+    again = stored.correct_answers(store, "requested_event_log", "requested_answers", late, requests, tiers)
+    assert again.isEmpty()
+    assert answers() == after
