@@ -226,7 +226,8 @@ def feature_frame(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     ).drop("gap_first")
 
 
-def _untimed_rows(events: DataFrame) -> DataFrame:
+def untimed_features(events: DataFrame) -> DataFrame:
+    """The feature rows of events without a time."""
     return events.where(F.col("tst").isNull()).select(
         "event_id",
         "cluid",
@@ -246,7 +247,7 @@ def event_features(events: DataFrame, cfg: ScoringConfig) -> DataFrame:
     the previous event are taken within the NULL customer's rows like any other customer's.
     """
     timed = feature_frame(events, cfg).select(*FEATURE_COLUMNS)
-    return timed.unionByName(_untimed_rows(events))
+    return timed.unionByName(untimed_features(events))
 
 
 def session_starts(events: DataFrame, cfg: ScoringConfig) -> DataFrame:

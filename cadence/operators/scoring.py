@@ -182,7 +182,13 @@ def activity_scores(
     within [lower, upper]; in the literal reading a window holding an event without a gap to
     its predecessor scores NULL.
     """
-    chunks = chunk_frame(step_frame(relevant_events(events, cfg, calendar), tiers, cfg), cfg)
+    return scores_from_chunks(
+        chunk_frame(step_frame(relevant_events(events, cfg, calendar), tiers, cfg), cfg), cfg, calendar
+    )
+
+
+def scores_from_chunks(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
+    """Scores of the calendar's days from chunks of all events in their windows."""
     scored = fold_windows(weekly_chunk_fanout(chunks, cfg, calendar), ["cluid", "obs_day"], cfg)
     return scored.select(
         "cluid",
@@ -281,10 +287,4 @@ def steps_from_feature_table(features: DataFrame, tiers: DataFrame, cfg: Scoring
 def scores_from_feature_table(
     features: DataFrame, tiers: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar = MONDAYS_2024
 ) -> DataFrame:
-    chunks = chunk_frame(steps_from_feature_table(features, tiers, cfg), cfg)
-    scored = fold_windows(weekly_chunk_fanout(chunks, cfg, calendar), ["cluid", "obs_day"], cfg)
-    return scored.select(
-        "cluid",
-        F.date_from_unix_date(F.col("obs_day").cast("int")).alias("observation_date"),
-        "score",
-    )
+    return scores_from_chunks(chunk_frame(steps_from_feature_table(features, tiers, cfg), cfg), cfg, calendar)

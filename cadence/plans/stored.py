@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT
 from cadence.functions.timecols import date_micros, micros
-from cadence.operators import dedup, reports, scoring
+from cadence.operators import changes, dedup, reports, scoring
 from cadence.operators import features as features_op
 from cadence.operators.scoring import MONDAYS_2024, WeeklyCalendar
 from cadence.plans.jobs import _events, _tiers, answer_requests
@@ -22,8 +22,6 @@ from cadence.sources import tables
 from cadence.sources.store import TableStore
 
 SCORE_SCHEMA_DDL = "cluid string, score double, observation_date date"
-# Customers touched by a late batch are broadcast when there are at most this many.
-MAX_BROADCAST_AFFECTED = 100_000
 
 
 def _store(spark: SparkSession, store: TableStore | None) -> TableStore:
@@ -111,24 +109,28 @@ def late_batch_merge(spark: SparkSession, root: str, store: TableStore | None =
 def late_event_rescore(spark: SparkSession, root: str, store: TableStore | None = None) -> DataFrame:
     """Scores that the late delivery changed or created; the stored score table is updated.
 
-    The stored scores start from the on-time log. A customer's scores depend only on that
-    customer's events, so after the merge only the customers with new rows are rescored;
-    their new scores are compared with the stored ones, and only dates with a change are
-    rewritten, keeping every other customer's stored row of those dates.
+    The stored scores start from the on-time log, and so do the folded steps of each customer's days. After the
+    merge only the days that a new event changes are folded again, and only the observation days whose window
+    holds one of them are scored. Their scores are compared with the stored ones, and only dates with a
+    change are rewritten, keeping the other rows of those dates.
     """
     store = _store(spark, store)
     tiers = _tiers(spark, root)
-    log, scores_table = "rescore_event_log", "rescored_activity_scores"
-    events = _events(spark, root)
-    store.replace(events, log)
-    store.replace(_by_date(scoring.activity_scores(events, tiers, DEFAULT)), scores_table, partition_by=["observation_date"])
+    log, chunk_table, scores_table = "rescore_event_log", "rescore_day_steps", "rescored_activity_scores"
+    store.replace(_events(spark, root), log)
+    events = scoring.relevant_events(store.read(log), DEFAULT, MONDAYS_2024)
+    steps = scoring.step_frame(events, tiers, DEFAULT)
+    chunks = store.replace(scoring.day_chunks(scoring.chunk_frame(steps, DEFAULT)), chunk_table)
+    old = store.replace(
+        _by_date(scoring.scores_from_chunks(chunks, DEFAULT, MONDAYS_2024)), scores_table, partition_by=["observation_date"]
+    )
     added = merge_late_batch(store, log, tables.landed_events(spark, root, "late_app_events"))
-    affected = added.select("cluid").where(F.col("cluid").isNotNull()).distinct()
-    if affected.limit(MAX_BROADCAST_AFFECTED + 1).count() <= MAX_BROADCAST_AFFECTED:
-        affected = F.broadcast(affected)
-    history = store.read(log).join(affected, "cluid", "left_semi")
-    new = store.staged(scoring.activity_scores(history, tiers, DEFAULT))
-    old = store.read(scores_table)
+    new_days = changes.customer_days(added.where(F.col("cluid").isNotNull()), DEFAULT)
+    merged = store.read(log)
+    days = store.staged(changes.affected_days(changes.customer_days(merged, DEFAULT), new_days, DEFAULT))
+    fresh = changes.changed_chunks(merged, tiers, days, DEFAULT)
+    kept_chunks = chunks.join(days.where("changed").select("cluid", "day"), ["cluid", "day"], "left_anti")
+    new = store.staged(changes.changed_scores(kept_chunks.unionByName(fresh), days, DEFAULT, MONDAYS_2024))
     joined = new.withColumnRenamed("score", "new_score").join(
         old.withColumnRenamed("score", "old_score"), ["cluid", "observation_date"], "left"
     )
@@ -138,10 +140,9 @@ def late_event_rescore(spark: SparkSession, root: str, store: TableStore | None
         )
     )
     dates = changed.select("observation_date").distinct()
-    kept = old.join(dates, "observation_date", "left_semi").join(affected, "cluid", "left_anti")
-    fresh = new.join(dates, "observation_date", "left_semi")
-    replacement = store.staged(_by_date(kept).unionByName(_by_date(fresh)))
-    store.overwrite_partitions(replacement, scores_table)
+    kept = old.join(dates, "observation_date", "left_semi").join(new, ["cluid", "observation_date"], "left_anti")
+    rescored = new.join(dates, "observation_date", "left_semi")
+    store.overwrite_partitions(store.staged(_by_date(kept).unionByName(_by_date(rescored))), scores_table)
     return changed
 
 
