@@ -12,6 +12,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -135,6 +136,17 @@ class ItemIndex:
         return found
 
 
+@dataclass
+class SharedItems:
+    """Items sent to the workers. Each worker indexes them once and keeps the index for its later tasks."""
+
+    rows: list[tuple[int, str]]
+
+    @cached_property
+    def index(self) -> ItemIndex:
+        return ItemIndex.build(self.rows)
+
+
 def _matches(index: ItemIndex, chunk: list[tuple[int, list[bytes]]]) -> Iterator[tuple[int, int, float]]:
     """The verified items of some documents, given as ids and words."""
     sizes = np.array([len(words) for _, words in chunk])
@@ -170,10 +182,10 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     def one_pass(number: int) -> DataFrame:
         own = wanted.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        shared = spark.sparkContext.broadcast([tuple(r) for r in own.toLocalIterator()])
+        shared = spark.sparkContext.broadcast(SharedItems([tuple(r) for r in own.toLocalIterator()]))
 
         def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            index = ItemIndex.build(shared.value)
+            index = shared.value.index
             for batch in batches:
                 rows, chunk, size = [], [], 0
                 for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
