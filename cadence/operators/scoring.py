@@ -244,19 +244,30 @@ def events_for_days(events: DataFrame, cfg: ScoringConfig, first_day: int, last_
     return recent.unionByName(last_events).unionByName(last_sessions)
 
 
+def _span(day: Column, cfg: ScoringConfig) -> Column:
+    """The number of the span that a day lies in; a span is as long as a window."""
+    return F.floor(day / F.lit(cfg.lookback_days + 1))
+
+
+def request_spans(requests: DataFrame, cfg: ScoringConfig) -> DataFrame:
+    """Each (cluid, observation_date) with the at most two spans of days that its window touches."""
+    obs_day = F.col("obs_day")
+    return requests.withColumn("obs_day", F.unix_date("observation_date").cast("bigint")).withColumn(
+        "span", F.explode(F.sequence(_span(obs_day - F.lit(cfg.lookback_days), cfg), _span(obs_day, cfg)))
+    )
+
+
 def scores_for_dates(chunks: DataFrame, requests: DataFrame, cfg: ScoringConfig) -> DataFrame:
     """Scores for arbitrary (cluid, observation_date) pairs, any weekday, any year.
 
-    ``requests`` holds distinct non-NULL (cluid, observation_date). Each pair is expanded to
-    the days of its window and joined to the chunk table on (cluid, day), an equi-join, so a
-    customer asked about often never pairs every request with every chunk.
+    ``requests`` holds distinct non-NULL (cluid, observation_date). They meet the chunks in an equi-join on
+    customer and span of days, so a customer asked about often never pairs every request with every chunk.
+    The requests are only doubled for it, not listed per day: they may be broadcast.
     """
-    lb = cfg.lookback_days
-    keyed = requests.withColumn("obs_day", F.unix_date("observation_date").cast("bigint")).withColumn(
-        "day", F.explode(F.sequence(F.col("obs_day") - F.lit(lb), F.col("obs_day")))
-    )
-    joined = keyed.join(day_chunks(chunks), ["cluid", "day"], "inner").where(
-        (F.col("day") < F.col("obs_day")) | (F.col("part") == 0)
+    obs_day, day = F.col("obs_day"), F.col("day")
+    spanned = day_chunks(chunks).withColumn("span", _span(day, cfg))
+    joined = request_spans(requests, cfg).join(spanned, ["cluid", "span"]).where(
+        (day >= obs_day - F.lit(cfg.lookback_days)) & ((day < obs_day) | ((day == obs_day) & (F.col("part") == 0)))
     )
     scored = fold_windows(joined, ["cluid", "observation_date"], cfg)
     return scored.select("cluid", "observation_date", "n_events", "score")

@@ -225,3 +225,12 @@ def test_requests_may_ask_for_any_date(spark, tmp_path):
     assert [(got[-i].n_events, got[-i].score) for i in (1, 2, 3)] == [(0, None)] * 3
     want = {r.request_id: r for r in jobs.requested_scores(spark, table_root("sf0.001")).collect()}
     assert all(r == want[i] for i, r in got.items() if i > 0)
+
+
+def test_a_request_is_not_listed_for_every_day_of_its_window(spark):
+    """The requests may be broadcast, so they must stay about as small as they came."""
+    from cadence.operators.scoring import request_spans
+
+    dates = "explode(sequence(DATE'2023-12-01', DATE'2024-12-31')) AS observation_date"
+    requests = spark.range(1).selectExpr("'a' AS cluid", dates)
+    assert request_spans(requests, DEFAULT).count() <= 2 * requests.count()
