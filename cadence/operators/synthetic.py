@@ -25,6 +25,8 @@ DRAW_SLOTS = 4096
 MAX_BROADCAST_SLOTS = 1_000_000
 #: Events expected in one piece of a day at most.
 MAX_PIECE_RATE = 50.0
+#: Days of one customer whose events are drawn by the same task.
+DAYS_TOGETHER = 30
 
 
 def rank_softmax_weights(vocabulary: DataFrame) -> DataFrame:
@@ -147,6 +149,20 @@ def customer_rates(spark: SparkSession, n: int = 1000, seed: int = 42) -> DataFr
     ).orderBy("rate")
 
 
+def _poisson_distribution(rate: Column) -> Column:
+    """The Poisson distribution function at 0, 1, 2 and so on, as an array that ends far beyond the mean."""
+    k_max = F.ceil(rate + F.lit(10.0) * F.sqrt(rate) + F.lit(20.0)).cast("int")
+    log_rate = F.log(rate)
+
+    def step(acc, k):
+        lp = F.when(k == 0, -rate).otherwise(acc["lp"] + log_rate - F.log(k.cast("double")))
+        c = acc["c"] + F.exp(lp)
+        return F.struct(lp.alias("lp"), c.alias("c"), F.array_append(acc["all"], c).alias("all"))
+
+    first = F.struct(F.lit(0.0).alias("lp"), F.lit(0.0).alias("c"), F.array().cast("array<double>").alias("all"))
+    return F.aggregate(F.sequence(F.lit(0), k_max), first, step)["all"]
+
+
 def event_arrivals(
     rates: DataFrame, start: dt.date, end: dt.date, seed: int = 42, keep_draw: bool = False
 ) -> DataFrame:
@@ -155,36 +171,34 @@ def event_arrivals(
     A busy customer's day is cut into equal pieces with at most MAX_PIECE_RATE events expected in each,
     which leaves counts and times distributed as before. Each piece draws its count by inverting the
     Poisson distribution function on a hashed uniform, and then emits that many events at uniform
-    times. `keep_draw` adds a hash of its own to every event, for further draws.
+    times. The function's values depend on the rate alone and are listed once per customer and month.
+    `keep_draw` adds a hash of its own to every event, for further draws.
+
+    A few rates make many events, so customers and months are spread over all tasks first.
     """
     first, last = to_day_number(start), to_day_number(end) - 1
-    days = rates.select("cluid", "rate", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("day"))
+    month = F.explode(F.sequence(F.lit(first), F.lit(last), F.lit(DAYS_TOGETHER))).alias("month")
+    tasks = int(rates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rates.select("cluid", "rate", month).repartition(tasks, "cluid", "month")
     pieces = F.greatest(F.ceil(F.col("rate") / MAX_PIECE_RATE), F.lit(1)).cast("bigint")
-    days = days.select(
+    listed = spread.select("cluid", "month", pieces.alias("pieces"), (F.col("rate") / pieces).alias("rate")).select(
+        "cluid", "month", "pieces", _poisson_distribution(F.col("rate")).alias("distribution")
+    )
+    day = F.explode(F.sequence("month", F.least(F.col("month") + (DAYS_TOGETHER - 1), F.lit(last))))
+    days = listed.select("cluid", "pieces", "distribution", day.alias("day")).select(
         "cluid",
         "day",
-        (F.col("rate") / pieces).alias("rate"),
-        (F.lit(86_400_000_000.0) / pieces).alias("width"),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)).alias("piece"),
+        "distribution",
+        (F.lit(86_400_000_000.0) / F.col("pieces")).alias("width"),
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("pieces") - 1)).alias("piece"),
     )
     key = [F.lit(seed), F.col("cluid"), F.col("day"), F.col("piece")]
-    u = uniform(*key, F.lit(0))
-    k_max = F.ceil(F.col("rate") + F.lit(10.0) * F.sqrt(F.col("rate")) + F.lit(20.0)).cast("int")
-    ks = F.sequence(F.lit(0), k_max)
-    log_rate = F.log(F.col("rate"))
-
-    def step(acc, k):
-        lp = F.when(k == 0, -F.col("rate")).otherwise(acc["lp"] + log_rate - F.log(k.cast("double")))
-        c = acc["c"] + F.exp(lp)
-        return F.struct(
-            lp.alias("lp"), c.alias("c"), (acc["n"] + F.when(c <= u, F.lit(1)).otherwise(F.lit(0))).alias("n")
-        )
-
-    init = F.struct(F.lit(0.0).alias("lp"), F.lit(0.0).alias("c"), F.lit(0).alias("n"))
-    cdf = F.aggregate(ks, init, step)
-    counted = days.withColumn("n_events", cdf["n"])
-    events = counted.where(F.col("n_events") > 0).select(
-        "cluid", "day", "piece", "width", F.explode(F.sequence(F.lit(1), F.col("n_events"))).alias("ordinal")
+    # As many values lie at or below the uniform as the piece has events.
+    reached = F.filter("distribution", lambda c: c <= F.col("u"))
+    events = (
+        days.withColumn("u", uniform(*key, F.lit(0)))
+        .select("cluid", "day", "piece", "width", F.posexplode(reached).alias("at", "value"))
+        .select("cluid", "day", "piece", "width", (F.col("at") + 1).alias("ordinal"))
     )
     offset = F.floor((F.col("piece") + uniform(*key, F.col("ordinal"))) * F.col("width"))
     offset = F.least(offset, F.lit(86_400_000_000 - 1))

@@ -138,3 +138,12 @@ def test_numbers_follow_activity_and_very_busy_days_keep_their_spread(spark):
     mean = 40_000 / 24
     variance = sum((h - mean) ** 2 for h in hours) / len(hours)
     assert len(hours) == 720 and abs(sum(hours) / 720 - mean) < 6 and 0.75 * mean < variance < 1.3 * mean
+
+
+def test_arrivals_of_few_customers_are_drawn_in_many_tasks(spark):
+    """One task would draw the whole log, because the rates of all customers fit into one."""
+    rates = spark.createDataFrame([("a", 3.0), ("b", 120.0)], "cluid string, rate double").coalesce(1)
+    events = event_arrivals(rates, dt.date(2024, 1, 1), dt.date(2025, 1, 1))
+    per_task = events.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 4
+    assert max(r["count"] for r in per_task) < events.count() / 2
