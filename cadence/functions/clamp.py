@@ -67,3 +67,65 @@ def apply_chunk(x: Column, chunk: Column) -> Column:
 def fold_chunks(chunks: Column) -> Column:
     """Score after an ordered array of chunks, starting from 0."""
     return F.aggregate(chunks, F.lit(0.0), apply_chunk)
+
+
+_CUTS = "array<struct<p:double,top:boolean,before:bigint>>"
+
+
+def cut_counts(deltas: Column, lower: float, upper: float) -> Column:
+    """How many of an ordered array's steps the bounds cut, for any starting score: see ``count_cuts``.
+
+    A score moves freely until a bound first cuts it. From then on it goes the way of a score that started at
+    that bound, so following these two is enough. One entry (p, n) is listed for each step that can be the first
+    to cut: those where the running total p reaches further up or down than before, until the totals span the
+    whole range and every score has been cut. n counts the cuts from that step on.
+    """
+    start = F.struct(
+        F.lit(0.0).alias("p"),
+        F.lit(NEG_INF).alias("most"),
+        F.lit(POS_INF).alias("least"),
+        F.lit(max(upper, 0.0)).alias("high"),
+        F.lit(min(lower, 0.0)).alias("low"),
+        F.lit(0).cast("bigint").alias("n_high"),
+        F.lit(0).cast("bigint").alias("n_low"),
+        F.array().cast(_CUTS).alias("cuts"),
+    )
+
+    def outside(x: Column) -> Column:
+        return (~x.between(lower, upper)).cast("bigint")
+
+    def step(acc: Column, d: Column) -> Column:
+        p = acc["p"] + d
+        up = p > acc["most"]
+        free = acc["most"] - acc["least"] <= F.lit(upper - lower + 1.0)
+        cut = F.struct(p.alias("p"), F.lit(True).alias("top"), acc["n_high"].alias("before"))
+        cut_low = F.struct(p.alias("p"), F.lit(False).alias("top"), acc["n_low"].alias("before"))
+        cuts = F.when(free & up, F.array_append(acc["cuts"], cut)).otherwise(acc["cuts"])
+        return F.struct(
+            p.alias("p"),
+            F.greatest(acc["most"], p).alias("most"),
+            F.least(acc["least"], p).alias("least"),
+            clamp_step(acc["high"], d, lower, upper).alias("high"),
+            clamp_step(acc["low"], d, lower, upper).alias("low"),
+            (acc["n_high"] + outside(acc["high"] + d)).alias("n_high"),
+            (acc["n_low"] + outside(acc["low"] + d)).alias("n_low"),
+            F.when(free & (p < acc["least"]), F.array_append(cuts, cut_low)).otherwise(cuts).alias("cuts"),
+        )
+
+    def counted(acc: Column) -> Column:
+        return F.transform(
+            acc["cuts"],
+            lambda c: F.struct(
+                c["p"].alias("p"),
+                c["top"].alias("top"),
+                (F.when(c["top"], acc["n_high"]).otherwise(acc["n_low"]) - c["before"]).alias("n"),
+            ),
+        )
+
+    return F.aggregate(deltas, start, step, counted)
+
+
+def count_cuts(x: Column, cuts: Column, lower: float, upper: float) -> Column:
+    """How many steps the bounds cut when a score x enters the steps that ``cut_counts`` describes."""
+    hit = F.filter(cuts, lambda c: F.when(c["top"], x + c["p"] > upper).otherwise(x + c["p"] < lower))
+    return F.coalesce(F.get(hit, F.lit(0))["n"], F.lit(0).cast("bigint"))

@@ -14,9 +14,10 @@ from cadence.operators.scoring import (
     MONDAYS_2024,
     WeeklyCalendar,
     chunk_frame,
-    fold_windows,
+    relevant_events,
     step_frame,
     weekly_chunk_fanout,
+    windows_of_chunks,
 )
 
 REL_TOL = 1e-9
@@ -217,24 +218,27 @@ def score_attribution(
 ) -> DataFrame:
     """Each window's decay, session and action totals, unclamped sum and clamped steps.
 
-    Totals and scores come from the window fold; only the number of clamped steps needs the events,
-    and is counted inside their blocks.
+    Events are read and folded once: their chunks also tell how many steps the bounds cut, whatever score
+    enters. Days cut into slices keep them here.
     """
-    steps = step_frame(events, tiers, cfg)
-    chunks = chunk_frame(steps, cfg)
-    fanned = weekly_chunk_fanout(chunks, cfg, calendar)
+    chunks = chunk_frame(step_frame(relevant_events(events, cfg, calendar), tiers, cfg), cfg, with_cuts=True)
+    keys = ["cluid", "obs_day"]
+    windows = windows_of_chunks(chunks, cfg, calendar).groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "part", "s", "L", "H", "cuts"))).alias("chunks"),
+        F.max(F.col("void").cast("int")).alias("void"),
+        F.sum("n_events").alias("n_events"),
+        F.sum("sum_decay").alias("total_decay"),
+        F.sum("sum_session").alias("total_session_points"),
+        F.sum("sum_signal").alias("total_signal_points"),
+        F.sum("sum_delta").alias("unclamped_total"),
+    )
 
-    def cut(e, at):
-        prior = F.when(at == 0, F.col("x0")).otherwise(cl.apply_chunk(F.col("x0"), F.get("fs", at - 1)))
-        return ~(prior + e["delta"]).between(cfg.lower, cfg.upper)
+    def step(acc, c):
+        n = acc["n"] + cl.count_cuts(acc["x"], c["cuts"], cfg.lower, cfg.upper)
+        return F.struct(cl.apply_chunk(acc["x"], c).alias("x"), n.alias("n"))
 
-    cuts = (
-        _traced_blocks(steps, chunks, fanned, cfg)
-        .select("cluid", "obs_day", F.size(F.filter("evs", cut)).alias("n"))
-        .groupBy("cluid", "obs_day")
-        .agg(F.sum("n").alias("n_clamped_steps"))
-    )
-    return fold_windows(fanned, ["cluid", "obs_day"], cfg).join(cuts, ["cluid", "obs_day"]).select(
+    start = F.struct(F.lit(0.0).alias("x"), F.lit(0).cast("bigint").alias("n"))
+    return windows.withColumn("end", F.aggregate("chunks", start, step)).select(
         "cluid",
         F.date_from_unix_date(F.col("obs_day").cast("int")).alias("observation_date"),
         "n_events",
@@ -242,8 +246,8 @@ def score_attribution(
         "total_session_points",
         "total_signal_points",
         "unclamped_total",
-        "n_clamped_steps",
-        "score",
+        F.col("end.n").alias("n_clamped_steps"),
+        F.when(F.col("void") == 0, F.col("end.x")).alias("score"),
     )
 
 

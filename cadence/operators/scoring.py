@@ -68,11 +68,12 @@ def step_frame(events: DataFrame, tiers: DataFrame, cfg: ScoringConfig) -> DataF
     return steps.withColumn("part", F.when(midnight, F.lit(0)).otherwise(F.lit(1)))
 
 
-def chunk_frame(steps: DataFrame, cfg: ScoringConfig) -> DataFrame:
+def chunk_frame(steps: DataFrame, cfg: ScoringConfig, with_cuts: bool = False) -> DataFrame:
     """One row per (customer, slice, part) with its folded steps.
 
     ``s``, ``L``, ``H`` is the composed function of the chunk's events, in order. ``void`` marks a
-    chunk holding a missing delta (literal reading only).
+    chunk holding a missing delta (literal reading only). ``cuts``, if asked for, tells how many steps the
+    bounds cut.
     """
     ordered = F.array_sort(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
     grouped = steps.groupBy("k", "knull", "cluid", "bucket", "refined", "day", "part").agg(
@@ -100,6 +101,7 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig) -> DataFrame:
         summary["L"].alias("L"),
         summary["H"].alias("H"),
         F.exists(F.col("evs"), lambda e: e["delta"].isNull()).alias("void"),
+        *([cl.cut_counts(deltas, cfg.lower, cfg.upper).alias("cuts")] if with_cuts else []),
     )
 
 
@@ -142,7 +144,11 @@ def day_chunks(chunks: DataFrame) -> DataFrame:
 
 def weekly_chunk_fanout(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
     """Each day chunk once per observation day whose window holds it (at most 13 times)."""
-    chunks = day_chunks(chunks)
+    return windows_of_chunks(day_chunks(chunks), cfg, calendar)
+
+
+def windows_of_chunks(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
+    """Each chunk as it is, once per observation day whose window holds it."""
     days = covering_observation_days(
         F.col("day"), F.col("part") == 0, calendar.first_day, calendar.last_day, cfg.lookback_days
     )

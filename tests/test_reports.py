@@ -1,11 +1,14 @@
 """Queries without reference SQL, against brute-force versions or their stated error bounds."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT
+from cadence.functions import clamp
 from cadence.functions.text import edit_candidates
 from cadence.operators import approx
 from cadence.plans import jobs
@@ -84,6 +87,34 @@ def test_score_attribution_matches_trace(spark):
             assert math.isclose(row.score, row.unclamped_total, rel_tol=1e-9, abs_tol=1e-6)
 
 
+def test_cut_steps_are_counted_for_any_starting_score(spark):
+    rng = random.Random(5)
+    lists = [[rng.choice([-30.0, -8.5, -0.25, 0.0, 0.5, 6.0, 40.0, 130.0]) for _ in range(rng.randint(1, 40))] for _ in range(60)]
+    rows = [(i, x, ds) for i, ds in enumerate(lists) for x in (-50.0, -49.5, -12.0, 0.0, 33.25, 50.0)]
+    frame = spark.createDataFrame(rows, "i int, x double, ds array<double>")
+    cuts = clamp.cut_counts(F.col("ds"), -50.0, 50.0)
+    got = frame.withColumn("cuts", cuts).select("x", "ds", clamp.count_cuts(F.col("x"), F.col("cuts"), -50.0, 50.0).alias("n"))
+    for x, ds, n in got.collect():
+        expected = 0
+        for d in ds:
+            expected += not -50 <= x + d <= 50
+            x = min(max(x + d, -50.0), 50.0)
+        assert n == expected
+
+
+@pytest.mark.parametrize("job", [jobs.session_delay])
+def test_features_keep_no_table_of_single_events(spark, job):
+    """Grouping by event would hold every event of a task in memory twice."""
+    plan = job(spark, table_root("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Aggregate [" in line and "event_id" in line for line in plan.splitlines())
+
+
+def test_score_attribution_reads_the_log_once_for_its_windows(spark):
+    """Each further fold would read and sort all events again."""
+    plan = jobs.score_attribution(spark, table_root("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1
+
+
 def test_unknown_action_report_brute_force(spark):
     root = table_root("odd")
     got = {r.se_action: r for r in jobs.unknown_action_report(spark, root).collect()}
