@@ -102,7 +102,9 @@ def test_cut_steps_are_counted_for_any_starting_score(spark):
         assert n == expected
 
 
-@pytest.mark.parametrize("job", [jobs.session_delay, jobs.session_gap_histogram, jobs.session_lag])
+@pytest.mark.parametrize(
+    "job", [jobs.session_delay, jobs.session_gap_histogram, jobs.session_lag, jobs.session_delay_band_counts]
+)
 def test_features_keep_no_table_of_single_events(spark, job):
     """Grouping by event would hold every event of a task in memory twice."""
     plan = job(spark, table_root("odd"))._jdf.queryExecution().optimizedPlan().toString()
