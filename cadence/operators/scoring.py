@@ -75,8 +75,8 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig, with_cuts: bool = False) -
     chunk holding a missing delta (literal reading only). ``cuts``, if asked for, tells how many steps the
     bounds cut.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
-    grouped = steps.groupBy("k", "knull", "cluid", "bucket", "refined", "day", "part").agg(
+    ordered = F.sort_array(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
+    grouped = steps.groupBy("k", "knull", "slice", "cluid", "bucket", "refined", "day", "part").agg(
         ordered.alias("evs"),
         F.count(F.lit(1)).alias("n_events"),
         F.sum("decay").alias("sum_decay"),
@@ -143,8 +143,11 @@ def day_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def weekly_chunk_fanout(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
-    """Each day chunk once per observation day whose window holds it (at most 13 times)."""
-    return windows_of_chunks(day_chunks(chunks), cfg, calendar)
+    """Each day chunk once per observation day whose window holds it (at most 13 times).
+
+    A customer's chunks are brought together before they are copied, so that windows can be folded where they lie.
+    """
+    return windows_of_chunks(day_chunks(chunks).repartition("cluid"), cfg, calendar)
 
 
 def windows_of_chunks(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
@@ -162,7 +165,7 @@ def _chunk_struct() -> F.Column:
 def fold_windows(fanned: DataFrame, keys: list[str], cfg: ScoringConfig) -> DataFrame:
     """Folds each window's chunks in time order. Returns keys, score, n_events and part sums."""
     g = fanned.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(_chunk_struct())).alias("chunks"),
+        F.sort_array(F.collect_list(_chunk_struct())).alias("chunks"),
         F.max(F.col("void").cast("int")).alias("void"),
         F.sum("n_events").alias("n_events"),
         F.sum("sum_decay").alias("total_decay"),

@@ -41,6 +41,18 @@ def test_independent_of_partitioning_and_slicing(spark):
     assert_same_rows(activity_scores(shuffled, tiers, refined).collect(), base)
 
 
+def test_only_busy_customers_have_daily_slices(spark):
+    from cadence.operators.features import asof_frame
+
+    days = spark.range(60).select(F.timestamp_seconds((F.col("id") + 19_712) * 86_400 + 9).alias("tst"), F.col("id").alias("event_id"))
+    copies = F.when(F.col("cluid") == "busy", 3).otherwise(1)
+    events = days.select(
+        "*", F.explode(F.array(F.lit("busy"), F.lit("quiet"))).alias("cluid"), F.lit("t").alias("event_type"), F.lit("x").alias("se_action")
+    ).withColumn("copy_", F.explode(F.sequence(F.lit(1), copies)))
+    slices = asof_frame(events, ScoringConfig(slice_target_events=100)).groupBy("cluid").agg(F.countDistinct("slice").alias("n"))
+    assert {r.cluid: r.n for r in slices.collect()} == {"busy": 60, "quiet": 1}
+
+
 def test_busy_days_get_finer_slices(spark):
     from cadence.operators.features import _keyed
     from cadence.operators.slicing import refined_days
