@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cadence.config import DEFAULT, ScoringConfig
 from cadence.operators import returns, weight_study
-from cadence.operators.as_known import activity_scores_as_known
+from cadence.operators.as_known import _arrivals, activity_scores_as_known, known_logs, missing_rows
 from cadence.operators.scoring import MONDAYS_2024, WeeklyCalendar, activity_scores
 from cadence.sources.tables import LANDED_EVENT_SCHEMA, landed_events, signal_tiers
 from compare import table_root
@@ -89,6 +89,17 @@ def test_concordance_equals_a_count_over_all_pairs(outcomes):
         assert r.concordance == pytest.approx(want)
 
 
+def test_known_logs_begin_with_the_first_unknown_row(spark):
+    """One late row after 80 days of events needs the last event before it, not the whole window."""
+    start = dt.datetime(2024, 1, 2, 5, tzinfo=UTC)
+    times = [start + dt.timedelta(days=i) for i in range(80)]
+    rows = [(i, "A", t, "t", "inbox_opened", t) for i, t in enumerate(times)]
+    rows.append((80, "A", dt.datetime(2024, 3, 24, 5, tzinfo=UTC), "t", "inbox_opened", dt.datetime(2024, 3, 26, tzinfo=UTC)))
+    arrivals = _arrivals(spark.createDataFrame(rows, LANDED_EVENT_SCHEMA), MONDAYS_2024)
+    logs = known_logs(arrivals, missing_rows(arrivals, DEFAULT, MONDAYS_2024), DEFAULT).collect()
+    assert [(r.event_id, r.tst.astimezone(UTC)) for r in logs] == [(-1, times[-1])]
+
+
 def test_ties_across_score_ranges(spark):
     day = dt.date(2024, 3, 4)
     scores = [0.1, 0.1 + 4e-7, 0.1 - 4e-7, 0.1 + 3e-6, 50.0, 50.0, -50.0, 0.0, 0.3 - 1e-9, 0.3]
