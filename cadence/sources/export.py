@@ -21,10 +21,14 @@ NULL_MARK = "NULL".ljust(max(DECLARED_LENGTHS.values()) + 1, "-")
 
 #: CSV doubles quotes inside quotes, so that backslashes mean nothing, and keeps blanks and line breaks.
 #: Files with line breaks inside values cannot be split, so they are kept small.
+#: Text is compressed: plain, it would take several times the space of the other formats.
 OPTIONS = {
-    "json": _INSTANTS,
+    "parquet": {"compression": "zstd"},
+    "orc": {"compression": "zstd"},
+    "json": {**_INSTANTS, "compression": "gzip", "maxRecordsPerFile": "1000000"},
     "csv": {
         **_INSTANTS,
+        "compression": "gzip",
         "escape": '"',
         "nullValue": NULL_MARK,
         "multiLine": "true",

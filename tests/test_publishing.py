@@ -28,6 +28,14 @@ def store(spark, tmp_path):
     return TableStore(spark, database="publishing_tests", root=str(tmp_path))
 
 
+def test_text_copies_are_compressed(spark, store, tmp_path):
+    events = spark.createDataFrame([(1, "A", None, "t", "x")], EVENT_SCHEMA)
+    export_event_table(events, store, ("json", "csv"))
+    for name in ("json", "csv"):
+        files = list(tmp_path.rglob(f"events_{name}/part-*"))
+        assert files and all(f.suffix == ".gz" for f in files)
+
+
 def test_every_format_reads_back_unchanged_in_any_time_zone(spark, store):
     start = dt.datetime(2024, 3, 31, 0, 59, 59, 999_999, tzinfo=UTC)
     rows = [(i, t, start + dt.timedelta(microseconds=i), t, t) for i, t in enumerate(ODD_TEXTS)]
