@@ -8,11 +8,11 @@ in one task. Instead the fold is cut into chunks:
 1. Chunk: the events of one customer in one time slice, split at the 00:00 instant so that a
    window's closing midnight can be taken alone. Each chunk is folded once, in the
    partitioning the features already have, into one composed clamp function of three numbers.
-2. Window: every chunk goes to the at most 13 Mondays whose window holds it, and each
-   (customer, Monday) folds its at most 92 days of chunks in time order, starting at 0.
+2. Window: each customer's chunks are listed in time order, and every Monday's window folds its at most 92 days of
+   them, starting at 0.
 
-Work grows with events plus 13 x customer-slices, and no task ever holds more than one
-customer-slice of events or one window of chunk summaries.
+Work grows with events plus 13 x customer-days, and no task ever holds more than one
+customer-slice of events or one customer's chunk summaries.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from cadence.config import MICROS_PER_DAY, ScoringConfig
 from cadence.functions import clamp as cl
 from cadence.functions.timecols import covering_observation_days, micros, mondays_of_year, to_day_number
 from cadence.operators.deltas import scored_event_frame, with_deltas
-from cadence.operators.slicing import day_bucket, with_slices
+from cadence.operators.slicing import day_bucket, day_of_bucket, with_slices
 
 
 @dataclass(frozen=True)
@@ -75,8 +75,9 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig, with_cuts: bool = False) -
     chunk holding a missing delta (literal reading only). ``cuts``, if asked for, tells how many steps the
     bounds cut.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("t", "event_id", "copy", "delta")))
-    grouped = steps.groupBy("k", "knull", "slice", "cluid", "bucket", "refined", "day", "part").agg(
+    # Of a repeated event's copies the first has the gap, so its delta is missing or the smallest.
+    ordered = F.sort_array(F.collect_list(F.struct("t", "event_id", "delta")))
+    grouped = steps.groupBy("k", "knull", "slice", "bucket", "refined", "part").agg(
         ordered.alias("evs"),
         F.count(F.lit(1)).alias("n_events"),
         F.sum("decay").alias("sum_decay"),
@@ -87,10 +88,10 @@ def chunk_frame(steps: DataFrame, cfg: ScoringConfig, with_cuts: bool = False) -
     deltas = F.transform(F.col("evs"), lambda e: e["delta"])
     summary = cl.fold_summary(deltas, cfg.lower, cfg.upper)
     return grouped.select(
-        "cluid",
+        F.col("k").alias("cluid"),
         "bucket",
         "refined",
-        "day",
+        day_of_bucket(F.col("bucket")).alias("day"),
         "part",
         "n_events",
         "sum_decay",
@@ -196,13 +197,41 @@ def activity_scores(
     )
 
 
-def scores_from_chunks(chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar) -> DataFrame:
-    """Scores of the calendar's days from chunks of all events in their windows."""
-    scored = fold_windows(weekly_chunk_fanout(chunks, cfg, calendar), ["cluid", "obs_day"], cfg)
-    return scored.select(
+def scores_from_chunks(
+    chunks: DataFrame, cfg: ScoringConfig, calendar: WeeklyCalendar, wanted: DataFrame | None = None
+) -> DataFrame:
+    """Scores of the calendar's days from chunks of all events in their windows.
+
+    A customer's chunks are listed once, in time order, and every window folds its part of the list. `wanted`, if
+    given, has the days to score for each customer: (cluid, obs_days).
+    """
+    day, last = F.col("day"), F.lit(cfg.lookback_days)
+    chunk = F.struct(
+        "bucket", "part", (day + F.col("part")).alias("first"), (day + last).alias("last"), "s", "L", "H", "void"
+    )
+    customers = (
+        chunks.where(day.between(calendar.first_day - cfg.lookback_days, calendar.last_day))
+        .groupBy("cluid")
+        .agg(F.sort_array(F.collect_list(chunk)).alias("chunks"))
+    )
+    if wanted is None:
+        days = F.sequence(F.lit(calendar.first_day), F.lit(calendar.last_day), F.lit(7)).cast("array<bigint>")
+    else:
+        customers, days = customers.join(wanted, "cluid"), F.col("obs_days")
+
+    def window(obs_day: Column) -> Column:
+        def step(acc: Column, c: Column) -> Column:
+            void, score = acc["void"] | c["void"], cl.apply_chunk(acc["score"], c)
+            after = F.struct(F.lit(True).alias("any"), void.alias("void"), score.alias("score"))
+            return F.when(obs_day.between(c["first"], c["last"]), after).otherwise(acc)
+
+        start = F.struct(F.lit(False).alias("any"), F.lit(False).alias("void"), F.lit(0.0).alias("score"))
+        return F.struct(obs_day.alias("obs_day"), F.aggregate("chunks", start, step).alias("end"))
+
+    return customers.select("cluid", F.explode(F.transform(days, window)).alias("w")).where("w.end.any").select(
         "cluid",
-        F.date_from_unix_date(F.col("obs_day").cast("int")).alias("observation_date"),
-        "score",
+        F.date_from_unix_date(F.col("w.obs_day").cast("int")).alias("observation_date"),
+        F.when(~F.col("w.end.void"), F.col("w.end.score")).alias("score"),
     )
 
 
@@ -236,21 +265,12 @@ def events_for_days(events: DataFrame, cfg: ScoringConfig, first_day: int, last_
     edges = older.groupBy("cluid").agg(
         F.max("tst").alias("last_event"), F.max(F.when(is_session, F.col("tst"))).alias("last_session")
     )
-    last_events = edges.select(
-        F.lit(-1).cast("bigint").alias("event_id"),
-        "cluid",
-        F.col("last_event").alias("tst"),
-        F.lit(None).cast("string").alias("event_type"),
-        F.lit(None).cast("string").alias("se_action"),
-    )
-    last_sessions = edges.where(F.col("last_session").isNotNull()).select(
-        F.lit(-2).cast("bigint").alias("event_id"),
-        "cluid",
-        F.col("last_session").alias("tst"),
-        F.lit(None).cast("string").alias("event_type"),
-        F.lit(cfg.session_marker).alias("se_action"),
+    boundary = F.array(
+        F.struct(F.lit(-1).cast("bigint").alias("event_id"), F.col("last_event").alias("tst"), F.lit(None).cast("string").alias("se_action")),
+        F.struct(F.lit(-2).cast("bigint").alias("event_id"), F.col("last_session").alias("tst"), F.lit(cfg.session_marker).alias("se_action")),
     )
-    return recent.unionByName(last_events).unionByName(last_sessions)
+    last = edges.select("cluid", F.inline(boundary)).where(F.col("tst").isNotNull())
+    return recent.unionByName(last.withColumn("event_type", F.lit(None).cast("string")))
 
 
 def _span(day: Column, cfg: ScoringConfig) -> Column:

@@ -1,14 +1,14 @@
-"""Per-customer time slices: long ones for most customers, finer where a customer has a very large volume.
+"""Per-customer time slices: the whole time line for most customers, finer ones where a customer has a very large volume.
 
 Ordered per-customer work (windows, folds) runs in (customer, slice) groups. Most customers have a few events a
-day, so their slices are spans of ``SPAN_DAYS``: groups of one or two events would cost more than the events.
-A fixed slice would leave one task with a whole span of an automated account, which grows with the data.
-So where a customer has more than ``slice_target_events`` events in a span, each day is a slice, and
-every day holding more than that is cut into equal sub-slices, their width taken from a fixed list of divisors of a
-day so that a sub-slice holds about that many events at the day's average rate.
-
-Slice ids are ``day * 2^20 + sub-slice``: ordered in time within a customer whatever width each
-day uses, so every consumer can sort slices by id.
+day, so their whole time line is one slice, and nothing has to be carried from slice to slice. An automated account's
+time line would leave one task with a part of the log that grows with it. So where a customer has more than
+``slice_target_events`` events, each day is a slice, and every day holding more than that is cut into equal
+sub-slices, their width taken from a fixed list of divisors of a day so that a sub-slice holds about that many events
+at the day's average rate.
+
+The slice ids of a busy customer are ``day * 2^20 + sub-slice``: ordered in time whatever width each day uses, so
+every consumer can sort slices by id.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from cadence.config import MICROS_PER_DAY, MICROS_PER_SECOND, ScoringConfig
 # Slice widths in seconds, each dividing a day, coarsest first.
 SLICE_WIDTHS = (86_400, 3_600, 600, 60, 10, 1)
 SUB_SLICE_BITS = 20
-# Days in a slice of a customer who is not busy.
-SPAN_DAYS = 128
+# The slice of a customer who is not busy.
+WHOLE = -(1 << 62)
 # Events that one partition of ordered work holds, about.
 PARTITION_EVENTS = 100_000
 # Refined (customer, day) pairs are broadcast up to this many; beyond, they are shuffle-joined.
@@ -55,31 +55,27 @@ def refined_days(timed: DataFrame, cfg: ScoringConfig) -> DataFrame:
     )
 
 
-def _span(t: Column) -> Column:
-    return _floor_div(_day(t), F.lit(SPAN_DAYS))
-
-
-def busy_spans(timed: DataFrame, cfg: ScoringConfig) -> tuple[DataFrame | None, int]:
-    """(k, knull, span) with more than ``slice_target_events`` rows, None if there are none, and the number of rows.
+def busy_customers(timed: DataFrame, cfg: ScoringConfig) -> tuple[DataFrame | None, int]:
+    """(k, knull) with more than ``slice_target_events`` rows, None if there are none, and the number of rows.
 
     ``timed`` is as for refined_days. A list of up to MAX_BROADCAST_REFINED is collected and broadcast.
     """
-    per_span = timed.groupBy("k", "knull", _span(F.col("t")).alias("span")).agg(F.count(F.lit(1)).alias("n"))
+    per_customer = timed.groupBy("k", "knull").agg(F.count(F.lit(1)).alias("n"))
     many = F.col("n") > F.lit(cfg.slice_target_events)
-    # All other spans are added up in one row.
+    # All other customers are added up in one row.
     found = (
-        per_span.groupBy(F.when(many, F.struct("k", "knull", "span")).alias("busy"))
+        per_customer.groupBy(F.when(many, F.struct("k", "knull")).alias("busy"))
         .agg(F.sum("n").alias("n"))
         .limit(MAX_BROADCAST_REFINED + 2)
         .collect()
     )
     busy = [tuple(r.busy) for r in found if r.busy is not None]
-    n = sum(r.n for r in found)
     if len(busy) > MAX_BROADCAST_REFINED:
-        return per_span.where(many).select("k", "knull", "span"), n
+        return per_customer.where(many).select("k", "knull"), per_customer.agg(F.sum("n")).first()[0]
+    n = sum(r.n for r in found)
     if not busy:
         return None, n
-    return F.broadcast(timed.sparkSession.createDataFrame(busy, "k string, knull boolean, span bigint")), n
+    return F.broadcast(timed.sparkSession.createDataFrame(busy, "k string, knull boolean")), n
 
 
 def with_slices(timed: DataFrame, cfg: ScoringConfig, located: DataFrame | None = None) -> DataFrame:
@@ -87,43 +83,56 @@ def with_slices(timed: DataFrame, cfg: ScoringConfig, located: DataFrame | None
     return sliced(timed, cfg, located)[0]
 
 
-def sliced(timed: DataFrame, cfg: ScoringConfig, located: DataFrame | None = None) -> tuple[DataFrame, int | None]:
+def sliced(
+    timed: DataFrame, cfg: ScoringConfig, located: DataFrame | None = None
+) -> tuple[DataFrame, int | None, DataFrame | None]:
     """Adds ``bucket``, the day or sub-slice of t, and ``slice``, in which ordered work runs.
 
-    A slice is a whole span of SPAN_DAYS unless the customer is busy in it; then it is the bucket. The days'
-    volumes are those of ``located`` (k, knull and t), by default of ``timed`` itself. Also returns how many partitions
-    keep the rows of each few, whatever the size of the log; None without adaptive slices.
+    A slice is WHOLE unless the customer is busy; then it is the bucket. The volumes are those of ``located`` (k,
+    knull and t), by default of ``timed`` itself. Also returns how many partitions keep the rows of each few, whatever
+    the size of the log (None without adaptive slices), and the rows of customers with several slices (None if
+    there are none).
     """
-    day = _day(F.col("t"))
-    width = F.lit(cfg.bucket_micros).cast("bigint")
-    out, flag, busy, partitions = timed, F.lit(False), None, None
-    if cfg.adaptive_slices:
-        located = (timed if located is None else located).select("k", "knull", "t")
-        busy, n = busy_spans(located, cfg)
-        partitions = max(1, -(-n // PARTITION_EVENTS))
-    if busy is not None:
-        keys = ["k", "knull", "span"]
-        refined = refined_days(located.withColumn("span", _span(F.col("t"))).join(busy, keys, "left_semi"), cfg)
-        refined_rows = refined.limit(MAX_BROADCAST_REFINED + 1).collect()
-        out = out.withColumn("span", _span(F.col("t"))).join(busy.withColumn("busy", F.lit(True)), keys, "left").drop("span")
-        if refined_rows:
-            if len(refined_rows) <= MAX_BROADCAST_REFINED:
-                # A bounded list: broadcast the collected rows instead of recomputing them.
-                refined = F.broadcast(timed.sparkSession.createDataFrame(refined_rows, refined.schema))
-            out = out.withColumn("day_", day).join(
-                refined.withColumnRenamed("day", "day_"), ["k", "knull", "day_"], "left"
-            ).drop("day_")
-            width, flag = F.coalesce(F.col("width_us"), width), F.col("width_us").isNotNull()
-    sub = _floor_div(F.col("t") - day * F.lit(MICROS_PER_DAY), width)
-    out = out.withColumn("bucket", day * F.lit(1 << SUB_SLICE_BITS) + sub).withColumn("refined", flag)
-    whole = day_bucket(_span(F.col("t")) * F.lit(SPAN_DAYS))
     if not cfg.adaptive_slices:
-        own = F.col("bucket")
-    else:
-        own = whole if busy is None else F.when(F.col("busy"), F.col("bucket")).otherwise(whole)
-    return out.withColumn("slice", own).drop("width_us", "busy"), partitions
+        out = _with_buckets(timed, cfg, None).withColumn("slice", F.col("bucket"))
+        return out, None, out
+    located = (timed if located is None else located).select("k", "knull", "t")
+    busy, n = busy_customers(located, cfg)
+    partitions = max(1, -(-n // PARTITION_EVENTS))
+    whole = F.lit(WHOLE).cast("bigint")
+    if busy is None:
+        return _with_buckets(timed, cfg, None).withColumn("slice", whole), partitions, None
+    keys = ["k", "knull"]
+    refined = refined_days(located.join(busy, keys, "left_semi"), cfg)
+    rows = refined.limit(MAX_BROADCAST_REFINED + 1).collect()
+    if not rows:
+        refined = None
+    elif len(rows) <= MAX_BROADCAST_REFINED:
+        # A bounded list: broadcast the collected rows instead of recomputing them.
+        refined = F.broadcast(timed.sparkSession.createDataFrame(rows, refined.schema))
+    every = _with_buckets(timed.join(busy.withColumn("busy", F.lit(True)), keys, "left"), cfg, refined)
+    cut = _with_buckets(timed.join(busy, keys, "left_semi"), cfg, refined).withColumn("slice", F.col("bucket"))
+    own = F.when(F.col("busy"), F.col("bucket")).otherwise(whole)
+    return every.withColumn("slice", own).drop("busy"), partitions, cut
+
+
+def _with_buckets(timed: DataFrame, cfg: ScoringConfig, refined: DataFrame | None) -> DataFrame:
+    """Adds ``bucket``, and ``refined`` on days that are listed for finer slices."""
+    day, width, flag, out = _day(F.col("t")), F.lit(cfg.bucket_micros).cast("bigint"), F.lit(False), timed
+    if refined is not None:
+        out = out.withColumn("day_", day).join(
+            refined.withColumnRenamed("day", "day_"), ["k", "knull", "day_"], "left"
+        ).drop("day_")
+        width, flag = F.coalesce(F.col("width_us"), width), F.col("width_us").isNotNull()
+    sub = _floor_div(F.col("t") - day * F.lit(MICROS_PER_DAY), width)
+    return out.withColumn("bucket", day * F.lit(1 << SUB_SLICE_BITS) + sub).withColumn("refined", flag).drop("width_us")
 
 
 def day_bucket(day: Column) -> Column:
     """The slice id of a whole day (its first sub-slice)."""
     return day * F.lit(1 << SUB_SLICE_BITS)
+
+
+def day_of_bucket(bucket: Column) -> Column:
+    """The day that a day's or sub-slice's id lies in."""
+    return F.shiftright(bucket, SUB_SLICE_BITS)

@@ -134,3 +134,42 @@ def test_one_slice_of_several_thousand_events(spark):
         score = min(50.0, max(-50.0, score + r.delta))
     got = activity_scores(events, tiers, DEFAULT).where("observation_date = '2024-03-11'").first().score
     assert abs(got - score) < 1e-9
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _quiet_log(spark):
+    """Invented events of one customer, one on every tenth day of two and a half years."""
+    return spark.range(90).select(
+        F.col("id").alias("event_id"),
+        F.lit("quiet").alias("cluid"),
+        F.timestamp_seconds((F.col("id") * 10 + 19_500) * 86_400 + 9).alias("tst"),
+        F.lit("t").alias("event_type"),
+        F.lit("session_started").alias("se_action"),
+    )
+
+
+def test_a_quiet_customers_whole_history_is_one_slice(spark):
+    from cadence.operators.features import asof_frame
+
+    assert asof_frame(_quiet_log(spark), DEFAULT).select("slice").distinct().count() == 1
+
+
+def test_session_starts_are_shuffled_once(spark):
+    """Without busy customers no summary of slices is computed beside the windows."""
+    from cadence.operators.features import session_lag
+
+    plan = _plan(session_lag(_quiet_log(spark), DEFAULT))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_windows_are_folded_without_copying_their_steps(spark):
+    """A customer's folded days are listed once for all Mondays, not once for each."""
+    from cadence.operators.scoring import MONDAYS_2024, chunk_frame, scores_from_chunks, step_frame
+    from fixtures import tiers_df
+
+    chunks = chunk_frame(step_frame(_quiet_log(spark), tiers_df(spark), DEFAULT), DEFAULT).localCheckpoint()
+    plan = _plan(scores_from_chunks(chunks, DEFAULT, MONDAYS_2024))
+    assert plan.index("Generate explode") < plan.index("collect_list")
