@@ -120,7 +120,7 @@ def late_event_rescore(spark: SparkSession, root: str, store: TableStore | None
     store.replace(_events(spark, root), log)
     events = scoring.relevant_events(store.read(log), DEFAULT, MONDAYS_2024)
     steps = scoring.step_frame(events, tiers, DEFAULT)
-    chunks = store.replace(scoring.day_chunks(scoring.chunk_frame(steps, DEFAULT)), chunk_table)
+    chunks = store.replace(scoring.chunk_frame(steps, DEFAULT), chunk_table)
     old = store.replace(
         _by_date(scoring.scores_from_chunks(chunks, DEFAULT, MONDAYS_2024)), scores_table, partition_by=["observation_date"]
     )
@@ -128,7 +128,8 @@ def late_event_rescore(spark: SparkSession, root: str, store: TableStore | None
     new_days = changes.customer_days(added.where(F.col("cluid").isNotNull()), DEFAULT)
     merged = store.read(log)
     days = store.staged(changes.affected_days(changes.customer_days(merged, DEFAULT), new_days, DEFAULT))
-    fresh = changes.changed_chunks(merged, tiers, days, DEFAULT)
+    needed = store.replace(changes.rows_needed(merged, days, DEFAULT), "rescore_needed_events")
+    fresh = changes.changed_chunks(needed, tiers, days, DEFAULT)
     kept_chunks = chunks.join(days.where("changed").select("cluid", "day"), ["cluid", "day"], "left_anti")
     new = store.staged(changes.changed_scores(kept_chunks.unionByName(fresh), days, DEFAULT, MONDAYS_2024))
     joined = new.withColumnRenamed("score", "new_score").join(
