@@ -23,6 +23,8 @@ from cadence.functions.timecols import (
 )
 
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+#: Event times that one task of `event_summary` counts, about.
+VALUES_PER_TASK = 250_000
 
 
 def _timed(events: DataFrame) -> DataFrame:
@@ -112,11 +114,14 @@ def event_summary(events: DataFrame) -> DataFrame:
     texts = [c for c in columns if c != "tst"]
     long = events.select(*texts).unpivot([], texts, "column_name", "value").where(F.col("value").isNotNull())
     of_texts = long.groupBy("column_name", "value").agg(n).groupBy("column_name").agg(*found)
-    # Times sort like their text, so they are counted as they are and only the winner is written out.
-    times = events.where(F.col("tst").isNotNull()).groupBy(F.col("tst").alias("value")).agg(n)
+    # Times sort like their text, so they are counted as they are and only the winner is written out. Most occur
+    # once, so they are dealt out before they are counted, to as many tasks as keep the counts of each few.
+    tasks = -(-events.count() // VALUES_PER_TASK) or 1
+    times = events.select(F.col("tst").alias("value")).where("value IS NOT NULL").repartition(tasks, "value")
     of_times = (
-        times.groupBy(F.lit("tst").alias("column_name"))
-        .agg(*found, F.min("value").alias("first_tst"), F.max("value").alias("last_tst"))
+        times.groupBy("value")
+        .agg(n)
+        .agg(F.lit("tst").alias("column_name"), *found, F.min("value").alias("first_tst"), F.max("value").alias("last_tst"))
         .withColumn("top", F.struct(F.date_format("top.value", TIMESTAMP_TEXT_FORMAT).alias("value"), "top.n"))
     )
     per_column = of_texts.unionByName(of_times, allowMissingColumns=True)

@@ -173,3 +173,10 @@ def test_windows_are_folded_without_copying_their_steps(spark):
     chunks = chunk_frame(step_frame(_quiet_log(spark), tiers_df(spark), DEFAULT), DEFAULT).localCheckpoint()
     plan = _plan(scores_from_chunks(chunks, DEFAULT, MONDAYS_2024))
     assert plan.index("Generate explode") < plan.index("collect_list")
+
+
+def test_event_times_are_dealt_out_before_they_are_counted(spark):
+    from cadence.operators.profiling import event_summary
+
+    plan = _plan(event_summary(_quiet_log(spark)))
+    assert "REPARTITION_BY_NUM" in plan
