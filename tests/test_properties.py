@@ -180,3 +180,11 @@ def test_event_times_are_dealt_out_before_they_are_counted(spark):
 
     plan = _plan(event_summary(_quiet_log(spark)))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_scoring_sorts_the_events_once(spark):
+    from cadence.operators.scoring import step_frame
+    from fixtures import tiers_df
+
+    steps = step_frame(_quiet_log(spark), tiers_df(spark), DEFAULT).select("k", "slice", "t", "delta")
+    assert _plan(steps).count("- Sort [k#") == 1
